@@ -13,7 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.operators import attributes, reports, stages
+from runledger.functions.ranking import positions_within
+from runledger.operators import attributes, reports, runs, selection, stages
+from runledger.plans import selection_pass
+from runledger.sources import feeds
 from runledger.sources import tables as tbl
 
 # Pass time used when a job needs "now" and none is given.
@@ -31,3 +34,306 @@ def processing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.processing_report(
         _t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "process_attrs"), _t(spark, tables_dir, "selections")
     )
+
+
+def _lookup_one(df: DataFrame, column: str) -> DataFrame:
+    """A one-row DataFrame holding the smallest non-NULL value of ``column``.
+
+    Lookups (one process, one run, one study) are run for a key taken from the
+    tables themselves, without bringing any value to the driver.
+    """
+    return df.filter(F.col(column).isNotNull()).agg(F.min(column).alias(column))
+
+
+def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger as JSON records keyed by column name, NULLs included."""
+    return tbl.export_records(_t(spark, tables_dir, "ledger"))
+
+
+def list_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule under its declared schema."""
+    return tbl.list_rules(_t(spark, tables_dir, "selections"))
+
+
+def list_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account, without any secret column."""
+    return tbl.list_accounts(_t(spark, tables_dir, "accounts"))
+
+
+def process_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger row with its rule's pipeline."""
+    return reports.process_listing(_t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "selections"))
+
+
+def run_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All processes of one run (the smallest run accession of the ledger)."""
+    ledger = _t(spark, tables_dir, "ledger")
+    return reports.run_info(ledger, _t(spark, tables_dir, "selections"), _lookup_one(ledger, "run_accession"))
+
+
+def analysed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysed processes of one study (the smallest analysed study accession)."""
+    ledger = _t(spark, tables_dir, "ledger")
+    study = _lookup_one(ledger.filter(F.col("analysis_id").isNotNull()), "study_accession")
+    return reports.analysed_runs(
+        ledger, _t(spark, tables_dir, "selections"), _t(spark, tables_dir, "process_attrs"), study=study
+    )
+
+
+def analysis_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog of analysed processes with organism, taxon, provider, pipeline and sample ids."""
+    return reports.analysis_catalog(_t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "process_attrs"))
+
+
+def first_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog of the five smallest analysed process ids."""
+    return reports.first_analyses(_t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "process_attrs"), 5)
+
+
+def submitted_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with a submitted analysis."""
+    return reports.submitted_analyses(_t(spark, tables_dir, "ledger"))
+
+
+def stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration of every finished stage row."""
+    return reports.stage_durations(_t(spark, tables_dir, "process_stages"))
+
+
+def stage_throughput_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages finished, succeeded and failed per stage and day."""
+    return reports.stage_throughput_daily(_t(spark, tables_dir, "process_stages"))
+
+
+def hub_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage states counted per hub, pipeline and stage."""
+    return reports.hub_status_summary(
+        _t(spark, tables_dir, "process_stages"), _t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "selections")
+    )
+
+
+def stale_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages started over seven days before the pass time and still open."""
+    return reports.stale_processes(_t(spark, tables_dir, "process_stages"), DEFAULT_NOW, 7)
+
+
+def process_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start and end of each process."""
+    return reports.process_timeline(_t(spark, tables_dir, "ledger"))
+
+
+def error_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage errors grouped by their first line."""
+    return reports.error_catalog(_t(spark, tables_dir, "process_stages"))
+
+
+def ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows that break the workflow's expectations."""
+    return reports.ledger_anomalies(
+        _t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "selections"), _t(spark, tables_dir, "process_stages")
+    )
+
+
+# ---- attributes ----------------------------------------------------------
+
+def attribute_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The read layout attribute ('pair') of every process."""
+    return attributes.attribute_values(_t(spark, tables_dir, "process_attrs"), "pair")
+
+
+def pivot_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per process with one column per known attribute key."""
+    return attributes.pivot_attributes(_t(spark, tables_dir, "process_attrs"))
+
+
+# ---- stages --------------------------------------------------------------
+
+def ready_for_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes whose fetch stage has not begun."""
+    return stages.ready_for_fetch(_t(spark, tables_dir, "process_stages"))
+
+
+def ready_for_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes whose analysis may start."""
+    return stages.ready_for_execution(_t(spark, tables_dir, "process_stages"))
+
+
+def ready_for_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes whose results may be submitted."""
+    return stages.ready_for_submission(_t(spark, tables_dir, "process_stages"))
+
+
+def ready_for_archival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes whose folders may be archived."""
+    return stages.ready_for_archival(_t(spark, tables_dir, "process_stages"))
+
+
+def process_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stage rows of one process (the smallest process id)."""
+    st = _t(spark, tables_dir, "process_stages")
+    return stages.process_status(st, _lookup_one(st, "process_id"))
+
+
+def incomplete_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage rows not yet finished."""
+    return stages.incomplete_stages(_t(spark, tables_dir, "process_stages"))
+
+
+def failed_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage rows that carry an error."""
+    return stages.failed_stages(_t(spark, tables_dir, "process_stages"))
+
+
+def reset_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage table with every failed row cleared so it runs again."""
+    return stages.reset_stages(_t(spark, tables_dir, "process_stages"))
+
+
+WAIVE_PATTERN = "Waiting for PlasmidFinder%"
+
+
+def waive_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage table with errors like 'Waiting for PlasmidFinder%' accepted."""
+    return stages.waive_errors(_t(spark, tables_dir, "process_stages"), WAIVE_PATTERN, DEFAULT_NOW)
+
+
+def apply_stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage table after applying all stage events."""
+    return stages.apply_stage_events(_t(spark, tables_dir, "process_stages"), tbl.read_events(spark, tables_dir))
+
+
+# ---- hub exports ---------------------------------------------------------
+
+def read_run_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run rows of every export, bound by each file's own header."""
+    return feeds.read_run_feed(_t(spark, tables_dir, "feed_lines"))
+
+
+def rejected_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines whose field count differs from their header's."""
+    return feeds.rejected_feed_rows(_t(spark, tables_dir, "feed_lines"))
+
+
+def normalize_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read file paths without archive prefixes, and the sequencer name."""
+    return runs.normalize_runs(feeds.read_run_feed(_t(spark, tables_dir, "feed_lines")))
+
+
+def split_read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read layout of every run row."""
+    return runs.split_read_pairs(feeds.read_run_feed(_t(spark, tables_dir, "feed_lines")))
+
+
+def sorted_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hub's current feed numbered by scientific name, then sample accession."""
+    feed = feeds.current_feed(_t(spark, tables_dir, "feed_lines")).select(
+        "datahub", "path", "line_no", "scientific_name", "sample_accession", "run_accession"
+    )
+    numbered = positions_within(feed, "datahub", ["scientific_name", "sample_accession", "path", "line_no"])
+    return numbered.select("datahub", "position", "path", "line_no", "scientific_name", "sample_accession", "run_accession")
+
+
+# ---- selection -----------------------------------------------------------
+
+def pending_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules the next selection pass evaluates."""
+    return selection.pending_rules(_t(spark, tables_dir, "selections")).select(
+        "selection_id", "datahub", "process_type", "study_accession", "run_accession", "pipeline_name", "continuity"
+    )
+
+
+def active_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hubs whose export must be fetched."""
+    return selection.active_hubs(_t(spark, tables_dir, "accounts"), _t(spark, tables_dir, "selections"))
+
+
+def feed_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending rules whose hub export is missing, unusable or empty."""
+    return selection_pass.feed_failures(
+        _t(spark, tables_dir, "feed_lines"), _t(spark, tables_dir, "selections"), _t(spark, tables_dir, "accounts")
+    )
+
+
+def processed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs each rule has already started."""
+    return selection.processed_runs(_t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "selections"))
+
+
+def _pending_and_feed(spark, tables_dir):
+    rules = selection.pending_rules(_t(spark, tables_dir, "selections"))
+    return rules, feeds.current_feed(_t(spark, tables_dir, "feed_lines"))
+
+
+def match_hub_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub-wide rules against every run of their hub's current feed."""
+    return selection.match_hub_rules(*_pending_and_feed(spark, tables_dir))
+
+
+def match_study_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Study rules against their study's runs in the current feed."""
+    return selection.match_study_rules(*_pending_and_feed(spark, tables_dir))
+
+
+def match_run_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run rules against their run's rows in the current feed."""
+    return selection.match_run_rules(*_pending_and_feed(spark, tables_dir))
+
+
+def match_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All matches of pending rules against the current feed."""
+    return selection.match_rules(*_pending_and_feed(spark, tables_dir))
+
+
+def new_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches that still need a process."""
+    rules, feed = _pending_and_feed(spark, tables_dir)
+    done = selection.processed_runs(_t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "selections"))
+    return selection.new_matches(selection.match_rules(rules, feed), done, rules)
+
+
+def selection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continuous pending rule: runs in scope, processed and new."""
+    rules, feed = _pending_and_feed(spark, tables_dir)
+    all_rules = _t(spark, tables_dir, "selections")
+    done = selection.processed_runs(_t(spark, tables_dir, "ledger"), all_rules)
+    return selection.selection_counts(selection.match_rules(rules, feed), done, all_rules)
+
+
+def assign_process_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A unique process id for every new match."""
+    return selection.assign_process_ids(new_matches(spark, tables_dir), DEFAULT_NOW).select(
+        "selection_id", "path", "line_no", "process_id"
+    )
+
+
+def _pass_inputs(spark, tables_dir):
+    return [_t(spark, tables_dir, n) for n in ("feed_lines", "selections", "ledger", "accounts")]
+
+
+def selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processes one selection pass opens."""
+    return selection_pass.selection_job(*_pass_inputs(spark, tables_dir), DEFAULT_NOW)
+
+
+def open_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after one selection pass."""
+    feed_lines, rules, ledger, accounts = _pass_inputs(spark, tables_dir)
+    processes = selection_pass.selection_job(feed_lines, rules, ledger, accounts, DEFAULT_NOW)
+    return selection_pass.open_processes(ledger, processes)
+
+
+def unpivot_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 attribute rows of every process one selection pass opens."""
+    rows = selection_pass.new_process_rows(*_pass_inputs(spark, tables_dir), DEFAULT_NOW)
+    return selection_pass.process_attributes(rows)
+
+
+def seed_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four pending stage rows for every process one selection pass opens."""
+    processes = selection_pass.selection_job(*_pass_inputs(spark, tables_dir), DEFAULT_NOW)
+    return stages.seed_stages(processes, DEFAULT_NOW)
+
+
+def apply_rule_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule start, end and error after one selection pass."""
+    return selection_pass.apply_rule_events(*_pass_inputs(spark, tables_dir), DEFAULT_NOW)

@@ -59,12 +59,14 @@ def pivot_attributes(attrs: DataFrame, keys: list[str] | None = None) -> DataFra
 def unpivot_attributes(wide: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Wide records (``process_id`` plus one string column per key) to key/value rows.
 
-    NULLs become ``''`` so that every key has a row; empty process ids are skipped.
+    NULLs and keys missing from ``wide`` become ``''`` so that every key has a
+    row; empty process ids are skipped.
     """
     keys = list(keys or ATTRIBUTE_KEYS)
-    cast = wide.select(
-        "process_id", *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(k) for k in keys]
-    )
+    def value(k):
+        return F.col(k).cast("string") if k in wide.columns else F.lit(None).cast("string")
+
+    cast = wide.select("process_id", *[F.coalesce(value(k), F.lit("")).alias(k) for k in keys])
     return cast.filter(non_empty("process_id")).unpivot(
         "process_id", keys, "attribute_key", "attribute_value"
     )
