@@ -70,3 +70,25 @@ def unpivot_attributes(wide: DataFrame, keys: list[str] | None = None) -> DataFr
     return cast.filter(non_empty("process_id")).unpivot(
         "process_id", keys, "attribute_key", "attribute_value"
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+def attribute_values_sql(key: str) -> str:
+    return f"""
+SELECT process_id, max(attribute_value) AS value FROM process_attrs
+WHERE attribute_key = '{key}' AND process_id IS NOT NULL AND process_id <> ''
+GROUP BY process_id
+"""
+
+
+# One scalar subquery per key, as a row-by-row system would look each key up.
+PIVOT_ATTRIBUTES_SQL = (
+    "SELECT p.process_id, "
+    + ", ".join(
+        f"(SELECT nullif(max(a.attribute_value), '') FROM process_attrs a "
+        f"WHERE a.process_id = p.process_id AND a.attribute_key = '{k}') AS {k}"
+        for k in ATTRIBUTE_KEYS
+    )
+    + " FROM (SELECT DISTINCT process_id FROM process_attrs WHERE process_id <> '') p"
+)

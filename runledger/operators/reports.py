@@ -280,3 +280,128 @@ def ledger_anomalies(ledger: DataFrame, rules: DataFrame, stages: DataFrame) ->
     return flagged.select(
         "process_report_id", "process_id", F.explode(F.array_compact(problems)).alias("problem")
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+PROCESS_LISTING_SQL = """
+SELECT l.process_report_id, l.study_accession, l.datahub, l.run_accession, l.analysis_id, l.submission_id,
+       (SELECT max(s.pipeline_name) FROM selections s WHERE s.selection_id = l.selection_id) AS pipeline_name
+FROM ledger l
+"""
+
+RUN_INFO_SQL = """
+SELECT l.process_report_id, l.run_accession, l.study_accession, l.analysis_id, l.submission_id, l.datahub,
+       (SELECT max(s.pipeline_name) FROM selections s WHERE s.selection_id = l.selection_id) AS pipeline_name
+FROM ledger l WHERE l.run_accession = (SELECT min(run_accession) FROM ledger)
+"""
+
+ANALYSED_RUNS_SQL = """
+SELECT l.process_report_id, l.study_accession, l.datahub, l.run_accession, l.analysis_id, l.submission_id,
+       (SELECT max(s.pipeline_name) FROM selections s WHERE s.selection_id = l.selection_id) AS pipeline_name,
+       (SELECT max(a.attribute_value) FROM process_attrs a
+        WHERE a.process_id = l.process_id AND a.attribute_key = 'sample_accession') AS sample_accession
+FROM ledger l
+WHERE l.analysis_id IS NOT NULL
+  AND l.study_accession = (SELECT min(study_accession) FROM ledger WHERE analysis_id IS NOT NULL)
+"""
+
+
+def _catalog_sql(where: str) -> str:
+    def attr(key: str) -> str:
+        return (
+            f"(SELECT max(a.attribute_value) FROM process_attrs a WHERE a.process_id = l.process_id "
+            f"AND a.attribute_key = '{key}' AND a.process_id <> '')"
+        )
+
+    cols = ", ".join(f"{attr(k)} AS {c}" for c, k in CATALOG_ATTRIBUTES.items())
+    return f"""
+SELECT l.process_report_id, l.process_id, l.analysis_id, l.submission_id, l.study_accession,
+       l.run_accession, l.datahub, {cols}
+FROM ledger l WHERE {where}
+"""
+
+
+ANALYSIS_CATALOG_SQL = _catalog_sql(
+    "l.process_id IN (SELECT process_id FROM ledger WHERE analysis_id IS NOT NULL)"
+)
+FIRST_ANALYSES_SQL = _catalog_sql(
+    "l.process_id IN (SELECT DISTINCT process_id FROM ledger WHERE analysis_id IS NOT NULL "
+    "ORDER BY process_id LIMIT 5)"
+)
+
+SUBMITTED_ANALYSES_SQL = """
+SELECT selection_id, study_accession, analysis_id, submission_id FROM ledger
+WHERE (process_report_start_time IS NOT NULL AND analysis_id IS NOT NULL) OR submission_id IS NOT NULL
+"""
+
+STAGE_DURATIONS_SQL = """
+SELECT process_id, stage_name, stage_start, stage_end,
+       CAST(epoch_us(stage_end) - epoch_us(stage_start) AS DOUBLE) / 1e6 AS duration_seconds,
+       stage_error IS NULL AS succeeded
+FROM process_stages WHERE stage_start IS NOT NULL AND stage_end IS NOT NULL
+"""
+
+STAGE_THROUGHPUT_DAILY_SQL = f"""
+SELECT stage_name, CAST(stage_end AS DATE) AS day, CAST(count(*) AS BIGINT) AS finished,
+       CAST(count(*) FILTER (WHERE succeeded) AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE NOT succeeded) AS BIGINT) AS failed,
+       avg(duration_seconds) AS mean_seconds
+FROM ({STAGE_DURATIONS_SQL}) GROUP BY 1, 2
+"""
+
+HUB_STATUS_SUMMARY_SQL = """
+WITH s AS (
+  SELECT t.stage_name,
+         (SELECT max(l.datahub) FROM ledger l WHERE l.process_id = t.process_id) AS datahub,
+         (SELECT max(r.pipeline_name) FROM selections r WHERE r.selection_id = t.selection_id) AS pipeline_name,
+         CASE WHEN t.stage_error IS NOT NULL THEN 'failed'
+              WHEN t.stage_start IS NOT NULL AND t.stage_end IS NOT NULL THEN 'succeeded'
+              WHEN t.stage_start IS NULL AND t.stage_end IS NULL THEN 'pending'
+              ELSE 'running' END AS state
+  FROM process_stages t
+)
+SELECT datahub, pipeline_name, stage_name,
+       CAST(count(*) FILTER (WHERE state = 'pending') AS BIGINT) AS pending,
+       CAST(count(*) FILTER (WHERE state = 'running') AS BIGINT) AS running,
+       CAST(count(*) FILTER (WHERE state = 'succeeded') AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE state = 'failed') AS BIGINT) AS failed
+FROM s GROUP BY 1, 2, 3
+"""
+
+
+def stale_processes_sql(now_text: str, days: float = 7) -> str:
+    age = f"(CAST(epoch_us(TIMESTAMPTZ '{now_text}+00') - epoch_us(stage_start) AS DOUBLE) / 86400e6)"
+    return f"""
+SELECT process_id, stage_name, stage_start, {age} AS age_days FROM process_stages
+WHERE stage_start IS NOT NULL AND stage_end IS NULL AND stage_error IS NULL AND {age} > {float(days)}
+"""
+
+
+PROCESS_TIMELINE_SQL = """
+SELECT process_id, max(datahub) AS datahub, min(process_report_start_time) AS started,
+       max(process_report_end_time) AS ended,
+       CAST(epoch_us(max(process_report_end_time)) - epoch_us(min(process_report_start_time)) AS DOUBLE) / 1e6
+         AS total_seconds
+FROM ledger GROUP BY process_id
+"""
+
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+ERROR_CATALOG_SQL = f"""
+SELECT stage_name, trim(split_part(trim(stage_error, {_WS}), chr(10), 1), {_WS}) AS first_line,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT process_id) AS BIGINT) AS processes
+FROM process_stages WHERE stage_error IS NOT NULL GROUP BY 1, 2
+"""
+
+LEDGER_ANOMALIES_SQL = """
+SELECT process_report_id, process_id, 'unknown_rule' AS problem FROM ledger l
+WHERE NOT EXISTS (SELECT 1 FROM selections s WHERE s.selection_id = l.selection_id)
+UNION ALL
+SELECT process_report_id, process_id, 'repeated_process' FROM ledger l
+WHERE (SELECT count(*) FROM ledger m WHERE m.process_id = l.process_id) > 1
+UNION ALL
+SELECT process_report_id, process_id, 'submission_without_analysis' FROM ledger
+WHERE submission_id IS NOT NULL AND analysis_id IS NULL
+UNION ALL
+SELECT process_report_id, process_id, 'no_stages' FROM ledger l
+WHERE NOT EXISTS (SELECT 1 FROM process_stages t WHERE t.process_id = l.process_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.text import DEFAULT_PREFIXES, sequencer_of, strip_prefixes
+from runledger.sources.feeds import READ_RUN_FEED_SQL
 
 
 def normalize_runs(runs: DataFrame, prefixes=DEFAULT_PREFIXES) -> DataFrame:
@@ -52,3 +53,39 @@ def split_read_pairs(runs: DataFrame, prefixes=DEFAULT_PREFIXES) -> DataFrame:
     files = strip_prefixes("fastq_ftp", prefixes)
     layout = read_layout(files, F.col("fastq_md5"))
     return runs.select("path", "line_no", *[c.alias(n) for n, c in layout.items()])
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+_FILES_SQL = (
+    "replace(replace(fastq_ftp, 'ftp.seqarchive.example/vol1/', ''), 'ftp.hub-private.example/vol1/', '')"
+)
+
+NORMALIZE_RUNS_SQL = f"""
+SELECT path, line_no, {_FILES_SQL} AS fastq_files,
+       CASE WHEN lower(instrument_platform) LIKE '%illumina%' THEN 'Illumina'
+            WHEN lower(instrument_platform) LIKE '%454%' THEN 'LS454'
+            WHEN lower(instrument_platform) LIKE '%solid%' THEN 'ABI SOLiD'
+            WHEN lower(instrument_platform) LIKE '%torrent%' THEN 'Ion Torrent' END AS sequencer
+FROM ({READ_RUN_FEED_SQL})
+"""
+
+SPLIT_READ_PAIRS_SQL = f"""
+WITH r AS (
+  SELECT path, line_no, {_FILES_SQL} AS files, fastq_md5 FROM ({READ_RUN_FEED_SQL})
+),
+k AS (
+  SELECT path, line_no, files, fastq_md5, contains(files, ';') AS pair,
+         list_filter(
+           list_transform(generate_series(1, len(string_split(files, ';'))), lambda i:
+                          {{'p': string_split(files, ';')[i], 'm': string_split(fastq_md5, ';')[i]}}),
+           lambda x: contains(x.p, '_')) AS kept
+  FROM r
+)
+SELECT path, line_no, pair,
+       CASE WHEN NOT pair THEN files WHEN len(kept) >= 2 THEN kept[1].p END AS fastq1,
+       CASE WHEN NOT pair THEN '' WHEN len(kept) >= 2 THEN kept[2].p END AS fastq2,
+       CASE WHEN NOT pair THEN fastq_md5 WHEN len(kept) >= 2 THEN kept[1].m END AS fastq1_md5,
+       CASE WHEN NOT pair THEN '' WHEN len(kept) >= 2 THEN kept[2].m END AS fastq2_md5,
+       CASE WHEN pair AND len(kept) < 2 THEN 'unpaired list' END AS error
+FROM k
+"""

@@ -192,3 +192,84 @@ def feed_failures(rules: DataFrame, accounts: DataFrame, exports: DataFrame, acc
         .select("selection_id", "datahub", error.alias("error"))
         .filter(F.col("error").isNotNull())
     )
+
+
+# ---- reference SQL (DuckDB), written rule by rule as the original loops ----
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+
+PENDING_RULES_SQL = """
+SELECT selection_id, datahub, process_type, study_accession, run_accession, pipeline_name, continuity
+FROM selections
+WHERE public = 'NO' AND selection_to_attribute_start IS NULL
+  AND NOT (coalesce(lower(continuity) = 'no', false) AND selection_to_attribute_end IS NOT NULL)
+"""
+
+ACTIVE_HUBS_SQL = """
+SELECT DISTINCT a.account_id FROM accounts a
+WHERE a.account_type = 'datahub' AND a.account_id <> 'dcc_fake'
+  AND EXISTS (SELECT 1 FROM selections s WHERE s.datahub = a.account_id
+              AND s.public = 'NO' AND s.selection_to_attribute_start IS NULL)
+"""
+
+PROCESSED_RUNS_SQL = f"""
+SELECT DISTINCT l.selection_id, trim(l.run_accession, {_WS}) AS run_accession
+FROM ledger l JOIN selections s ON s.selection_id = l.selection_id
+WHERE l.process_report_start_time IS NOT NULL AND l.run_accession IS NOT NULL
+  AND (coalesce(lower(s.process_type) <> 'run', true) OR l.process_report_end_time IS NULL)
+"""
+
+
+def _match_sql(current_feed_sql: str) -> dict[str, str]:
+    feed = f"""(SELECT path, line_no, datahub, trim(study_accession, {_WS}) AS study_accession,
+                trim(run_accession, {_WS}) AS run_accession, trim(sample_accession, {_WS}) AS sample_accession
+         FROM ({current_feed_sql}))"""
+    pend = f"({PENDING_RULES_SQL})"
+    cols = "r.selection_id, f.path, f.line_no, f.datahub, f.study_accession, f.run_accession, f.sample_accession"
+    hub = f"SELECT {cols} FROM {feed} f JOIN {pend} r ON r.datahub = f.datahub WHERE lower(r.process_type) = 'datahub'"
+    study = (
+        f"SELECT {cols} FROM {feed} f JOIN {pend} r ON r.datahub = f.datahub "
+        f"AND trim(r.study_accession, {_WS}) = f.study_accession WHERE lower(r.process_type) = 'study'"
+    )
+    run = (
+        f"SELECT {cols} FROM {feed} f JOIN {pend} r ON r.datahub = f.datahub "
+        f"AND trim(r.run_accession, {_WS}) = f.run_accession WHERE lower(r.process_type) = 'run'"
+    )
+    every = f"{hub} UNION ALL {study} UNION ALL {run}"
+    new = f"""
+SELECT m.* FROM ({every}) m
+WHERE NOT EXISTS (
+  SELECT 1 FROM selections s JOIN ({PROCESSED_RUNS_SQL}) p ON p.selection_id = s.selection_id
+  WHERE s.selection_id = m.selection_id AND lower(s.continuity) = 'yes' AND p.run_accession = m.run_accession)
+"""
+    counts = f"""
+WITH c AS (SELECT selection_id FROM ({PENDING_RULES_SQL}) WHERE lower(continuity) = 'yes'),
+m AS (SELECT DISTINCT selection_id, run_accession FROM ({every}))
+SELECT c.selection_id,
+       CAST(count(m.run_accession) AS BIGINT) AS in_scope,
+       CAST(count(p.run_accession) AS BIGINT) AS processed,
+       CAST(count(m.run_accession) - count(p.run_accession) AS BIGINT) AS new_runs
+FROM c LEFT JOIN m ON m.selection_id = c.selection_id
+LEFT JOIN ({PROCESSED_RUNS_SQL}) p ON p.selection_id = m.selection_id AND p.run_accession = m.run_accession
+GROUP BY c.selection_id
+"""
+    return {
+        "match_hub_rules": hub, "match_study_rules": study, "match_run_rules": run,
+        "match_rules": every, "new_matches": new, "selection_counts": counts,
+    }
+
+
+def matching_sql(current_feed_sql: str, now_text: str) -> dict[str, str]:
+    """Reference SQL for the matching queries over ``current_feed_sql``.
+
+    ``now_text`` is the pass time as 'YYYY-MM-DD HH:MM:SS' (UTC).
+    """
+    out = _match_sql(current_feed_sql)
+    stamp = f"strftime(TIMESTAMP '{now_text}', '%d%m%Y%H%M%S')"
+    out["assign_process_ids"] = f"""
+SELECT selection_id, path, line_no,
+       run_accession || '-' || {stamp} || 's' || CAST(selection_id AS VARCHAR) || 'n' ||
+       CAST(row_number() OVER (PARTITION BY selection_id, run_accession
+                               ORDER BY sample_accession, path, line_no) AS VARCHAR) AS process_id
+FROM ({out['new_matches']})
+"""
+    return out

@@ -224,3 +224,80 @@ def apply_stage_events(stages: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.col("ev_end"), F.col("stage_end")).alias("stage_end"),
         F.when(has_error, F.col("ev_error")).otherwise(F.col("stage_error")).alias("stage_error"),
     )
+
+
+# ---- reference SQL (DuckDB), in the self-join shape of the original queries ----
+_PENDING = "{a}.stage_start IS NULL AND {a}.stage_end IS NULL AND {a}.stage_error IS NULL"
+_FINISHED = "{a}.stage_start IS NOT NULL AND {a}.stage_end IS NOT NULL"
+_SUCCEEDED = _FINISHED + " AND {a}.stage_error IS NULL"
+_TOUCHED = "({a}.stage_start IS NOT NULL OR {a}.stage_end IS NOT NULL)"
+
+
+def _exists(stage: str, cond: str, alias: str = "o") -> str:
+    return (
+        f"EXISTS (SELECT 1 FROM process_stages {alias} WHERE {alias}.process_id = t.process_id "
+        f"AND {alias}.stage_name = '{stage}' AND {cond.format(a=alias)})"
+    )
+
+
+READY_FOR_FETCH_SQL = """
+SELECT DISTINCT process_id, selection_id FROM process_stages
+WHERE stage_name = 'data_provider' AND stage_start IS NULL AND stage_end IS NULL
+"""
+
+
+def ready_for_execution_sql(strict: bool = False) -> str:
+    fetched = _SUCCEEDED if strict else _FINISHED
+    return f"""
+SELECT DISTINCT t.process_id, t.selection_id FROM process_stages t
+WHERE t.stage_name = 'core_executor' AND {_PENDING.format(a='t')}
+  AND {_exists(FETCH, fetched)}
+  AND NOT {_exists(REPORT, _TOUCHED)} AND NOT {_exists(ARCHIVE, _TOUCHED)}
+"""
+
+
+READY_FOR_EXECUTION_SQL = ready_for_execution_sql(False)
+
+READY_FOR_SUBMISSION_SQL = f"""
+SELECT DISTINCT t.process_id, t.selection_id FROM process_stages t
+WHERE t.stage_name = 'analysis_reporter' AND {_PENDING.format(a='t')}
+  AND {_exists(FETCH, _SUCCEEDED)} AND {_exists(EXECUTE, _SUCCEEDED)}
+  AND NOT {_exists(ARCHIVE, _TOUCHED)}
+"""
+
+READY_FOR_ARCHIVAL_SQL = f"""
+SELECT DISTINCT t.process_id, t.selection_id FROM process_stages t
+WHERE t.stage_name = 'process_archival' AND {_PENDING.format(a='t')}
+  AND {_exists(FETCH, _SUCCEEDED)} AND {_exists(EXECUTE, _SUCCEEDED)} AND {_exists(REPORT, _SUCCEEDED)}
+"""
+
+_STAGE_COLS_SQL = "process_id, stage_name, selection_id, stage_start, stage_end, stage_error"
+
+PROCESS_STATUS_SQL = f"""
+SELECT {_STAGE_COLS_SQL} FROM process_stages
+WHERE process_id = (SELECT min(process_id) FROM process_stages)
+"""
+
+INCOMPLETE_STAGES_SQL = f"SELECT {_STAGE_COLS_SQL} FROM process_stages WHERE stage_start IS NULL OR stage_end IS NULL"
+
+FAILED_STAGES_SQL = f"SELECT {_STAGE_COLS_SQL} FROM process_stages WHERE stage_error IS NOT NULL"
+
+RESET_STAGES_SQL = """
+SELECT process_id, stage_name, selection_id,
+       CASE WHEN stage_error IS NULL THEN stage_start END AS stage_start,
+       CASE WHEN stage_error IS NULL THEN stage_end END AS stage_end,
+       CAST(NULL AS VARCHAR) AS stage_error
+FROM process_stages WHERE stage_error IS NOT NULL
+UNION ALL
+SELECT process_id, stage_name, selection_id, stage_start, stage_end, stage_error
+FROM process_stages WHERE stage_error IS NULL
+"""
+
+
+def waive_errors_sql(pattern: str, now_text: str) -> str:
+    return f"""
+SELECT process_id, stage_name, stage_start,
+       CASE WHEN stage_error LIKE '{pattern}' THEN TIMESTAMPTZ '{now_text}+00' ELSE stage_end END AS stage_end,
+       CASE WHEN stage_error LIKE '{pattern}' THEN NULL ELSE stage_error END AS stage_error
+FROM process_stages
+"""

@@ -115,3 +115,48 @@ def stripped_accessions(feed: DataFrame) -> list[Column]:
         strip("run_accession").alias("run_accession"),
         strip("sample_accession").alias("sample_accession"),
     ]
+
+
+# ---- reference SQL (DuckDB) over the raw lines ----------------------------
+# White space set used by stripping, written with chr() so no escape rules apply.
+_WS_SQL = "' ' || chr(9) || chr(13) || chr(10)"
+_REQUIRED_SQL = "[" + ", ".join(f"'{c}'" for c in FEED_COLUMNS) + "]"
+
+FEED_HEADERS_SQL = f"""
+SELECT path, max(fetched_at) AS fetched_at,
+       max(string_split(trim(line, {_WS_SQL}), chr(9))) AS header
+FROM feed_lines WHERE line_no = 0 GROUP BY path
+"""
+
+READ_RUN_FEED_SQL = f"""
+WITH h AS ({FEED_HEADERS_SQL}),
+u AS (SELECT * FROM h WHERE list_has_all(header, {_REQUIRED_SQL})),
+d AS (
+  SELECT f.path, f.line_no, string_split(trim(f.line, {_WS_SQL}), chr(9)) AS fields, u.header
+  FROM feed_lines f JOIN u ON f.path = u.path WHERE f.line_no > 0
+)
+SELECT path, line_no,
+       CASE WHEN regexp_matches(path, '([^/]*)_run_metadata\\.tsv$')
+            THEN 'dcc_' || regexp_extract(path, '([^/]*)_run_metadata\\.tsv$', 1) END AS datahub,
+       {", ".join(f"fields[list_position(header, '{c}')] AS {c}" for c in FEED_COLUMNS)}
+FROM d WHERE len(fields) = len(header)
+"""
+
+REJECTED_FEED_ROWS_SQL = f"""
+WITH h AS ({FEED_HEADERS_SQL})
+SELECT f.path, f.line_no, f.line,
+       CAST(len(string_split(trim(f.line, {_WS_SQL}), chr(9))) AS INTEGER) AS fields,
+       CAST(len(h.header) AS INTEGER) AS header_fields
+FROM feed_lines f JOIN h ON f.path = h.path
+WHERE f.line_no > 0 AND len(string_split(trim(f.line, {_WS_SQL}), chr(9))) <> len(h.header)
+"""
+
+# Accepted rows of each hub's latest export (greatest fetch time, then path).
+CURRENT_FEED_SQL = f"""
+WITH files AS (
+  SELECT path, fetched_at, 'dcc_' || regexp_extract(path, '([^/]*)_run_metadata\\.tsv$', 1) AS datahub
+  FROM ({FEED_HEADERS_SQL}) WHERE regexp_matches(path, '([^/]*)_run_metadata\\.tsv$')
+),
+latest AS (SELECT datahub, arg_max(path, (fetched_at, path)) AS path FROM files GROUP BY datahub)
+SELECT r.* FROM ({READ_RUN_FEED_SQL}) r JOIN latest l ON r.path = l.path
+"""
