@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.ranking import positions_within
-from runledger.operators import attributes, reports, runs, selection, stages
+from runledger.operators import artifacts, attributes, documents, logs, quality, registry, reports, runs, selection, stages, tools
+from runledger.operators import ledger as ledger_ops
 from runledger.plans import selection_pass
 from runledger.sources import feeds
+from runledger.sources import logs as job_logs
 from runledger.sources import tables as tbl
 
 # Pass time used when a job needs "now" and none is given.
@@ -337,3 +339,213 @@ def seed_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_rule_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule start, end and error after one selection pass."""
     return selection_pass.apply_rule_events(*_pass_inputs(spark, tables_dir), DEFAULT_NOW)
+
+
+# ---- job logs ------------------------------------------------------------
+
+def _logs(spark, tables_dir):
+    return job_logs.read_job_logs(_t(spark, tables_dir, "job_logs"))
+
+
+def read_job_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job log lines tagged with stage, process, job and stream."""
+    return _logs(spark, tables_dir)
+
+
+def job_exit_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exit code and completeness of every cluster job."""
+    return logs.job_exit_codes(_logs(spark, tables_dir))
+
+
+def job_resource_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource usage of every cluster job."""
+    return logs.job_resource_stats(_logs(spark, tables_dir))
+
+
+def job_runtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate wall-time percentiles per stage."""
+    return logs.job_runtime_quantiles(logs.job_resource_stats(_logs(spark, tables_dir)))
+
+
+def error_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error lines of job logs with context, plus stderr of failed jobs."""
+    lines = _logs(spark, tables_dir)
+    return logs.error_lines(lines, logs.job_exit_codes(lines))
+
+
+def stage_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish or error events for running fetch and analysis stages."""
+    return logs.stage_outcomes(
+        _t(spark, tables_dir, "process_stages"), logs.job_exit_codes(_logs(spark, tables_dir)), DEFAULT_NOW
+    )
+
+
+def collect_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One error message per process and stage from the stage events."""
+    return logs.collect_errors(tbl.read_events(spark, tables_dir))
+
+
+# ---- documents and receipts ----------------------------------------------
+
+def parse_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accessions and error text of every receipt."""
+    return documents.parse_receipts(_t(spark, tables_dir, "receipts"))
+
+
+def record_accessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with accessions from receipts stored."""
+    parsed = documents.parse_receipts(_t(spark, tables_dir, "receipts"))
+    return ledger_ops.record_accessions(_t(spark, tables_dir, "ledger"), parsed)
+
+
+def submission_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A submission document for every process ready for submission."""
+    ready = stages.ready_for_submission(_t(spark, tables_dir, "process_stages"))
+    return documents.submission_documents(ready)
+
+
+def _context(spark, tables_dir):
+    pipelines = _t(spark, tables_dir, "pipelines")
+    resolved = tools.resolve_analysis_tools(
+        _t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "selections"), pipelines
+    )
+    return resolved, tools.process_context(resolved, _t(spark, tables_dir, "process_attrs"), pipelines)
+
+
+def analysis_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An analysis document for every process with a recorded bundle and known pipeline."""
+    attrs = _t(spark, tables_dir, "process_attrs")
+    resolved, _ = _context(spark, tables_dir)
+    wide = attributes.pivot_attributes(attrs).filter(F.col("gzip_analysis_file").isNotNull())
+    rules = resolved.filter(F.col("error").isNull()).select(
+        "process_id", F.col("pipeline_name").alias("resolved_pipeline"), "version"
+    )
+    return documents.analysis_documents(wide.join(rules, "process_id"), DEFAULT_NOW)
+
+
+def templated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The built-in analysis template filled for every process with a recorded bundle."""
+    wide = attributes.pivot_attributes(_t(spark, tables_dir, "process_attrs")).filter(
+        F.col("gzip_analysis_file").isNotNull()
+    )
+    bundle = F.substring_index("gzip_analysis_file", "/", -1)
+    values = {
+        "alias": documents.template_alias(bundle, "analysis", DEFAULT_NOW),
+        "submission_centre": F.col("provider_center_name"),
+        "analysis_centre": F.lit(documents.DEFAULT_CENTER),
+        "date_time": F.date_format(F.lit(DEFAULT_NOW).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss"),
+        "title": F.concat(F.col("pipeline_name"), F.lit(" analysis of "), F.col("run_accession")),
+        "description": F.concat(F.col("pipeline_name"), F.lit(" analysis of read data of "), F.col("run_accession")),
+        "study_accession": F.col("study_accession"),
+        "sample_accession": F.col("sample_accession"),
+        "run_accession": F.col("run_accession"),
+        "file_name": bundle,
+        "checksum": F.col("gzip_analysis_file_md5"),
+    }
+    bindings = {p: values[v] for p, v in documents.ANALYSIS_PLACEHOLDERS.items()}
+    return documents.templated_documents(wide, documents.DEFAULT_ANALYSIS_TEMPLATE, bindings)
+
+
+# ---- pipelines, tools and artifacts --------------------------------------
+
+def resolve_analysis_tools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each process's pipeline definition and version."""
+    return _context(spark, tables_dir)[0]
+
+
+def tool_arguments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The argument list of every process ready for execution."""
+    ready = stages.ready_for_execution(_t(spark, tables_dir, "process_stages"))
+    return tools.tool_arguments(ready, _context(spark, tables_dir)[1])
+
+
+def tool_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A settings document for every process with a known pipeline."""
+    return tools.tool_settings(_context(spark, tables_dir)[1])
+
+
+def select_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bundle members and summaries of every process by its pipeline's spec."""
+    return artifacts.select_artifacts(_t(spark, tables_dir, "result_files"), _context(spark, tables_dir)[1])
+
+
+def missing_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processes ready for submission lacking a bundle or first summary."""
+    ready = stages.ready_for_submission(_t(spark, tables_dir, "process_stages"))
+    return artifacts.missing_artifacts(ready, _context(spark, tables_dir)[1], _t(spark, tables_dir, "result_files"))
+
+
+def scan_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every result file with its empty flag and drop decision."""
+    resolved = _context(spark, tables_dir)[0]
+    return artifacts.scan_artifacts(_t(spark, tables_dir, "result_files"), resolved, _t(spark, tables_dir, "pipelines"))
+
+
+def reconcile_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match, mismatch or missing for every recorded result file."""
+    return artifacts.reconcile_checksums(_t(spark, tables_dir, "process_attrs"), _t(spark, tables_dir, "uploads"))
+
+
+def archive_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files each process ready for archival copies to the archive."""
+    ready = stages.ready_for_archival(_t(spark, tables_dir, "process_stages"))
+    return artifacts.archive_processes(_t(spark, tables_dir, "result_files"), ready)
+
+
+def input_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfer rows for the input files of every process ready for fetch."""
+    ready = stages.ready_for_fetch(_t(spark, tables_dir, "process_stages"))
+    return artifacts.input_manifest(ready, _t(spark, tables_dir, "process_attrs"))
+
+
+def record_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attributes with result paths from each process folder listing recorded."""
+    attrs = _t(spark, tables_dir, "process_attrs")
+    failed = stages.failed_stages(_t(spark, tables_dir, "process_stages")).select("process_id").distinct()
+    new = ledger_ops.published_results(_t(spark, tables_dir, "result_files"))
+    return ledger_ops.record_artifacts(attrs, new, failed)
+
+
+# ---- ledger and registry updates ------------------------------------------
+
+def close_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with archived processes closed."""
+    return ledger_ops.close_processes(_t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "process_stages"), DEFAULT_NOW)
+
+
+def rearm_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules with every rule that has an error re-armed."""
+    return registry.rearm_rules(_t(spark, tables_dir, "selections"))
+
+
+def register_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule resubmitted as a request, validated and given a fresh id."""
+    rules = _t(spark, tables_dir, "selections")
+    return registry.register_rules(rules, rules.withColumn("request_id", F.col("selection_id")))
+
+
+def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts requested for every hub and submitter named on a rule."""
+    rules = _t(spark, tables_dir, "selections")
+    requests = rules.select(F.col("datahub").alias("account_id"), F.lit("datahub").alias("account_type")).unionByName(
+        rules.select(F.col("webin").alias("account_id"), F.lit("webin").alias("account_type"))
+    ).distinct().withColumn("email", F.lit(None).cast("string"))
+    return registry.register_accounts(_t(spark, tables_dir, "accounts"), requests)
+
+
+# ---- data quality ---------------------------------------------------------
+
+def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking required columns or primary keys, counted per table and problem."""
+    names = ["selections", "ledger", "process_stages", "process_attrs", "accounts"]
+    return quality.validate_tables({n: _t(spark, tables_dir, n) for n in names})
+
+
+def feed_hub_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and approximate distinct runs, studies and samples per hub."""
+    return quality.feed_hub_profile(feeds.read_run_feed(_t(spark, tables_dir, "feed_lines")))
+
+
+def feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose values differ between lines or exports of a hub."""
+    return quality.feed_conflicts(feeds.parse_feed(_t(spark, tables_dir, "feed_lines")))
