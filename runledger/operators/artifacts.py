@@ -151,3 +151,46 @@ def input_manifest(
         F.concat(F.lit(base_uri), F.col("path")).alias("source"),
         F.concat(F.lit(workdir.rstrip("/") + "/"), F.col("process_id"), F.lit("/"), file_name_of("path")).alias("target"),
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+_SLOTS_SQL = " UNION ALL ".join(
+    f"SELECT process_id, '{s}' AS slot, max(attribute_value) FILTER (WHERE attribute_key = '{s}') AS path, "
+    f"max(attribute_value) FILTER (WHERE attribute_key = '{s}_md5') AS md5 FROM process_attrs "
+    f"WHERE process_id <> '' GROUP BY process_id"
+    for s in RESULT_SLOTS
+)
+
+RECONCILE_CHECKSUMS_SQL = f"""
+WITH e AS (
+  SELECT process_id, regexp_extract(path, '[^/]*$', 0) AS file_name, md5 AS expected_md5
+  FROM ({_SLOTS_SQL}) WHERE path IS NOT NULL AND path <> ''
+),
+u AS (SELECT process_id, file_name, arg_max(remote_md5, attempt) AS observed_md5 FROM uploads GROUP BY 1, 2)
+SELECT e.process_id, e.file_name, e.expected_md5, u.observed_md5,
+       CASE WHEN u.observed_md5 IS NULL THEN 'missing'
+            WHEN lower(u.observed_md5) = lower(e.expected_md5) THEN 'match' ELSE 'mismatch' END AS verdict
+FROM e LEFT JOIN u ON u.process_id = e.process_id AND u.file_name = e.file_name
+"""
+
+
+def archive_processes_sql(ready_sql: str) -> str:
+    return f"""
+SELECT process_id, rel_path, size, process_id || '/' || rel_path AS target FROM result_files
+WHERE process_id IN (SELECT process_id FROM ({ready_sql})) AND NOT suffix(rel_path, '.fastq')
+"""
+
+
+def input_manifest_sql(ready_sql: str) -> str:
+    return f"""
+WITH f AS (
+  SELECT process_id, max(attribute_value) AS files FROM process_attrs
+  WHERE attribute_key = 'fastq_files' AND process_id <> ''
+    AND process_id IN (SELECT process_id FROM ({ready_sql})) GROUP BY 1
+), items AS (
+  SELECT process_id, list_filter(string_split(files, ';'), lambda p: p <> '') AS paths FROM f
+)
+SELECT process_id, CAST(i AS INTEGER) AS position, '{DEFAULT_BASE_URI}' || paths[i] AS source,
+       '/data/processes/' || process_id || '/' || regexp_extract(paths[i], '[^/]*$', 0) AS target
+FROM items, range(1, len(paths) + 1) t(i)
+"""

@@ -90,3 +90,16 @@ def published_results(files: DataFrame) -> DataFrame:
     return per.select("process_id", F.explode(F.array(*pairs)).alias("p")).select(
         "process_id", F.col("p.k").alias("attribute_key"), F.col("p.v").alias("attribute_value")
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+def close_processes_sql(now_text: str) -> str:
+    return f"""
+SELECT process_report_id, process_id,
+       CASE WHEN process_report_end_time IS NULL AND process_id IN (
+              SELECT process_id FROM process_stages WHERE stage_name = 'process_archival'
+              AND stage_start IS NOT NULL AND stage_end IS NOT NULL AND stage_error IS NULL)
+            THEN TIMESTAMPTZ '{now_text}+00' ELSE process_report_end_time END AS process_report_end_time
+FROM ledger
+"""

@@ -191,3 +191,46 @@ def collect_errors(events: DataFrame, max_len: int | None = None) -> DataFrame:
     if max_len is not None:
         out = out.withColumn("message", F.substring("message", 1, max_len))
     return out
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+def job_exit_codes_sql(read_job_logs_sql: str) -> str:
+    return f"""
+WITH o AS (SELECT * FROM ({read_job_logs_sql}) WHERE stream = 'out'),
+c AS (
+  SELECT stage_name, process_id, job_id, line_no,
+         CASE WHEN line = '{SUCCESS_LINE}' THEN 0
+              ELSE TRY_CAST(regexp_extract(line, '{EXIT_PATTERN}', 1) AS INTEGER) END AS code
+  FROM o WHERE line = '{SUCCESS_LINE}' OR regexp_matches(line, '{EXIT_PATTERN}')
+)
+SELECT j.stage_name, j.process_id, j.job_id,
+       (SELECT c.code FROM c WHERE c.stage_name = j.stage_name AND c.process_id = j.process_id
+          AND c.job_id = j.job_id ORDER BY c.line_no DESC LIMIT 1) AS exit_code,
+       j.complete
+FROM (SELECT stage_name, process_id, job_id, bool_or(contains(line, 'stderr')) AS complete
+      FROM o GROUP BY 1, 2, 3) j
+"""
+
+
+def stage_outcomes_sql(exit_codes_sql: str, now_text: str) -> str:
+    return f"""
+WITH s AS (
+  SELECT DISTINCT process_id, stage_name FROM process_stages
+  WHERE stage_name IN ('data_provider', 'core_executor') AND stage_start IS NOT NULL
+    AND stage_end IS NULL AND stage_error IS NULL
+), e AS ({exit_codes_sql}),
+g AS (
+  SELECT process_id, stage_name, count(*) AS jobs, bool_and(coalesce(exit_code = 0, false)) AS ok,
+         string_agg(CASE WHEN exit_code IS DISTINCT FROM 0 THEN
+                    'job ' || CAST(job_id AS VARCHAR) || ': exit code ' || coalesce(CAST(exit_code AS VARCHAR), 'unknown')
+                    END, chr(10) ORDER BY job_id) AS msg
+  FROM e GROUP BY 1, 2
+)
+SELECT s.process_id, s.stage_name,
+       CASE WHEN coalesce(g.jobs, 0) > 0 AND g.ok THEN 'finish' ELSE 'error' END AS kind,
+       TIMESTAMPTZ '{now_text}+00' AS ts,
+       CASE WHEN coalesce(g.jobs, 0) > 0 AND g.ok THEN NULL
+            WHEN coalesce(g.jobs, 0) = 0 THEN 'no job log' ELSE g.msg END AS error
+FROM s LEFT JOIN g ON g.process_id = s.process_id AND g.stage_name = s.stage_name
+"""

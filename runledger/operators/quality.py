@@ -98,3 +98,36 @@ def feed_conflicts(runs: DataFrame) -> DataFrame:
         )
         .filter(F.col("versions") > 1)
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+def validate_tables_sql() -> str:
+    parts = []
+    for name, cols in REQUIRED.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{name}' AS table_name, 'null:{c}' AS problem, CAST(count(*) AS BIGINT) AS rows "
+                f"FROM {name} WHERE {c} IS NULL HAVING count(*) > 0"
+            )
+        key = PRIMARY_KEYS.get(name, [])
+        if key:
+            k = ", ".join(key)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            parts.append(
+                f"SELECT '{name}', 'duplicate:{','.join(key)}', CAST(sum(n) AS BIGINT) FROM "
+                f"(SELECT {k}, count(*) AS n FROM {name} WHERE {nn} GROUP BY {k} HAVING count(*) > 1) "
+                f"HAVING count(*) > 0"
+            )
+    return " UNION ALL ".join(parts)
+
+
+def feed_hub_profile_sql(read_run_feed_sql: str) -> str:
+    ws = "' ' || chr(9) || chr(13) || chr(10)"
+    return f"""
+SELECT datahub, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT trim(run_accession, {ws})) AS DOUBLE) AS runs,
+       CAST(count(DISTINCT trim(study_accession, {ws})) AS DOUBLE) AS studies,
+       CAST(count(DISTINCT trim(sample_accession, {ws})) AS DOUBLE) AS samples
+FROM ({read_run_feed_sql}) GROUP BY datahub
+"""

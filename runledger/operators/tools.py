@@ -115,3 +115,17 @@ def tool_settings(context: DataFrame, workdir: str = DEFAULT_WORKDIR, defaults=D
         quoted = F.concat(F.lit('"'), F.replace(fill(F.lit(value), values), F.lit('"'), F.lit('\\"')), F.lit('"'))
         lines.append(F.concat(F.lit(f"  {key}: "), quoted, F.lit("\n")))
     return context.select("process_id", "pipeline_name", F.concat(*lines).alias("settings"))
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+RESOLVE_ANALYSIS_TOOLS_SQL = """
+WITH p AS (SELECT process_id, max(selection_id) AS selection_id FROM ledger GROUP BY 1),
+r AS (SELECT selection_id, max(pipeline_name) AS requested FROM selections GROUP BY 1)
+SELECT p.process_id, r.requested,
+       CASE WHEN r.selection_id IS NOT NULL THEN k.pipeline_name END AS pipeline_name,
+       CASE WHEN r.selection_id IS NOT NULL AND k.pipeline_name IS NOT NULL THEN k.version END AS version,
+       CASE WHEN r.selection_id IS NULL THEN 'unknown rule'
+            WHEN k.pipeline_name IS NULL THEN 'unknown pipeline' END AS error
+FROM p LEFT JOIN r ON r.selection_id = p.selection_id
+LEFT JOIN pipelines k ON lower(k.pipeline_name) = lower(r.requested)
+"""
