@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.functions.joins import broadcast_if_small
 from runledger.functions.text import strip
 from runledger.schemas import FEED_COLUMNS
 
@@ -30,12 +31,22 @@ def _fields(line: Column) -> Column:
     return F.split(strip(line), "\t", -1)
 
 
+# Export files whose headers are broadcast to the data lines; beyond this many
+# files the header table is shuffle-joined instead.
+MAX_BROADCAST_HEADERS = 100_000
+
+
 def export_headers(feed_lines: DataFrame) -> DataFrame:
-    """One row per export file: path, hub, fetch time, header names and usability."""
+    """One row per export file: path, hub, fetch time, header names and usability.
+
+    Header lines of one file are copies of each other, so a ``distinct``
+    (a hash aggregate on the grouping keys only) leaves one per file.
+    """
     headers = (
         feed_lines.filter(F.col("line_no") == 0)
-        .groupBy("path")
-        .agg(F.max("fetched_at").alias("fetched_at"), F.max(_fields(F.col("line"))).alias("header"))
+        .select("path", "fetched_at", "line")
+        .distinct()
+        .withColumn("header", _fields(F.col("line")))
     )
     usable = F.lit(True)
     for name in FEED_COLUMNS:
@@ -51,8 +62,12 @@ def export_headers(feed_lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(feed_lines: DataFrame, headers: DataFrame) -> DataFrame:
-    data = feed_lines.filter(F.col("line_no") > 0).withColumn("fields", _fields(F.col("line")))
-    return data.join(headers.drop("fetched_at"), "path").withColumn("n_fields", F.size("fields"))
+    """Data lines joined to their file's header; fields are split after the join
+    so only raw lines move if the join shuffles."""
+    small = broadcast_if_small(headers.drop("fetched_at"), MAX_BROADCAST_HEADERS)
+    data = feed_lines.filter(F.col("line_no") > 0).select("path", "line_no", "line", "fetched_at")
+    joined = data.join(small, "path").withColumn("fields", _fields(F.col("line")))
+    return joined.withColumn("n_fields", F.size("fields"))
 
 
 def parse_feed(feed_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
