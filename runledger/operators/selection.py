@@ -78,14 +78,31 @@ def match_run_rules(rules: DataFrame, feed: DataFrame, carry=()) -> DataFrame:
 def match_rules(rules: DataFrame, feed: DataFrame, carry=()) -> DataFrame:
     """All matches: the bag union of hub, study and run matches (unknown scopes match nothing).
 
+    Computed as one equi-join instead of a union of three: every feed row
+    offers three keys - (hub, 'datahub', ''), (hub, 'study', its study) and
+    (hub, 'run', its run) - and every rule has exactly one key of its scope,
+    so each (rule, row) pair meets at most once and the feed is parsed once.
     ``carry`` names feed columns to keep (prefixed ``_feed_``) so that later
     steps need not join back to the feed.
     """
-    return (
-        match_hub_rules(rules, feed, carry)
-        .unionByName(match_study_rules(rules, feed, carry))
-        .unionByName(match_run_rules(rules, feed, carry))
+    keys = F.array(
+        F.struct(F.lit("datahub").alias("scope"), F.lit("").alias("value")),
+        F.struct(F.lit("study").alias("scope"), F.col("study_accession").alias("value")),
+        F.struct(F.lit("run").alias("scope"), F.col("run_accession").alias("value")),
+    )
+    offered = _feed_side(feed, carry).withColumn("_key", F.explode(keys)).select(
+        "*", F.col("_key.scope").alias("_scope"), F.col("_key.value").alias("_value")
+    ).drop("_key")
+    scope = F.lower("process_type")
+    value = (
+        F.when(scope == "datahub", F.lit(""))
+        .when(scope == "study", strip("study_accession"))
+        .when(scope == "run", strip("run_accession"))
+    )
+    wanted = rules.select("selection_id", "datahub", scope.alias("_scope"), value.alias("_value")).filter(
+        F.col("_scope").isin("datahub", "study", "run") & F.col("_value").isNotNull()
     )
+    return offered.join(wanted, ["datahub", "_scope", "_value"]).select(*_out(carry))
 
 
 def processed_runs(ledger: DataFrame, rules: DataFrame) -> DataFrame:
