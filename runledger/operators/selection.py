@@ -290,3 +290,11 @@ SELECT selection_id, path, line_no,
 FROM ({out['new_matches']})
 """
     return out
+
+
+def sorted_feed_sql(current_feed_sql: str) -> str:
+    return f"""
+SELECT datahub, row_number() OVER (PARTITION BY datahub ORDER BY scientific_name, sample_accession, path, line_no)
+         AS position, path, line_no, scientific_name, sample_accession, run_accession
+FROM ({current_feed_sql})
+"""

@@ -175,3 +175,30 @@ WITH files AS (
 latest AS (SELECT datahub, arg_max(path, (fetched_at, path)) AS path FROM files GROUP BY datahub)
 SELECT r.* FROM ({READ_RUN_FEED_SQL}) r JOIN latest l ON r.path = l.path
 """
+
+FEED_FAILURES_SQL_TEMPLATE = """
+WITH h AS ({headers}),
+files AS (
+  SELECT path, fetched_at, 'dcc_' || regexp_extract(path, '([^/]*)_run_metadata\\.tsv$', 1) AS datahub,
+         list_has_all(header, {required}) AS usable
+  FROM h WHERE regexp_matches(path, '([^/]*)_run_metadata\\.tsv$')
+),
+latest AS (SELECT datahub, arg_max(path, (fetched_at, path)) AS path, arg_max(usable, (fetched_at, path)) AS usable
+           FROM files GROUP BY datahub),
+acc AS (SELECT path, count(*) AS n FROM ({read_run_feed}) GROUP BY path),
+r AS (SELECT p.selection_id, p.datahub FROM ({pending}) p JOIN ({active}) a ON a.account_id = p.datahub),
+e AS (
+  SELECT r.selection_id, r.datahub,
+         CASE WHEN l.path IS NULL THEN 'no_feed' WHEN NOT l.usable THEN 'missing_columns'
+              WHEN coalesce(acc.n, 0) = 0 THEN 'empty' END AS error
+  FROM r LEFT JOIN latest l ON l.datahub = r.datahub LEFT JOIN acc ON acc.path = l.path
+)
+SELECT * FROM e WHERE error IS NOT NULL
+"""
+
+
+def feed_failures_sql(pending_sql: str, active_sql: str) -> str:
+    return FEED_FAILURES_SQL_TEMPLATE.format(
+        headers=FEED_HEADERS_SQL, required=_REQUIRED_SQL, read_run_feed=READ_RUN_FEED_SQL,
+        pending=pending_sql, active=active_sql,
+    )
