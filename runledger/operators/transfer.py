@@ -145,8 +145,12 @@ def bundle_results(members: DataFrame) -> DataFrame:
     """
     ship_to_workers(sys.modules[__name__])
 
+    columns = ["process_id", "bundle", "members", "md5", "error"]
+
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         pid, bundle = pdf["process_id"].iloc[0], pdf["bundle"].iloc[0]
+        if bundle is None or pd.isna(bundle):
+            return pd.DataFrame([(pid, None, len(pdf), None, "no bundle name")], columns=columns)
         path = local_path(bundle)
         tmp = f"{path}.part-{uuid.uuid4().hex[:8]}"
         try:
@@ -161,12 +165,11 @@ def bundle_results(members: DataFrame) -> DataFrame:
                             with open(local_path(r.source), "rb") as f:
                                 tar.addfile(info, f)
             os.replace(tmp, path)
-            return pd.DataFrame([(pid, bundle, len(pdf), md5_of(path), None)], columns=["process_id", "bundle", "members", "md5", "error"])
+            return pd.DataFrame([(pid, bundle, len(pdf), md5_of(path), None)], columns=columns)
         except Exception as exc:
             if os.path.exists(tmp):
                 os.remove(tmp)
-            return pd.DataFrame([(pid, bundle, len(pdf), None, f"{type(exc).__name__}: {exc}")],
-                                columns=["process_id", "bundle", "members", "md5", "error"])
+            return pd.DataFrame([(pid, bundle, len(pdf), None, f"{type(exc).__name__}: {exc}")], columns=columns)
 
     return members.groupBy("process_id").applyInPandas(build, BUNDLE_SCHEMA)
 
@@ -276,6 +279,9 @@ def apply_tool(invocations: DataFrame, timeout_seconds: float = 3600, partitions
         for b in batches:
             out = []
             for r in b.itertuples(index=False):
+                if r.args is None or len(r.args) == 0:
+                    out.append((r.process_id, 127, "", "no arguments"))
+                    continue
                 args = [str(a) for a in r.args]
                 try:
                     done = subprocess.run(args, capture_output=True, text=True, timeout=timeout_seconds, check=False)
