@@ -194,3 +194,13 @@ SELECT process_id, CAST(i AS INTEGER) AS position, '{DEFAULT_BASE_URI}' || paths
        '/data/processes/' || process_id || '/' || regexp_extract(paths[i], '[^/]*$', 0) AS target
 FROM items, range(1, len(paths) + 1) t(i)
 """
+
+
+def scan_artifacts_sql(resolve_sql: str) -> str:
+    return f"""
+WITH k AS (SELECT process_id, pipeline_name AS pipeline FROM ({resolve_sql}))
+SELECT f.process_id, f.rel_path, f.size, f.size = 0 AS is_empty, k.pipeline,
+       (f.size = 0 AND coalesce(p.drop_empty, false)) AS "drop"
+FROM result_files f LEFT JOIN k ON k.process_id = f.process_id
+LEFT JOIN pipelines p ON p.pipeline_name = k.pipeline
+"""

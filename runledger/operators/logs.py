@@ -234,3 +234,64 @@ SELECT s.process_id, s.stage_name,
             WHEN coalesce(g.jobs, 0) = 0 THEN 'no job log' ELSE g.msg END AS error
 FROM s LEFT JOIN g ON g.process_id = s.process_id AND g.stage_name = s.stage_name
 """
+
+
+def error_lines_sql(read_job_logs_sql: str, exit_codes_sql: str) -> str:
+    return f"""
+WITH l AS ({read_job_logs_sql}),
+o AS (
+  SELECT a.file_name, a.line_no, a.line,
+         (SELECT max(b.line) FROM l b WHERE b.file_name = a.file_name AND b.line_no = a.line_no - 1) AS context
+  FROM l a WHERE a.stream = 'out' AND contains(lower(a.line), 'error')
+),
+f AS (SELECT stage_name, process_id, job_id FROM ({exit_codes_sql}) WHERE exit_code IS NOT NULL AND exit_code <> 0),
+e AS (
+  SELECT l.file_name, l.line_no, l.line, CAST(NULL AS VARCHAR) AS context FROM l
+  JOIN f ON f.stage_name = l.stage_name AND f.process_id = l.process_id AND f.job_id = l.job_id
+  WHERE l.stream = 'err'
+)
+SELECT DISTINCT * FROM (SELECT * FROM o UNION ALL SELECT * FROM e)
+"""
+
+
+def _field_sql(label: str, pattern: str, kind: str) -> str:
+    duck = {"string": "VARCHAR", "double": "DOUBLE", "bigint": "BIGINT", "int": "INTEGER"}[kind]
+    value = f"CASE WHEN regexp_matches(line, '{pattern}') THEN TRY_CAST(regexp_extract(line, '{pattern}', 1) AS {duck}) END"
+    return f"arg_max_null({value}, line_no) FILTER (WHERE regexp_matches(line, '{label}'))"
+
+
+def _time_sql(label: str) -> str:
+    pattern = label + _DATE
+    parts = " || ' ' || ".join(f"regexp_extract(line, '{pattern}', {i})" for i in (1, 2, 3, 4))
+    value = f"CASE WHEN regexp_matches(line, '{pattern}') THEN try_strptime({parts}, '%b %d %H:%M:%S %Y') END"
+    return f"arg_max_null({value}, line_no) FILTER (WHERE regexp_matches(line, '{label}(?:at|on) '))"
+
+
+def job_resource_stats_sql(read_job_logs_sql: str) -> str:
+    fields = ",\n       ".join(f"{_field_sql(*spec)} AS {name}" for name, spec in RESOURCE_FIELDS.items())
+    times = ",\n       ".join(f"timezone('UTC', {_time_sql(label)}) AS {name}" for name, label in _TIME_FIELDS.items())
+    return f"""
+WITH s AS (
+  SELECT stage_name, process_id, job_id,
+       {fields},
+       {times}
+  FROM ({read_job_logs_sql}) WHERE stream = 'out' GROUP BY 1, 2, 3
+)
+SELECT *, CAST(epoch(ended) - epoch(started) AS BIGINT) AS wall_seconds FROM s
+"""
+
+
+def job_runtime_quantiles_sql(stats_sql: str) -> str:
+    def q(p):
+        return f"CAST(min(w) FILTER (WHERE rn >= ceil({p} * n)) AS DOUBLE)"
+
+    return f"""
+WITH v AS (
+  SELECT stage_name, wall_seconds AS w,
+         row_number() OVER (PARTITION BY stage_name ORDER BY wall_seconds) AS rn,
+         count(*) OVER (PARTITION BY stage_name) AS n
+  FROM ({stats_sql}) WHERE wall_seconds IS NOT NULL
+)
+SELECT stage_name, CAST(max(n) AS BIGINT) AS jobs, {q(0.5)} AS p50, {q(0.9)} AS p90, {q(0.99)} AS p99
+FROM v GROUP BY stage_name
+"""

@@ -131,3 +131,19 @@ SELECT datahub, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT trim(sample_accession, {ws})) AS DOUBLE) AS samples
 FROM ({read_run_feed_sql}) GROUP BY datahub
 """
+
+
+def feed_conflicts_sql(read_run_feed_sql: str, headers_sql: str) -> str:
+    ws = "' ' || chr(9) || chr(13) || chr(10)"
+    values = ", ".join(f"trim({c}, {ws}) AS {c}" for c in FEED_COLUMNS)
+    every = ", ".join(FEED_COLUMNS)
+    return f"""
+WITH r AS (
+  SELECT r.datahub, h.fetched_at, {values}
+  FROM ({read_run_feed_sql}) r JOIN ({headers_sql}) h ON h.path = r.path
+)
+SELECT datahub, run_accession, sample_accession, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT [{every}]) AS BIGINT) AS versions,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM r GROUP BY 1, 2, 3 HAVING count(DISTINCT [{every}]) > 1
+"""

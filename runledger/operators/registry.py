@@ -108,3 +108,36 @@ def rearm_rules(rules: DataFrame, ids: DataFrame | None = None) -> DataFrame:
             )
         ],
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+REARM_RULES_SQL = """
+SELECT selection_id,
+       CASE WHEN selection_to_attribute_error IS NULL THEN selection_to_attribute_start END AS selection_to_attribute_start,
+       CASE WHEN selection_to_attribute_error IS NULL THEN selection_to_attribute_end END AS selection_to_attribute_end,
+       CAST(NULL AS VARCHAR) AS selection_to_attribute_error
+FROM selections
+"""
+
+# Every rule resubmitted as a request with its own id as request id.
+REGISTER_RULES_SQL = """
+WITH c AS (
+  SELECT selection_id AS request_id,
+    CASE
+      WHEN datahub IS NULL OR trim(datahub, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'missing:datahub'
+      WHEN pipeline_name IS NULL OR trim(pipeline_name, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'missing:pipeline_name'
+      WHEN public IS NULL OR trim(public, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'missing:public'
+      WHEN webin IS NULL OR trim(webin, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'missing:webin'
+      WHEN process_type IS NULL OR trim(process_type, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'missing:process_type'
+      WHEN continuity IS NULL OR trim(continuity, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'missing:continuity'
+      WHEN public NOT IN ('YES', 'NO') THEN 'bad:public'
+      WHEN lower(process_type) NOT IN ('datahub', 'study', 'run') THEN 'bad:process_type'
+      WHEN lower(continuity) NOT IN ('yes', 'no') THEN 'bad:continuity'
+    END AS reason
+  FROM selections
+)
+SELECT request_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN (SELECT max(selection_id) FROM selections)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) END AS selection_id
+FROM c
+"""

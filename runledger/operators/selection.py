@@ -298,3 +298,21 @@ SELECT datahub, row_number() OVER (PARTITION BY datahub ORDER BY scientific_name
          AS position, path, line_no, scientific_name, sample_accession, run_accession
 FROM ({current_feed_sql})
 """
+
+
+def selection_job_sql(current_feed_sql: str, now_text: str) -> str:
+    """The processes of one pass: matches of pending rules over the latest export of
+    every hub account except the placeholder, minus processed runs of continuous rules."""
+    hub_feed = (
+        f"SELECT * FROM ({current_feed_sql}) WHERE datahub IN "
+        "(SELECT account_id FROM accounts WHERE account_type = 'datahub' AND account_id <> 'dcc_fake')"
+    )
+    ids = matching_sql(hub_feed, now_text)["assign_process_ids"]
+    new = matching_sql(hub_feed, now_text)["new_matches"]
+    return f"""
+SELECT i.process_id, m.selection_id, m.datahub, m.study_accession, m.run_accession, m.sample_accession,
+       s.pipeline_name, s.public, s.webin, TIMESTAMPTZ '{now_text}+00' AS process_report_start_time
+FROM ({new}) m
+JOIN ({ids}) i ON i.selection_id = m.selection_id AND i.path = m.path AND i.line_no = m.line_no
+JOIN selections s ON s.selection_id = m.selection_id
+"""

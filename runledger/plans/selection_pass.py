@@ -167,3 +167,25 @@ def run_selection_pass(
     seed_stages(processes, now).write.mode("errorifexists").parquet(out["process_stages"])
     open_processes(ledger, processes.select(*PROCESS_COLUMNS)).write.mode("errorifexists").parquet(out["ledger"])
     return out
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------
+
+def open_processes_sql(selection_job_sql: str) -> str:
+    return f"""
+SELECT * FROM ledger
+UNION ALL
+SELECT study_accession, datahub, run_accession, process_id, selection_id, NULL, process_report_start_time,
+       NULL, NULL, NULL
+FROM ({selection_job_sql})
+"""
+
+
+def seed_stages_sql(selection_job_sql: str, now_text: str) -> str:
+    return f"""
+SELECT p.process_id, t.stage_name, p.selection_id, TIMESTAMP '{now_text}' AS audit_time,
+       CAST(NULL AS TIMESTAMPTZ) AS stage_start, CAST(NULL AS TIMESTAMPTZ) AS stage_end,
+       CAST(NULL AS VARCHAR) AS stage_error
+FROM ({selection_job_sql}) p,
+     (VALUES ('data_provider'), ('core_executor'), ('analysis_reporter'), ('process_archival')) t(stage_name)
+"""
