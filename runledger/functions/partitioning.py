@@ -1,0 +1,19 @@
+"""Keeping all cores busy on inputs that arrive in few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks if it has fewer.
+
+    A table stored as one large row group is read by one task; parsing it
+    (splitting lines, regular expressions) then runs on one core.  Large
+    inputs already have many more splits than the cluster has cores, and are
+    returned unchanged, so this costs a shuffle only where it buys parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

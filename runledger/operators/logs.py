@@ -115,24 +115,29 @@ def error_lines(log_lines: DataFrame, exit_codes: DataFrame) -> DataFrame:
     """Error lines of output logs with the previous line as context, plus every
     line of the error log of each job that exited with a non-zero code.
 
-    The context comes from an equi-join on (file, line number - 1) rather than a
-    window per file, so a very long log is spread over many tasks.
+    The context comes from an equi-join of the flagged lines (few) to all lines
+    on (file, line number + 1) rather than a window per file, so a very long
+    log is never sorted in one task and the full log table is never shuffled
+    when the flagged side is small enough to broadcast.  Repeated copies of a
+    line collapse in the final per-(file, line) reduction.
     """
     lines = log_lines.select("file_name", "line_no", "line", "stream", *JOB_KEY)
-    flagged = lines.filter((F.col("stream") == "out") & F.lower("line").contains("error"))
-    previous = lines.select(
-        "file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("context")
-    ).dropDuplicates(["file_name", "line_no"])
-    with_context = flagged.join(previous, ["file_name", "line_no"], "left").select(
-        "file_name", "line_no", "line", "context"
+    flagged = lines.filter((F.col("stream") == "out") & F.lower("line").contains("error")).select(
+        "file_name", "line_no", "line"
     )
+    previous = lines.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("context"))
+    with_context = flagged.join(previous, ["file_name", "line_no"], "left")
     failed = exit_codes.filter(F.col("exit_code").isNotNull() & (F.col("exit_code") != 0)).select(*JOB_KEY)
     err = (
         lines.filter(F.col("stream") == "err")
         .join(failed, JOB_KEY, "left_semi")
         .select("file_name", "line_no", "line", F.lit(None).cast("string").alias("context"))
     )
-    return with_context.unionByName(err).dropDuplicates(["file_name", "line_no"])
+    return (
+        with_context.unionByName(err)
+        .groupBy("file_name", "line_no")
+        .agg(F.max("line").alias("line"), F.max("context").alias("context"))
+    )
 
 
 def stage_outcomes(stages: DataFrame, exit_codes: DataFrame, now) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.joins import broadcast_if_small
+from runledger.functions.partitioning import spread
 from runledger.functions.text import strip
 from runledger.schemas import FEED_COLUMNS
 
@@ -65,7 +66,7 @@ def _data_lines(feed_lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines joined to their file's header; fields are split after the join
     so only raw lines move if the join shuffles."""
     small = broadcast_if_small(headers.drop("fetched_at"), MAX_BROADCAST_HEADERS)
-    data = feed_lines.filter(F.col("line_no") > 0).select("path", "line_no", "line", "fetched_at")
+    data = spread(feed_lines.filter(F.col("line_no") > 0).select("path", "line_no", "line", "fetched_at"))
     joined = data.join(small, "path").withColumn("fields", _fields(F.col("line")))
     return joined.withColumn("n_fields", F.size("fields"))
 
