@@ -204,3 +204,50 @@ SELECT f.process_id, f.rel_path, f.size, f.size = 0 AS is_empty, k.pipeline,
 FROM result_files f LEFT JOIN k ON k.process_id = f.process_id
 LEFT JOIN pipelines p ON p.pipeline_name = k.pipeline
 """
+
+
+def missing_artifacts_sql(context_sql: str) -> str:
+    return f"""
+WITH c AS ({context_sql}),
+req AS (
+  SELECT process_id, name || '_analysis_' || pipeline_name || '_all.tar.gz' AS file_name FROM c WHERE name IS NOT NULL
+  UNION ALL
+  SELECT process_id, name || summaries[1].suffix FROM c WHERE name IS NOT NULL AND summaries[1].suffix IS NOT NULL
+),
+s AS (SELECT process_id, rel_path AS file_name, max(size) AS size FROM result_files GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT req.process_id, req.file_name,
+         CASE WHEN s.size IS NULL THEN 'missing' WHEN s.size = 0 THEN 'empty' END AS problem
+  FROM req LEFT JOIN s ON s.process_id = req.process_id AND s.file_name = req.file_name
+) WHERE problem IS NOT NULL
+"""
+
+
+def select_artifacts_sql(context_sql: str) -> str:
+    def filled(x: str) -> str:
+        return f"replace(replace({x}, '{{base}}', coalesce(base, '')), '{{name}}', coalesce(name, ''))"
+
+    return f"""
+WITH c AS ({context_sql}),
+m AS (SELECT process_id, drop_empty, list_transform(members, lambda x: {filled('x')}) AS ms FROM c),
+member_rows AS (
+  SELECT f.process_id, f.rel_path, 'member' AS role, CAST(NULL AS VARCHAR) AS published_name,
+         CAST(NULL AS INTEGER) AS slot
+  FROM result_files f JOIN m ON m.process_id = f.process_id
+  WHERE len(list_filter(m.ms, lambda x: f.rel_path = x OR starts_with(f.rel_path, x || '/'))) > 0
+    AND NOT (coalesce(m.drop_empty, false) AND f.size = 0)
+),
+s AS (
+  SELECT process_id, idx, {filled('src')} AS rel_path, name || suffix AS published_name
+  FROM (SELECT process_id, name, base, unnest(summaries).source AS src, unnest(summaries).suffix AS suffix,
+               generate_subscripts(summaries, 1) AS idx FROM c)
+),
+present AS (
+  SELECT s.*, CAST(dense_rank() OVER (PARTITION BY s.process_id ORDER BY s.idx) AS INTEGER) AS slot
+  FROM s WHERE EXISTS (SELECT 1 FROM result_files f WHERE f.process_id = s.process_id AND f.rel_path = s.rel_path)
+)
+SELECT * FROM member_rows
+UNION ALL
+SELECT f.process_id, f.rel_path, 'summary', p.published_name, p.slot
+FROM present p JOIN result_files f ON f.process_id = p.process_id AND f.rel_path = p.rel_path
+"""

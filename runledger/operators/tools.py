@@ -129,3 +129,53 @@ SELECT p.process_id, r.requested,
 FROM p LEFT JOIN r ON r.selection_id = p.selection_id
 LEFT JOIN pipelines k ON lower(k.pipeline_name) = lower(r.requested)
 """
+
+# Per-process attribute values used by file names and arguments.
+PROCESS_VALUES_SQL = """
+SELECT process_id,
+       max(attribute_value) FILTER (WHERE attribute_key = 'run_accession') AS run_accession,
+       max(attribute_value) FILTER (WHERE attribute_key = 'sample_accession') AS sample_accession,
+       max(attribute_value) FILTER (WHERE attribute_key = 'pair') AS pair,
+       max(attribute_value) FILTER (WHERE attribute_key = 'fastq1') AS fastq1,
+       max(attribute_value) FILTER (WHERE attribute_key = 'fastq2') AS fastq2,
+       max(attribute_value) FILTER (WHERE attribute_key = 'instrument_platform') AS instrument_platform
+FROM process_attrs WHERE process_id <> '' GROUP BY process_id
+"""
+
+
+def process_context_sql(ready_sql: str) -> str:
+    """Known-pipeline processes among ``ready_sql`` with pipeline spec, ``name`` and ``base``."""
+    return f"""
+SELECT r.process_id, r.pipeline_name, p.args_single, p.args_paired, p.members, p.summaries, p.drop_empty,
+       a.pair, a.fastq1, a.fastq2, a.instrument_platform,
+       r.process_id || '_' || a.sample_accession AS name,
+       a.run_accession || CASE WHEN a.pair = 'True' THEN '_1' ELSE '' END AS base
+FROM ({RESOLVE_ANALYSIS_TOOLS_SQL}) r
+JOIN pipelines p ON p.pipeline_name = r.pipeline_name
+LEFT JOIN ({PROCESS_VALUES_SQL}) a ON a.process_id = r.process_id
+WHERE r.error IS NULL AND r.process_id IN (SELECT process_id FROM ({ready_sql}))
+"""
+
+
+def tool_arguments_sql(ready_sql: str, workdir: str = DEFAULT_WORKDIR) -> str:
+    wdir = f"'{workdir.rstrip('/')}/' || process_id"
+    values = [
+        ("wdir", wdir),
+        ("fq1", f"{wdir} || '/' || regexp_extract(fastq1, '[^/]*$', 0)"),
+        ("fq2", f"{wdir} || '/' || regexp_extract(fastq2, '[^/]*$', 0)"),
+        ("sequencer", "CASE WHEN lower(instrument_platform) LIKE '%illumina%' THEN 'Illumina' "
+                      "WHEN lower(instrument_platform) LIKE '%454%' THEN 'LS454' "
+                      "WHEN lower(instrument_platform) LIKE '%solid%' THEN 'ABI SOLiD' "
+                      "WHEN lower(instrument_platform) LIKE '%torrent%' THEN 'Ion Torrent' ELSE '' END"),
+        ("name", "name"),
+        ("base", "base"),
+        ("settings", f"{wdir} || '/settings.yaml'"),
+    ]
+    expr = "x"
+    for key, value in values:
+        expr = f"replace({expr}, '{{{key}}}', coalesce({value}, ''))"
+    return f"""
+SELECT process_id, pipeline_name,
+       list_transform(CASE WHEN pair = 'True' THEN args_paired ELSE args_single END, lambda x: {expr}) AS args
+FROM ({process_context_sql(ready_sql)})
+"""
