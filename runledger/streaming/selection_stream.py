@@ -1,13 +1,21 @@
 """Continuous selection: new (rule, run, sample) triples as hub exports arrive.
 
 Exports arrive as files of feed lines (``path, fetched_at, line_no, line``),
-each file holding whole exports.  Every micro-batch is parsed with the batch
-parser (a file's header always arrives with its lines), matched against the
-continuous private rules, reduced to distinct triples and checked against the
-runs the rules already processed and the triples emitted by earlier batches.
-A batch writes to its own ``batch=<id>`` folder, replacing only what an
-earlier attempt of the same batch wrote, so a restart from the checkpoint
-neither loses nor repeats triples.
+each file holding whole exports.  Two chained streams do the work:
+
+1. *candidates*: every micro-batch of export files is parsed with the batch
+   parser (a file's header always arrives with its lines), matched against
+   the continuous private rules, reduced to distinct triples and stripped of
+   runs the rules already processed.  Each batch writes its own
+   ``batch=<id>`` folder, replacing only what an earlier attempt of the same
+   batch wrote.
+2. *emitted*: the candidate folders are read as a stream and
+   ``dropDuplicates`` on the triple keeps each one once, with the seen keys in
+   the state store (RocksDB when configured), and appends them to a file sink,
+   whose commit log makes the output exactly-once across restarts.
+
+No batch ever rereads earlier output, so the cost of a batch depends on the
+batch, not on how long the stream has run.
 """
 
 from __future__ import annotations
@@ -28,14 +36,14 @@ def continuous_rules(rules: DataFrame) -> DataFrame:
     return rules.filter((F.col("public") == "NO") & (F.lower("continuity") == "yes"))
 
 
-def new_triples(batch: DataFrame, rules: DataFrame, processed: DataFrame, emitted: DataFrame | None) -> DataFrame:
-    """Distinct triples of one batch not yet processed and not yet emitted."""
+def new_triples(batch: DataFrame, rules: DataFrame, processed: DataFrame) -> DataFrame:
+    """Distinct triples of a set of export lines whose run the rule has not processed."""
     matches = sel.match_rules(continuous_rules(rules), feeds.parse_feed(batch))
     triples = matches.select(*TRIPLE, "datahub").dropDuplicates(TRIPLE)
-    fresh = triples.join(processed.select("selection_id", "run_accession"), ["selection_id", "run_accession"], "left_anti")
-    if emitted is not None:
-        fresh = fresh.join(emitted.select(*TRIPLE), TRIPLE, "left_anti")
-    return fresh
+    return triples.join(processed.select("selection_id", "run_accession"), ["selection_id", "run_accession"], "left_anti")
+
+
+CANDIDATE_SCHEMA = "selection_id bigint, run_accession string, sample_accession string, datahub string"
 
 
 def start_continuous_selection(
@@ -43,35 +51,48 @@ def start_continuous_selection(
     exports_dir: str,
     rules: DataFrame,
     ledger: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
+    work_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream over ``exports_dir``; triples land under ``output_dir``."""
+) -> list[StreamingQuery]:
+    """Start both streams over ``exports_dir``; state and output live under ``work_dir``.
+
+    Returns the two queries (candidates, emitted).  With ``available_now``
+    each runs until the files present have been processed; the emitted stream
+    is started after the candidate stream has finished.
+    """
     processed = sel.processed_runs(ledger, rules)
-    out = output_dir.rstrip("/")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.parquet(out).filter(F.col("batch") < batch_id)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            earlier = None
-        fresh = new_triples(batch, rules, processed, earlier)
-        fresh.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    stream = (
+    work = work_dir.rstrip("/")
+
+    def candidates(batch: DataFrame, batch_id: int) -> None:
+        new_triples(batch, rules, processed).write.mode("overwrite").parquet(f"{work}/candidates/batch={batch_id}")
+
+    exports = (
         spark.readStream.schema(TABLE_SCHEMAS["feed_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(exports_dir)
     )
-    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    first = exports.writeStream.foreachBatch(candidates).option("checkpointLocation", f"{work}/checkpoints/candidates")
+    first = first.trigger(availableNow=True) if available_now else first.trigger(processingTime="1 minute")
+    q1 = first.start()
+    if available_now:
+        q1.awaitTermination()
+    unique = (
+        spark.readStream.schema(CANDIDATE_SCHEMA + ", batch bigint")
+        .parquet(f"{work}/candidates")
+        .dropDuplicates(TRIPLE)
+        .select(*TRIPLE, "datahub")
+    )
+    second = (
+        unique.writeStream.format("parquet")
+        .option("path", f"{work}/emitted")
+        .option("checkpointLocation", f"{work}/checkpoints/emitted")
+        .outputMode("append")
+    )
+    second = second.trigger(availableNow=True) if available_now else second.trigger(processingTime="1 minute")
+    return [q1, second.start()]
 
 
-def emitted_triples(spark: SparkSession, output_dir: str) -> DataFrame:
+def emitted_triples(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every triple the stream has emitted so far."""
-    return spark.read.parquet(output_dir).select(*TRIPLE, "datahub")
+    return spark.read.schema(CANDIDATE_SCHEMA).parquet(f"{work_dir.rstrip('/')}/emitted").select(*TRIPLE, "datahub")

@@ -78,8 +78,16 @@ def test_selection_stream_emits_each_triple_once(spark):
     ledger = spark.createDataFrame(
         [("S", "dcc_oak", "R2", "R2-x", 1, None, T0, None, 1, None)], TABLE_SCHEMAS["ledger"]
     )
-    q = selection_stream.start_continuous_selection(spark, f"{root}/exports", rules, ledger, f"{root}/out", f"{root}/ckpt")
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in selection_stream.emitted_triples(spark, f"{root}/out").collect())
+    for q in selection_stream.start_continuous_selection(spark, f"{root}/exports", rules, ledger, f"{root}/work"):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in selection_stream.emitted_triples(spark, f"{root}/work").collect())
     assert got == [(1, "R1", "A", "dcc_oak"), (1, "R3", "C", "dcc_oak")]
+    # A late export repeating a known run and adding a new one, after a restart.
+    late = [("/e3/oak_run_metadata.tsv", T0 + dt.timedelta(days=9), n, text)
+            for n, text in enumerate([header, line("R1", "A"), line("R9", "Z")])]
+    _arrive(spark.createDataFrame(late, TABLE_SCHEMAS["feed_lines"]), f"{root}/exports", "export9")
+    for q in selection_stream.start_continuous_selection(spark, f"{root}/exports", rules, ledger, f"{root}/work"):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in selection_stream.emitted_triples(spark, f"{root}/work").collect())
+    assert got == [(1, "R1", "A", "dcc_oak"), (1, "R3", "C", "dcc_oak"), (1, "R9", "Z", "dcc_oak")]
     assert sel is not None
