@@ -17,7 +17,7 @@ from runledger.operators import selection as sel
 from runledger.operators.attributes import unpivot_attributes
 from runledger.operators.runs import read_layout
 from runledger.operators.stages import seed_stages
-from runledger.schemas import FEED_COLUMNS, FEED_TO_ATTRIBUTE
+from runledger.schemas import ATTRIBUTE_KEYS, FEED_COLUMNS, FEED_KEYS, FEED_TO_ATTRIBUTE, LAYOUT_KEYS, RULE_KEYS
 from runledger.sources import feeds
 
 PROCESS_COLUMNS = [
@@ -189,3 +189,84 @@ SELECT p.process_id, t.stage_name, p.selection_id, TIMESTAMP '{now_text}' AS aud
 FROM ({selection_job_sql}) p,
      (VALUES ('data_provider'), ('core_executor'), ('analysis_reporter'), ('process_archival')) t(stage_name)
 """
+
+
+def _hub_feed_sql(current_feed_sql: str) -> str:
+    return (
+        f"SELECT * FROM ({current_feed_sql}) WHERE datahub IN "
+        "(SELECT account_id FROM accounts WHERE account_type = 'datahub' AND account_id <> 'dcc_fake')"
+    )
+
+
+def unpivot_attributes_sql(current_feed_sql: str, now_text: str) -> str:
+    """The 32 attribute rows of every new process, from its rule, feed row and read layout."""
+    hub_feed = _hub_feed_sql(current_feed_sql)
+    sqls = sel.matching_sql(hub_feed, now_text)
+    ws = "' ' || chr(9) || chr(13) || chr(10)"
+    files = "replace(replace({x}, 'ftp.seqarchive.example/vol1/', ''), 'ftp.hub-private.example/vol1/', '')"
+    feed_keys = {
+        "tax_id": "tax_id", "scientific_name": "scientific_name", "sample_accession": "sample_accession",
+        "secondary_sample_acc": "secondary_sample_accession", "experiment_accession": "experiment_accession",
+        "study_accession": "study_accession", "secondary_study_acc": "secondary_study_accession",
+        "run_accession": "run_accession", "provider_center_name": "center_name",
+        "instrument_platform": "instrument_platform",
+    }
+    feed_values = ", ".join(f"trim(f.{c}, {ws}) AS {k}" for k, c in feed_keys.items())
+    unpivot = " UNION ALL ".join(
+        f"SELECT process_id, '{k}' AS attribute_key, coalesce(CAST({k} AS VARCHAR), '') AS attribute_value FROM w"
+        if k in RULE_KEYS + FEED_KEYS + LAYOUT_KEYS else
+        f"SELECT process_id, '{k}', '' FROM w"
+        for k in ATTRIBUTE_KEYS
+    )
+    return f"""
+WITH f AS ({hub_feed}),
+m AS ({sqls['new_matches']}),
+i AS ({sqls['assign_process_ids']}),
+p AS (
+  SELECT i.process_id, m.selection_id, s.datahub, s.pipeline_name, s.public, s.webin, f.*
+  EXCLUDE (datahub, path, line_no)
+  FROM m JOIN i ON i.selection_id = m.selection_id AND i.path = m.path AND i.line_no = m.line_no
+  JOIN selections s ON s.selection_id = m.selection_id
+  JOIN f ON f.path = m.path AND f.line_no = m.line_no
+),
+k AS (
+  SELECT p.*, {files.format(x='fastq_ftp')} AS files, contains({files.format(x='fastq_ftp')}, ';') AS is_pair,
+         list_filter(
+           list_transform(generate_series(1, len(string_split({files.format(x='fastq_ftp')}, ';'))), lambda j:
+                          {{'p': string_split({files.format(x='fastq_ftp')}, ';')[j], 'm': string_split(fastq_md5, ';')[j]}}),
+           lambda x: contains(x.p, '_')) AS kept
+  FROM p
+),
+w AS (
+  SELECT process_id, CAST(selection_id AS VARCHAR) AS selection_id, datahub, pipeline_name, public,
+         webin AS analyst_webin, {feed_values.replace('f.', '')},
+         {files.format(x=f'trim(fastq_ftp, {ws})')} AS fastq_files,
+         CASE WHEN NOT is_pair THEN files WHEN len(kept) >= 2 THEN kept[1].p END AS fastq1,
+         CASE WHEN NOT is_pair THEN '' WHEN len(kept) >= 2 THEN kept[2].p END AS fastq2,
+         CASE WHEN NOT is_pair THEN fastq_md5 WHEN len(kept) >= 2 THEN kept[1].m END AS fastq1_md5,
+         CASE WHEN NOT is_pair THEN '' WHEN len(kept) >= 2 THEN kept[2].m END AS fastq2_md5,
+         CASE WHEN is_pair THEN 'True' ELSE 'False' END AS pair
+  FROM k
+)
+{unpivot}
+"""
+
+
+def apply_rule_events_sql(current_feed_sql: str, now_text: str, failures_sql: str, pending_sql: str,
+                          active_sql: str) -> str:
+    """Rule start, end and error after one pass."""
+    processes = sel.selection_job_sql(current_feed_sql, now_text)
+    now = f"TIMESTAMPTZ '{now_text}+00'"
+    return f"""
+WITH fail AS ({failures_sql}),
+ev AS (SELECT p.selection_id FROM ({pending_sql}) p JOIN ({active_sql}) a ON a.account_id = p.datahub),
+op AS (SELECT DISTINCT selection_id FROM ({processes}))
+SELECT s.selection_id,
+       CASE WHEN fail.selection_id IS NULL AND s.selection_id IN (SELECT selection_id FROM ev) THEN {now}
+            ELSE s.selection_to_attribute_start END AS selection_to_attribute_start,
+       CASE WHEN fail.selection_id IS NULL AND s.selection_id IN (SELECT selection_id FROM ev)
+                 AND s.selection_id IN (SELECT selection_id FROM op) THEN {now}
+            ELSE s.selection_to_attribute_end END AS selection_to_attribute_end,
+       coalesce(fail.error, s.selection_to_attribute_error) AS selection_to_attribute_error
+FROM selections s LEFT JOIN fail ON fail.selection_id = s.selection_id
+"""
