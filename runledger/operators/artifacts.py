@@ -82,7 +82,7 @@ def missing_artifacts(ready: DataFrame, context: DataFrame, files: DataFrame) ->
 def scan_artifacts(files: DataFrame, resolved: DataFrame, pipelines: DataFrame) -> DataFrame:
     """Every result file with an empty flag, its process's pipeline and whether it is dropped."""
     pipes = resolved.select("process_id", F.col("pipeline_name").alias("pipeline")).join(
-        F.broadcast(pipelines.select(F.col("pipeline_name").alias("pipeline"), "drop_empty")), "pipeline", "left"
+        pipelines.select(F.col("pipeline_name").alias("pipeline"), "drop_empty"), "pipeline", "left"
     )
     is_empty = F.col("size") == 0
     return files.join(pipes, "process_id", "left").select(

@@ -1,8 +1,8 @@
 """Pipelines as data: resolving a process's pipeline, its arguments and settings.
 
-The pipeline table is fixed and tiny (one row per analysis tool), so it is
-broadcast; every per-process value is a column expression over the
-process's attributes.
+The pipeline table has one row per analysis tool; Spark broadcasts it after
+checking its size against the broadcast threshold.  Every per-process value
+is a column expression over the process's attributes.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ def resolve_analysis_tools(ledger: DataFrame, rules: DataFrame, pipelines: DataF
     """
     processes = ledger.groupBy("process_id").agg(F.max("selection_id").alias("selection_id"))
     rule_pipelines = rules.groupBy("selection_id").agg(F.max("pipeline_name").alias("requested"))
-    known = F.broadcast(
-        pipelines.select(
-            F.lower("pipeline_name").alias("_key"), F.col("pipeline_name").alias("_name"), F.col("version").alias("_version")
-        )
+    known = pipelines.select(
+        F.lower("pipeline_name").alias("_key"), F.col("pipeline_name").alias("_name"), F.col("version").alias("_version")
     )
     j = (
         processes.join(rule_pipelines.withColumn("_rule", F.lit(True)), "selection_id", "left")
@@ -52,7 +50,7 @@ def process_context(resolved: DataFrame, attrs: DataFrame, pipelines: DataFrame)
     keys = ["run_accession", "sample_accession", "pair", "fastq1", "fastq2", "instrument_platform", "fastq_files"]
     values = attribute_table(attrs, keys)
     ctx = resolved.filter(F.col("error").isNull()).select("process_id", "pipeline_name", "version")
-    ctx = ctx.join(values, "process_id", "left").join(F.broadcast(pipelines.drop("version")), "pipeline_name")
+    ctx = ctx.join(values, "process_id", "left").join(pipelines.drop("version"), "pipeline_name")
     base = F.concat(F.col("run_accession"), F.when(F.col("pair") == "True", F.lit("_1")).otherwise(F.lit("")))
     name = F.concat(F.col("process_id"), F.lit("_"), F.col("sample_accession"))
     return ctx.withColumn("base", base).withColumn("name", name)

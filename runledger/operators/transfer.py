@@ -320,3 +320,34 @@ def fetch_feeds(hubs: DataFrame, remote_root: str, target_dir: str, transport: C
         F.col("bytes").alias("size"),
         F.when(~F.col("ok"), F.col("error")).when(F.col("bytes") == 0, F.lit("empty")).alias("error"),
     )
+
+
+# ---- folder listings ------------------------------------------------------------
+
+LISTING_SCHEMA = "process_id string, rel_path string, size bigint"
+
+
+def list_folders(folders: DataFrame, partitions: int | None = None) -> DataFrame:
+    """List every file under each process folder: (process_id, rel_path, size).
+
+    ``folders`` has (process_id, folder).  Listing runs on the executors, one
+    folder per row, and includes empty files and names starting with '_' or
+    '.', which Spark's binary-file reader would skip.  A missing folder lists
+    nothing.
+    """
+    ship_to_workers(sys.modules[__name__])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for pid, folder in zip(b["process_id"], b["folder"]):
+                root = local_path(folder) if folder else None
+                if not root or not os.path.isdir(root):
+                    continue
+                for here, _, names in os.walk(root):
+                    for name in names:
+                        full = os.path.join(here, name)
+                        out.append((pid, os.path.relpath(full, root).replace(os.sep, "/"), os.path.getsize(full)))
+            yield pd.DataFrame(out, columns=["process_id", "rel_path", "size"])
+
+    return _spread(folders.select("process_id", "folder"), partitions).mapInPandas(run, LISTING_SCHEMA)

@@ -49,14 +49,15 @@ def fetch_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, base
     return _saved(spark, _events(outcomes.unionByName(no_files), FETCH, now), f"{out_dir}/events")
 
 
-def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame, files: DataFrame,
+def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame,
                   workdir: str, out_dir: str, now, program: list[str] | None = None,
                   timeout_seconds: float = 3600) -> DataFrame:
-    """Run each ready process's tool, then bundle and checksum its results.
+    """Run each ready process's tool, list its folder, then bundle its results.
 
     ``program`` is put before the pipeline's arguments (for example a
-    container launcher).  A process finishes when its tool exits 0 and its
-    bundle is written; otherwise it gets an error.
+    container launcher).  The folder listing after the run, saved before use,
+    decides what goes into the bundle.  A process finishes when its tool exits
+    0 and its bundle is written; otherwise it gets an error.
     """
     ready = stages.ready_for_execution(stage_rows)
     calls = tools.tool_arguments(ready, context, workdir)
@@ -64,7 +65,9 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
         calls = calls.withColumn("args", F.concat(F.array(*[F.lit(p) for p in program]), F.col("args")))
     runs = _saved(spark, transfer.apply_tool(calls, timeout_seconds), f"{out_dir}/tool_runs")
     root = workdir.rstrip("/")
-    selected = artifacts.select_artifacts(files.join(ready.select("process_id"), "process_id", "left_semi"), context)
+    folders = ready.select("process_id", F.concat(F.lit(root + "/"), F.col("process_id")).alias("folder"))
+    files = _saved(spark, transfer.list_folders(folders), f"{out_dir}/listing")
+    selected = artifacts.select_artifacts(files, context)
     members = (
         selected.filter(F.col("role") == "member")
         .join(context.select("process_id", "name", "pipeline_name"), "process_id")

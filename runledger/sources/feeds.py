@@ -4,8 +4,9 @@ A hub export is stored as lines (``path``, ``fetched_at``, ``line_no``,
 ``line``), line 0 being the file's header.  Headers differ between files
 (shuffled, extra or missing columns), so values are bound by name: each data
 line is joined to its own file's header.  The header table has one row per
-file; Spark broadcasts it when its measured size allows and otherwise
-shuffles both sides by path, with adaptive execution splitting a hot file.
+file; it is broadcast after a row-count check (at most
+``MAX_BROADCAST_HEADERS`` files), and beyond that both sides are shuffled by
+path, with adaptive execution splitting a hot file.
 """
 
 from __future__ import annotations

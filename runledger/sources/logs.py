@@ -46,3 +46,18 @@ SELECT file_name,
        line_no, line
 FROM job_logs
 """
+
+
+def read_log_files(spark, path: str) -> DataFrame:
+    """Job log files under ``path`` as (file_name, line_no, line) rows, line numbers from 1.
+
+    Each file is read whole (job logs are small) and split into lines in the
+    task that read it; a final empty line after the last newline is dropped.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("file_name"), F.col("value")
+    )
+    body = F.regexp_replace("value", r"\n$", "")
+    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", r"\r$", "").alias("line")
+    )

@@ -96,3 +96,27 @@ def test_documents_are_delivered_to_the_chosen_endpoint(spark):
     (r,) = transfer.submit_documents(docs, root, mode="PROD").collect()
     assert r.endpoint.endswith("/prod") and r.return_code == 0
     assert io.open(r.analysis_file).read() == "<A/>"
+
+
+def test_folder_listing_keeps_empty_and_hidden_files(spark):
+    root = _folder()
+    _write(f"{root}/p1/out.tsv", "x")
+    _write(f"{root}/p1/.hidden", "")
+    _write(f"{root}/p1/sub/_part", "abc")
+    folders = spark.createDataFrame([("p1", f"{root}/p1"), ("p2", f"{root}/missing")], "process_id string, folder string")
+    got = sorted(tuple(r) for r in transfer.list_folders(folders).collect())
+    assert got == [("p1", ".hidden", 0), ("p1", "out.tsv", 1), ("p1", "sub/_part", 3)]
+
+
+def test_log_files_become_numbered_lines(spark):
+    from runledger.sources import logs as job_logs
+
+    root = _folder()
+    _write(f"{root}/logs/core_executor_P-1.7.out", "first\r\nsecond error\n\nlast\n")
+    rows = job_logs.read_log_files(spark, f"{root}/logs").collect()
+    assert [(r.file_name, r.line_no, r.line) for r in rows] == [
+        ("core_executor_P-1.7.out", 1, "first"), ("core_executor_P-1.7.out", 2, "second error"),
+        ("core_executor_P-1.7.out", 3, ""), ("core_executor_P-1.7.out", 4, "last"),
+    ]
+    tagged = job_logs.read_job_logs(spark.createDataFrame(rows)).select("stage_name", "process_id", "job_id", "stream").distinct()
+    assert [tuple(r) for r in tagged.collect()] == [("core_executor", "P-1", 7, "out")]
