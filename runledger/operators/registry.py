@@ -50,18 +50,27 @@ def register_rules(rules: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def append_rules(rules: DataFrame, requests: DataFrame, decisions: DataFrame, now) -> DataFrame:
-    """Rules table with accepted requests appended, provided ``now``."""
-    new = requests.join(decisions.filter("accepted").select("request_id", "selection_id"), "request_id").select(
-        *[
-            F.col(c) if c in requests.columns and c != "selection_id" else F.lit(None).cast(rules.schema[c].dataType).alias(c)
-            for c in rules.columns
-            if c not in ("selection_id", "selection_provided_date", "audit_time")
-        ],
-        "selection_id",
-        F.lit(now).cast("timestamp").alias("selection_provided_date"),
-        F.lit(now).cast("timestamp").cast("timestamp_ntz").alias("audit_time"),
-    )
-    return rules.unionByName(new.select(*rules.columns))
+    """Rules table with accepted requests appended under their new ids, provided at
+    ``now`` and not yet evaluated (start, end and error empty)."""
+    accepted = decisions.filter("accepted").select("request_id", F.col("selection_id").alias("_new_id"))
+    joined = requests.drop("selection_id").join(accepted, "request_id")
+    stamped = {
+        "selection_id": F.col("_new_id"),
+        "selection_provided_date": F.lit(now).cast("timestamp"),
+        "audit_time": F.lit(now).cast("timestamp").cast("timestamp_ntz"),
+        "selection_to_attribute_start": F.lit(None).cast("timestamp"),
+        "selection_to_attribute_end": F.lit(None).cast("timestamp"),
+        "selection_to_attribute_error": F.lit(None).cast("string"),
+    }
+    cols = []
+    for field in rules.schema.fields:
+        if field.name in stamped:
+            cols.append(stamped[field.name].alias(field.name))
+        elif field.name in joined.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return rules.unionByName(joined.select(*cols))
 
 
 def register_accounts(accounts: DataFrame, new: DataFrame) -> DataFrame:
