@@ -53,7 +53,12 @@ def selection_job(feed_lines, rules, ledger, accounts, now) -> DataFrame:
 
 def open_processes(ledger: DataFrame, processes: DataFrame) -> DataFrame:
     """The ledger's next contents: old rows unchanged plus one row per new process."""
-    new_rows = processes.select(
+    return ledger.unionByName(ledger_rows(processes))
+
+
+def ledger_rows(processes: DataFrame) -> DataFrame:
+    """One new ledger row per process: its study (the run's), hub, run, rule and start."""
+    return processes.select(
         "study_accession",
         "datahub",
         "run_accession",
@@ -65,7 +70,6 @@ def open_processes(ledger: DataFrame, processes: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("process_report_id"),
         F.lit(None).cast("string").alias("submission_id"),
     )
-    return ledger.unionByName(new_rows)
 
 
 def process_attributes(processes: DataFrame) -> DataFrame:

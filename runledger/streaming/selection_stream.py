@@ -11,8 +11,10 @@ each file holding whole exports.  Two chained streams do the work:
    batch wrote.
 2. *emitted*: the candidate folders are read as a stream and
    ``dropDuplicates`` on the triple keeps each one once, with the seen keys in
-   the state store (RocksDB when configured), and appends them to a file sink,
-   whose commit log makes the output exactly-once across restarts.
+   the state store (RocksDB when configured).  Each batch of new triples is
+   written, with the processes it opens (ledger rows, 32 attribute rows and
+   four pending stages each), to ``batch=<id>`` folders, so a replayed batch
+   rewrites the same files.
 
 No batch ever rereads earlier output, so the cost of a batch depends on the
 batch, not on how long the stream has run.
@@ -20,14 +22,19 @@ batch, not on how long the stream has run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger.operators import selection as sel
-from runledger.schemas import TABLE_SCHEMAS
+from runledger.operators.stages import seed_stages
+from runledger.plans import selection_pass
+from runledger.schemas import FEED_COLUMNS, TABLE_SCHEMAS
 from runledger.sources import feeds
 
+
 TRIPLE = ["selection_id", "run_accession", "sample_accession"]
 
 
@@ -36,14 +43,51 @@ def continuous_rules(rules: DataFrame) -> DataFrame:
     return rules.filter((F.col("public") == "NO") & (F.lower("continuity") == "yes"))
 
 
+CARRY = FEED_COLUMNS + ["fetched_at"]
+
+
 def new_triples(batch: DataFrame, rules: DataFrame, processed: DataFrame) -> DataFrame:
-    """Distinct triples of a set of export lines whose run the rule has not processed."""
-    matches = sel.match_rules(continuous_rules(rules), feeds.parse_feed(batch))
-    triples = matches.select(*TRIPLE, "datahub").dropDuplicates(TRIPLE)
-    return triples.join(processed.select("selection_id", "run_accession"), ["selection_id", "run_accession"], "left_anti")
+    """Distinct triples of a set of export lines whose run the rule has not processed.
+
+    Each triple keeps one of its feed rows (``_feed_*`` columns, with the
+    export's fetch time) and its rule's values, so processes can be opened
+    from it without going back to the feed.
+    """
+    cont = continuous_rules(rules)
+    matches = sel.match_rules(cont, feeds.parse_feed(batch), carry=CARRY)
+    triples = matches.dropDuplicates(TRIPLE).join(
+        cont.select("selection_id", "pipeline_name", "public", "webin"), "selection_id"
+    )
+    fresh = triples.join(processed.select("selection_id", "run_accession"), ["selection_id", "run_accession"], "left_anti")
+    return fresh.select(*TRIPLE, "datahub", "study_accession", "pipeline_name", "public", "webin",
+                        *[f"_feed_{c}" for c in CARRY])
+
 
+CANDIDATE_SCHEMA = (
+    "selection_id bigint, run_accession string, sample_accession string, datahub string, study_accession string, "
+    "pipeline_name string, public string, webin string, "
+    + ", ".join(f"_feed_{c} string" for c in FEED_COLUMNS)
+    + ", _feed_fetched_at timestamp"
+)
 
-CANDIDATE_SCHEMA = "selection_id bigint, run_accession string, sample_accession string, datahub string"
+
+def opened_processes(triples: DataFrame) -> DataFrame:
+    """Process rows for emitted triples, stamped with their export's fetch time.
+
+    The id follows the selection pass: run, '-', time as ddMMyyyyHHmmss, 's',
+    rule, 'n', ordinal of the sample within (rule, run) in this batch.
+    """
+    w = Window.partitionBy("selection_id", "run_accession").orderBy("sample_accession")
+    stamped = triples.withColumn("process_report_start_time", F.col("_feed_fetched_at")).withColumn(
+        "_ordinal", F.row_number().over(w)
+    )
+    return stamped.withColumn("process_id", sel.process_id_column(F.col("process_report_start_time"))).drop("_ordinal")
+
+
+def _materialise_processed(spark: SparkSession, ledger: DataFrame, rules: DataFrame, work: str) -> DataFrame:
+    path = f"{work}/processed-{uuid.uuid4().hex[:12]}"
+    sel.processed_runs(ledger, rules).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def start_continuous_selection(
@@ -57,16 +101,31 @@ def start_continuous_selection(
 ) -> list[StreamingQuery]:
     """Start both streams over ``exports_dir``; state and output live under ``work_dir``.
 
-    Returns the two queries (candidates, emitted).  With ``available_now``
-    each runs until the files present have been processed; the emitted stream
-    is started after the candidate stream has finished.
+    The runs already processed are read from the ledger once per start and
+    saved, not recomputed for every batch.  Returns the two queries
+    (candidates, emitted).  With ``available_now`` each runs until the files
+    present have been processed; the emitted stream starts after the
+    candidate stream has finished.  Under ``work_dir`` the emitted stream
+    writes, per batch, ``emitted`` triples and the ``processes``,
+    ``ledger_rows``, ``process_attrs`` and ``process_stages`` it opens.
     """
-    processed = sel.processed_runs(ledger, rules)
     work = work_dir.rstrip("/")
+    processed = _materialise_processed(spark, ledger, rules, work)
 
     def candidates(batch: DataFrame, batch_id: int) -> None:
         new_triples(batch, rules, processed).write.mode("overwrite").parquet(f"{work}/candidates/batch={batch_id}")
 
+    def open_batch(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch={batch_id}"
+        opened_processes(batch).write.mode("overwrite").parquet(f"{work}/processes/{part}")
+        procs = spark.read.parquet(f"{work}/processes/{part}")
+        procs.select(*TRIPLE, "datahub").write.mode("overwrite").parquet(f"{work}/emitted/{part}")
+        selection_pass.ledger_rows(procs).write.mode("overwrite").parquet(f"{work}/ledger_rows/{part}")
+        selection_pass.process_attributes(procs).write.mode("overwrite").parquet(f"{work}/process_attrs/{part}")
+        seed_stages(procs, F.col("process_report_start_time")).write.mode("overwrite").parquet(
+            f"{work}/process_stages/{part}"
+        )
+
     exports = (
         spark.readStream.schema(TABLE_SCHEMAS["feed_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -81,18 +140,13 @@ def start_continuous_selection(
         spark.readStream.schema(CANDIDATE_SCHEMA + ", batch bigint")
         .parquet(f"{work}/candidates")
         .dropDuplicates(TRIPLE)
-        .select(*TRIPLE, "datahub")
-    )
-    second = (
-        unique.writeStream.format("parquet")
-        .option("path", f"{work}/emitted")
-        .option("checkpointLocation", f"{work}/checkpoints/emitted")
-        .outputMode("append")
+        .drop("batch")
     )
+    second = unique.writeStream.foreachBatch(open_batch).option("checkpointLocation", f"{work}/checkpoints/emitted")
     second = second.trigger(availableNow=True) if available_now else second.trigger(processingTime="1 minute")
     return [q1, second.start()]
 
 
 def emitted_triples(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every triple the stream has emitted so far."""
-    return spark.read.schema(CANDIDATE_SCHEMA).parquet(f"{work_dir.rstrip('/')}/emitted").select(*TRIPLE, "datahub")
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/emitted").select(*TRIPLE, "datahub")

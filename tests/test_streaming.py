@@ -90,4 +90,13 @@ def test_selection_stream_emits_each_triple_once(spark):
         q.awaitTermination()
     got = sorted(tuple(r) for r in selection_stream.emitted_triples(spark, f"{root}/work").collect())
     assert got == [(1, "R1", "A", "dcc_oak"), (1, "R3", "C", "dcc_oak"), (1, "R9", "Z", "dcc_oak")]
+    # Every emitted triple opened one process with its ledger row, attributes and stages.
+    procs = spark.read.parquet(f"{root}/work/processes")
+    assert procs.select("process_id").distinct().count() == 3
+    assert spark.read.parquet(f"{root}/work/ledger_rows").count() == 3
+    assert spark.read.parquet(f"{root}/work/process_attrs").count() == 3 * 32
+    stages_written = spark.read.parquet(f"{root}/work/process_stages")
+    assert stages_written.count() == 12 and stages_written.filter("stage_start IS NOT NULL").count() == 0
+    ids = {r.process_id for r in procs.collect()}
+    assert "R9-10012024000000s1n1" in ids
     assert sel is not None
