@@ -98,3 +98,36 @@ def test_append_rules_gives_accepted_requests_their_ids(spark, sf0001):
     assert grown.count() == rules.count() + accepted
     assert grown.select("selection_id").distinct().count() == grown.count()
     assert documents.DEFAULT_CENTER
+
+
+def test_lookups_over_every_key_give_the_whole_table(spark, sf001):
+    from runledger.operators import reports, stages
+
+    st = ep._t(spark, sf001, "process_stages")
+    every = stages.process_status(st, st.select("process_id").distinct())
+    assert sorted(map(tuple, every.collect()), key=repr) == sorted(
+        map(tuple, st.filter("process_id IS NOT NULL").select(*every.columns).collect()), key=repr)
+    led, rules, attrs = (ep._t(spark, sf001, n) for n in ("ledger", "selections", "process_attrs"))
+    studies = reports.analysed_runs(led, rules, attrs, study=led.select("study_accession").distinct())
+    assert studies.count() == led.filter("analysis_id IS NOT NULL AND study_accession IS NOT NULL").count()
+
+
+def test_runtime_quantiles_stay_within_the_allowed_error(spark):
+    from runledger.operators import logs
+
+    n = 200_000
+    stats = spark.range(n).select(
+        F.lit("core_executor").alias("stage_name"),
+        # A skewed spread of wall times made up for the test.
+        (F.pow(F.col("id") % 9973, 2) + F.col("id") % 7).cast("bigint").alias("wall_seconds"),
+    )
+    (got,) = logs.job_runtime_quantiles(stats).collect()
+    values = sorted(r[0] for r in stats.select("wall_seconds").collect())
+    assert got.jobs == n
+    for q, est in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
+        import math
+
+        rank = math.ceil(q * n)
+        exact = values[rank - 1]
+        lo, hi = values[max(0, rank - 1 - n // 100)], values[min(n - 1, rank - 1 + n // 100)]
+        assert abs(est - exact) <= 0.05 * abs(exact) or lo <= est <= hi
