@@ -147,3 +147,19 @@ SELECT datahub, run_accession, sample_accession, CAST(count(*) AS BIGINT) AS lin
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
 FROM r GROUP BY 1, 2, 3 HAVING count(DISTINCT [{every}]) > 1
 """
+
+
+def write_validated(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write each table's clean rows and its quarantined rows (with their problem).
+
+    Clean rows go to ``<out_dir>/clean/<table>`` under the table's columns,
+    offending rows to ``<out_dir>/quarantine/<table>``; returns the paths.
+    """
+    out = out_dir.rstrip("/")
+    paths = {}
+    for name, df in tables.items():
+        clean, bad = split_clean(name, df)
+        clean.write.mode("errorifexists").parquet(f"{out}/clean/{name}")
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
+        paths[name] = f"{out}/clean/{name}"
+    return paths

@@ -150,3 +150,8 @@ SELECT request_id, reason IS NULL AS accepted, reason,
             + row_number() OVER (PARTITION BY reason IS NULL ORDER BY request_id) END AS selection_id
 FROM c
 """
+
+
+def append_accounts(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Accounts table with the accepted requests of ``register_accounts`` appended."""
+    return accounts.unionByName(decisions.filter("accepted").select(*accounts.columns))

@@ -131,3 +131,28 @@ def test_runtime_quantiles_stay_within_the_allowed_error(spark):
         exact = values[rank - 1]
         lo, hi = values[max(0, rank - 1 - n // 100)], values[min(n - 1, rank - 1 + n // 100)]
         assert abs(est - exact) <= 0.05 * abs(exact) or lo <= est <= hi
+
+
+def test_validated_tables_are_split_into_clean_and_quarantined_rows(spark):
+    import tempfile
+
+    from runledger.operators import quality
+
+    stages_rows = spark.createDataFrame(
+        [("p", "data_provider", 1, None, None, None, None, None),
+         ("p", "data_provider", 1, None, None, None, None, None),
+         ("q", "core_executor", None, None, None, None, None, None),
+         ("r", "core_executor", 2, None, None, None, None, None)],
+        TABLE_SCHEMAS["process_stages"],
+    ).withColumn("audit_time", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    counts = {(r.table_name, r.problem): r.rows for r in quality.validate_tables({"process_stages": stages_rows}).collect()}
+    assert counts == {("process_stages", "duplicate:process_id,stage_name"): 2,
+                      ("process_stages", "null:selection_id"): 1}
+    out = tempfile.mkdtemp(prefix="runledger-valid-") + "/v"
+    quality.write_validated({"process_stages": stages_rows}, out)
+    assert [r.process_id for r in spark.read.parquet(f"{out}/clean/process_stages").collect()] == ["r"]
+    assert spark.read.parquet(f"{out}/quarantine/process_stages").count() == 3
+    accounts = spark.createDataFrame([("dcc_a", None, "datahub")], TABLE_SCHEMAS["accounts"])
+    new = spark.createDataFrame([("dcc_a", None, "datahub"), ("Webin-9", None, "webin")], TABLE_SCHEMAS["accounts"])
+    grown = registry.append_accounts(accounts, registry.register_accounts(accounts, new))
+    assert sorted(r.account_id for r in grown.collect()) == ["Webin-9", "dcc_a"]
