@@ -22,12 +22,36 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "runledger", **conf) -> SparkSession:
-    """Return a session with the recommended settings plus ``conf`` overrides."""
+# Settings for large inputs (tens of terabytes on hundreds of executors):
+# many shuffle partitions that adaptive execution coalesces to about 256 MB
+# each, input splits of 256 MB, skewed partitions split once they exceed five
+# times the median and 256 MB, and a broadcast limit that keeps broadcast
+# tables well inside executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "runledger", cluster: bool = False, **conf
+) -> SparkSession:
+    """Return a session with the recommended settings plus ``conf`` overrides.
+
+    ``cluster`` adds ``CLUSTER_CONF`` for large inputs.  Keys use Spark's
+    names; pass them as a dict (``**{"spark.sql.shuffle.partitions": "64"}``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
