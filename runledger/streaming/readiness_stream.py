@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from runledger.functions.shipping import ship_to_workers
 from runledger.schemas import ARCHIVE, EXECUTE, FETCH, REPORT, STAGES
+from runledger.streaming.batches import write_once
 
 _FIELDS = ["start", "end", "err_ts", "err_seq", "err", "has_err"]
 _TYPES = {"start": "timestamp", "end": "timestamp", "err_ts": "timestamp", "err_seq": "bigint", "err": "string",
@@ -149,7 +150,7 @@ def start_continuous_readiness(
     out = output_dir.rstrip("/")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_once(batch.withColumn("batch", F.lit(batch_id)), f"{out}/batch={batch_id}")
 
     writer = (
         readiness_updates(events).writeStream.outputMode("update").foreachBatch(emit)

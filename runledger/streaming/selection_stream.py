@@ -7,14 +7,13 @@ each file holding whole exports.  Two chained streams do the work:
    parser (a file's header always arrives with its lines), matched against
    the continuous private rules, reduced to distinct triples and stripped of
    runs the rules already processed.  Each batch writes its own
-   ``batch=<id>`` folder, replacing only what an earlier attempt of the same
-   batch wrote.
+   ``batch=<id>`` folder once.
 2. *emitted*: the candidate folders are read as a stream and
    ``dropDuplicates`` on the triple keeps each one once, with the seen keys in
    the state store (RocksDB when configured).  Each batch of new triples is
    written, with the processes it opens (ledger rows, 32 attribute rows and
-   four pending stages each), to ``batch=<id>`` folders, so a replayed batch
-   rewrites the same files.
+   four pending stages each), to ``batch=<id>`` folders; a replayed batch
+   finds its finished folders and skips them.
 
 No batch ever rereads earlier output, so the cost of a batch depends on the
 batch, not on how long the stream has run.
@@ -33,6 +32,7 @@ from runledger.operators.stages import seed_stages
 from runledger.plans import selection_pass
 from runledger.schemas import FEED_COLUMNS, TABLE_SCHEMAS
 from runledger.sources import feeds
+from runledger.streaming.batches import write_once
 
 
 TRIPLE = ["selection_id", "run_accession", "sample_accession"]
@@ -113,18 +113,16 @@ def start_continuous_selection(
     processed = _materialise_processed(spark, ledger, rules, work)
 
     def candidates(batch: DataFrame, batch_id: int) -> None:
-        new_triples(batch, rules, processed).write.mode("overwrite").parquet(f"{work}/candidates/batch={batch_id}")
+        write_once(new_triples(batch, rules, processed), f"{work}/candidates/batch={batch_id}")
 
     def open_batch(batch: DataFrame, batch_id: int) -> None:
         part = f"batch={batch_id}"
-        opened_processes(batch).write.mode("overwrite").parquet(f"{work}/processes/{part}")
+        write_once(opened_processes(batch), f"{work}/processes/{part}")
         procs = spark.read.parquet(f"{work}/processes/{part}")
-        procs.select(*TRIPLE, "datahub").write.mode("overwrite").parquet(f"{work}/emitted/{part}")
-        selection_pass.ledger_rows(procs).write.mode("overwrite").parquet(f"{work}/ledger_rows/{part}")
-        selection_pass.process_attributes(procs).write.mode("overwrite").parquet(f"{work}/process_attrs/{part}")
-        seed_stages(procs, F.col("process_report_start_time")).write.mode("overwrite").parquet(
-            f"{work}/process_stages/{part}"
-        )
+        write_once(procs.select(*TRIPLE, "datahub"), f"{work}/emitted/{part}")
+        write_once(selection_pass.ledger_rows(procs), f"{work}/ledger_rows/{part}")
+        write_once(selection_pass.process_attributes(procs), f"{work}/process_attrs/{part}")
+        write_once(seed_stages(procs, F.col("process_report_start_time")), f"{work}/process_stages/{part}")
 
     exports = (
         spark.readStream.schema(TABLE_SCHEMAS["feed_lines"])
