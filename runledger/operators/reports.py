@@ -9,8 +9,8 @@ from runledger.functions import states
 from runledger.functions.text import strip
 from runledger.operators.attributes import attribute_table, attribute_values
 
-# Reference SQL (DuckDB) for the processing report, written in the shape of
-# the original report: join first, then group.
+# Reference SQL (DuckDB) for the processing report, written join-first and
+# grouped once, independent of the pre-aggregating plan below.
 PROCESSING_REPORT_SQL = """
 SELECT s.datahub AS datahub, s.pipeline_name AS PipelineName, l.study_accession AS studyAccession,
        CAST(count(*) AS BIGINT) AS RunProcessed,

@@ -211,7 +211,7 @@ def feed_failures(rules: DataFrame, accounts: DataFrame, exports: DataFrame, acc
     )
 
 
-# ---- reference SQL (DuckDB), written rule by rule as the original loops ----
+# ---- reference SQL (DuckDB), one query per scope joined by UNION ALL, independent of the keyed join above ----
 _WS = "' ' || chr(9) || chr(13) || chr(10)"
 
 PENDING_RULES_SQL = """

@@ -226,7 +226,7 @@ def apply_stage_events(stages: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB), in the self-join shape of the original queries ----
+# ---- reference SQL (DuckDB), in self-join form, independent of the aggregation above ----
 _PENDING = "{a}.stage_start IS NULL AND {a}.stage_end IS NULL AND {a}.stage_error IS NULL"
 _FINISHED = "{a}.stage_start IS NOT NULL AND {a}.stage_end IS NOT NULL"
 _SUCCEEDED = _FINISHED + " AND {a}.stage_error IS NULL"
