@@ -82,7 +82,7 @@ GROUP BY process_id
 """
 
 
-# One scalar subquery per key, as a row-by-row system would look each key up.
+# One scalar subquery per key, independent of the single-pass aggregation above.
 PIVOT_ATTRIBUTES_SQL = (
     "SELECT p.process_id, "
     + ", ".join(
