@@ -1,6 +1,6 @@
 """Stage table jobs: readiness for each stage, lookups, bulk updates.
 
-Readiness is computed with one aggregation per process instead of the
+Readiness is computed with one aggregation per process instead of
 one self-join per stage: every stage row is scanned once,
 shuffled once by ``process_id`` (combined map-side) and reduced to a few
 flags.  Process ids spread evenly, so no group is large.
