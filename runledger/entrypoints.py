@@ -370,7 +370,7 @@ def job_runtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error lines of job logs with context, plus stderr of failed jobs."""
     lines = _logs(spark, tables_dir)
-    return logs.error_lines(lines, logs.job_exit_codes(lines))
+    return logs.error_lines(lines, logs.outcome_codes(lines))
 
 
 def stage_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

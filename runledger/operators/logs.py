@@ -27,18 +27,38 @@ def _last(value: Column, matches: Column) -> Column:
     return F.max_by(value, F.when(matches, F.col("line_no")))
 
 
-def job_exit_codes(log_lines: DataFrame) -> DataFrame:
-    """Per job: exit code of the last outcome line of its output log, and completeness."""
+def _code() -> tuple[Column, Column]:
     line = F.col("line")
     success = line == SUCCESS_LINE
     exited = line.rlike(EXIT_PATTERN)
     code = F.when(success, F.lit(0)).when(exited, F.regexp_extract(line, EXIT_PATTERN, 1).try_cast("int"))
+    return success | exited, code
+
+
+def outcome_codes(log_lines: DataFrame) -> DataFrame:
+    """Exit code per job from its outcome lines alone (jobs without one are absent).
+
+    Only the one or two outcome lines of each output log are aggregated, so
+    this is much cheaper than ``job_exit_codes`` when only the codes matter.
+    """
+    is_outcome, code = _code()
+    return (
+        _out_lines(log_lines)
+        .filter(is_outcome)
+        .groupBy(*JOB_KEY)
+        .agg(F.max_by(code, F.col("line_no")).cast("int").alias("exit_code"))
+    )
+
+
+def job_exit_codes(log_lines: DataFrame) -> DataFrame:
+    """Per job: exit code of the last outcome line of its output log, and completeness."""
+    is_outcome, code = _code()
     return (
         _out_lines(log_lines)
         .groupBy(*JOB_KEY)
         .agg(
-            _last(code, success | exited).cast("int").alias("exit_code"),
-            F.bool_or(line.contains("stderr")).alias("complete"),
+            _last(code, is_outcome).cast("int").alias("exit_code"),
+            F.bool_or(F.col("line").contains("stderr")).alias("complete"),
         )
     )
 
@@ -115,6 +135,9 @@ def error_lines(log_lines: DataFrame, exit_codes: DataFrame) -> DataFrame:
     """Error lines of output logs with the previous line as context, plus every
     line of the error log of each job that exited with a non-zero code.
 
+    ``exit_codes`` may be ``job_exit_codes`` or the cheaper ``outcome_codes``;
+    only jobs with a non-zero code are used.
+
     The context comes from an equi-join of the flagged lines (few) to all lines
     on (file, line number + 1) rather than a window per file, so a very long
     log is never sorted in one task and the full log table is never shuffled
