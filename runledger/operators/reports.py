@@ -207,20 +207,18 @@ def stage_throughput_daily(stages: DataFrame) -> DataFrame:
 def hub_status_summary(stages: DataFrame, ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Stage rows per (hub, pipeline, stage), counted as pending, running, succeeded, failed.
 
-    Stage rows are first counted per (process, rule, stage, state) so the joins
-    to the ledger and the rules see few rows, then summed per group.
+    The ledger is first reduced to one hub per process and the rules to one
+    pipeline per id; stage rows then meet them one to one and are counted per
+    group with map-side partial aggregation.
     """
-    counted = (
-        stages.select("process_id", "selection_id", "stage_name", states.state_name().alias("state"))
-        .groupBy("process_id", "selection_id", "stage_name")
-        .agg(*[F.count_if(F.col("state") == s).alias(s) for s in ("pending", "running", "succeeded", "failed")])
-    )
+    states_by_row = stages.select("process_id", "selection_id", "stage_name", states.state_name().alias("state"))
     hubs = ledger.groupBy("process_id").agg(F.max("datahub").alias("datahub"))
+    names = ("pending", "running", "succeeded", "failed")
     return (
-        counted.join(hubs, "process_id", "left")
+        states_by_row.join(hubs, "process_id", "left")
         .join(_rule_pipelines(rules), "selection_id", "left")
         .groupBy("datahub", "pipeline_name", "stage_name")
-        .agg(*[F.sum(s).cast("bigint").alias(s) for s in ("pending", "running", "succeeded", "failed")])
+        .agg(*[F.count_if(F.col("state") == n).alias(n) for n in names])
     )
 
 
