@@ -549,3 +549,18 @@ def feed_hub_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose values differ between lines or exports of a hub."""
     return quality.feed_conflicts(feeds.parse_feed(_t(spark, tables_dir, "feed_lines")))
+
+
+
+# ---- workflow reports ------------------------------------------------------
+
+def rule_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: processes opened, analysed, submitted, closed, and failed stage rows."""
+    return reports.rule_yield(
+        _t(spark, tables_dir, "selections"), _t(spark, tables_dir, "ledger"), _t(spark, tables_dir, "process_stages")
+    )
+
+
+def stage_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage: processes ready for it and how long the oldest has waited."""
+    return reports.stage_backlog(_t(spark, tables_dir, "process_stages"), _t(spark, tables_dir, "ledger"), DEFAULT_NOW)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from runledger.functions import states
 from runledger.functions.text import strip
+from runledger.schemas import ARCHIVE, EXECUTE, FETCH, REPORT
 from runledger.operators.attributes import attribute_table, attribute_values
+from runledger.operators import stages as stage_ops
 
 # Reference SQL (DuckDB) for the processing report, written join-first and
 # grouped once, independent of the pre-aggregating plan below.
@@ -222,6 +224,64 @@ def hub_status_summary(stages: DataFrame, ledger: DataFrame, rules: DataFrame) -
     )
 
 
+def rule_yield(rules: DataFrame, ledger: DataFrame, stages: DataFrame) -> DataFrame:
+    """Per rule: processes opened, analysed, submitted and closed, and failed stage rows.
+
+    Every rule gets a row, zeros included.  Ledger rows are reduced to one
+    row per (rule, process) and stage errors to one count per rule before the
+    (small) rule table is joined.
+    """
+    per_process = ledger.groupBy("selection_id", "process_id").agg(
+        F.bool_or(F.col("analysis_id").isNotNull()).alias("_a"),
+        F.bool_or(F.col("submission_id").isNotNull()).alias("_s"),
+        F.bool_or(F.col("process_report_end_time").isNotNull()).alias("_c"),
+    )
+    per_rule = per_process.groupBy("selection_id").agg(
+        F.count(F.lit(1)).alias("processes"),
+        F.count_if("_a").alias("analysed"),
+        F.count_if("_s").alias("submitted"),
+        F.count_if("_c").alias("closed"),
+    )
+    failed = stages.filter(states.failed()).groupBy("selection_id").agg(F.count(F.lit(1)).alias("failed_stages"))
+    measures = ["processes", "analysed", "submitted", "closed", "failed_stages"]
+    return (
+        rules.select("selection_id", "datahub", "pipeline_name")
+        .join(per_rule, "selection_id", "left")
+        .join(failed, "selection_id", "left")
+        .select("selection_id", "datahub", "pipeline_name",
+                *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+    )
+
+
+def stage_backlog(stages: DataFrame, ledger: DataFrame, now) -> DataFrame:
+    """Per stage: processes ready for it, and since when the oldest has waited.
+
+    A process waits for the fetch since it was opened (earliest ledger start)
+    and for each later stage since the previous stage ended.  Readiness comes
+    from one aggregation per process; only the per-stage result is small.
+    """
+    ready = stage_ops.readiness(stages, keep_flags=True)
+    opened = ledger.groupBy("process_id").agg(F.min("process_report_start_time").alias("_opened"))
+    since = (
+        F.when(F.col("ready_for") == FETCH, F.col("_opened"))
+        .when(F.col("ready_for") == EXECUTE, F.col(f"{FETCH}_end_time"))
+        .when(F.col("ready_for") == REPORT, F.col(f"{EXECUTE}_end_time"))
+        .when(F.col("ready_for") == ARCHIVE, F.col(f"{REPORT}_end_time"))
+    )
+    now_col = F.lit(now).cast("timestamp")
+    return (
+        ready.filter(F.col("ready_for").isNotNull())
+        .join(opened, "process_id", "left")
+        .select("ready_for", since.alias("since"))
+        .groupBy(F.col("ready_for").alias("stage_name"))
+        .agg(F.count(F.lit(1)).alias("waiting"), F.min("since").alias("oldest_since"))
+        .withColumn(
+            "oldest_age_days",
+            (F.unix_micros(now_col) - F.unix_micros("oldest_since")).cast("double") / F.lit(86400e6),
+        )
+    )
+
+
 def stale_processes(stages: DataFrame, now, days: float = 7) -> DataFrame:
     """Stages started before ``now - days`` that have neither finished nor failed."""
     now_col = F.lit(now).cast("timestamp")
@@ -403,3 +463,38 @@ UNION ALL
 SELECT process_report_id, process_id, 'no_stages' FROM ledger l
 WHERE NOT EXISTS (SELECT 1 FROM process_stages t WHERE t.process_id = l.process_id)
 """
+
+
+RULE_YIELD_SQL = """
+SELECT s.selection_id, s.datahub, s.pipeline_name,
+       CAST((SELECT count(DISTINCT l.process_id) FROM ledger l WHERE l.selection_id = s.selection_id) AS BIGINT) AS processes,
+       CAST((SELECT count(DISTINCT l.process_id) FROM ledger l WHERE l.selection_id = s.selection_id
+             AND l.analysis_id IS NOT NULL) AS BIGINT) AS analysed,
+       CAST((SELECT count(DISTINCT l.process_id) FROM ledger l WHERE l.selection_id = s.selection_id
+             AND l.submission_id IS NOT NULL) AS BIGINT) AS submitted,
+       CAST((SELECT count(DISTINCT l.process_id) FROM ledger l WHERE l.selection_id = s.selection_id
+             AND l.process_report_end_time IS NOT NULL) AS BIGINT) AS closed,
+       CAST((SELECT count(*) FROM process_stages t WHERE t.selection_id = s.selection_id
+             AND t.stage_error IS NOT NULL) AS BIGINT) AS failed_stages
+FROM selections s
+"""
+
+
+def stage_backlog_sql(ready_sqls: dict[str, str], now_text: str) -> str:
+    """``ready_sqls`` maps each stage to the SQL of the processes ready for it."""
+    previous = {"core_executor": "data_provider", "analysis_reporter": "core_executor",
+                "process_archival": "analysis_reporter"}
+    parts = []
+    for stage, sql in ready_sqls.items():
+        if stage == "data_provider":
+            since = "(SELECT min(l.process_report_start_time) FROM ledger l WHERE l.process_id = r.process_id)"
+        else:
+            since = (f"(SELECT max(t.stage_end) FROM process_stages t WHERE t.process_id = r.process_id "
+                     f"AND t.stage_name = '{previous[stage]}')")
+        parts.append(f"SELECT DISTINCT '{stage}' AS stage_name, r.process_id, {since} AS since FROM ({sql}) r")
+    union = " UNION ALL ".join(parts)
+    return f"""
+SELECT stage_name, CAST(count(*) AS BIGINT) AS waiting, min(since) AS oldest_since,
+       CAST(epoch_us(TIMESTAMPTZ '{now_text}+00') - epoch_us(min(since)) AS DOUBLE) / 86400e6 AS oldest_age_days
+FROM ({union}) GROUP BY stage_name
+"""

@@ -29,8 +29,9 @@ def stage_flags(stages: DataFrame) -> DataFrame:
     """Per process: which stages are pending, touched, finished or succeeded.
 
     Columns ``<stage>_pending``, ``<stage>_touched``, ``<stage>_finished``,
-    ``<stage>_succeeded`` (booleans, false when the row is missing) and
-    ``<stage>_selection`` (selection id of the pending row, if any).
+    ``<stage>_succeeded`` (booleans, false when the row is missing),
+    ``<stage>_selection`` (selection id of the pending row, if any) and
+    ``<stage>_end_time`` (latest end of the stage's rows).
     """
     aggs = []
     for stage in STAGES:
@@ -43,6 +44,7 @@ def stage_flags(stages: DataFrame) -> DataFrame:
         ]
     unstarted = F.col("stage_start").isNull() & F.col("stage_end").isNull()
     aggs.append(_any(FETCH, unstarted).alias("fetch_unstarted"))
+    aggs += [F.max(F.when(F.col("stage_name") == s, F.col("stage_end"))).alias(f"{s}_end_time") for s in STAGES]
     return (
         stages.filter(F.col("stage_name").isin(STAGES))
         .select("process_id", "stage_name", "selection_id", "stage_start", "stage_end", "stage_error")
@@ -96,8 +98,11 @@ def ready_for_archival(stages: DataFrame) -> DataFrame:
     return _ready(stage_flags(stages), ARCHIVE, archival_condition())
 
 
-def readiness(stages: DataFrame, strict: bool = False) -> DataFrame:
-    """Per process, the one stage it is ready for (``ready_for``), or NULL."""
+def readiness(stages: DataFrame, strict: bool = False, keep_flags: bool = False) -> DataFrame:
+    """Per process, the one stage it is ready for (``ready_for``), or NULL.
+
+    ``keep_flags`` keeps the per-stage flags and end times beside it.
+    """
     flags = stage_flags(stages)
     ready_for = (
         F.when(F.col("fetch_unstarted"), FETCH)
@@ -105,6 +110,8 @@ def readiness(stages: DataFrame, strict: bool = False) -> DataFrame:
         .when(F.col(f"{REPORT}_pending") & submission_condition(), REPORT)
         .when(F.col(f"{ARCHIVE}_pending") & archival_condition(), ARCHIVE)
     )
+    if keep_flags:
+        return flags.withColumn("ready_for", ready_for)
     return flags.select("process_id", ready_for.alias("ready_for"))
 
 
