@@ -564,3 +564,8 @@ def rule_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stage: processes ready for it and how long the oldest has waited."""
     return reports.stage_backlog(_t(spark, tables_dir, "process_stages"), _t(spark, tables_dir, "ledger"), DEFAULT_NOW)
+
+
+def hub_feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hub: days from a run's first listing to its first process."""
+    return quality.hub_feed_latency(feeds.parse_feed(_t(spark, tables_dir, "feed_lines")), _t(spark, tables_dir, "ledger"))

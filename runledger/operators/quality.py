@@ -76,6 +76,59 @@ def feed_hub_profile(runs: DataFrame) -> DataFrame:
     )
 
 
+def hub_feed_latency(runs: DataFrame, ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per hub: days from a run's first listing in an export to its first process.
+
+    ``runs`` are accepted rows of every export with their fetch time.  Both
+    sides are reduced to one row per (hub, run) before the join; the median is
+    a mergeable percentile sketch, so a hub with most of the runs costs no
+    more than any other.
+    """
+    listed = runs.groupBy("datahub", strip("run_accession").alias("run")).agg(F.min("fetched_at").alias("_listed"))
+    opened = (
+        ledger.filter(F.col("run_accession").isNotNull() & F.col("process_report_start_time").isNotNull())
+        .groupBy("datahub", strip("run_accession").alias("run"))
+        .agg(F.min("process_report_start_time").alias("_opened"))
+    )
+    days = (F.unix_micros("_opened") - F.unix_micros("_listed")).cast("double") / F.lit(86400e6)
+    return (
+        listed.join(opened, ["datahub", "run"])
+        .select("datahub", days.alias("days"))
+        .groupBy("datahub")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.avg("days").alias("mean_days"),
+            F.percentile_approx("days", 0.5, accuracy).alias("median_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
+def hub_feed_latency_sql(read_run_feed_sql: str, headers_sql: str) -> str:
+    ws = "' ' || chr(9) || chr(13) || chr(10)"
+    return f"""
+WITH listed AS (
+  SELECT r.datahub, trim(r.run_accession, {ws}) AS run, min(h.fetched_at) AS listed
+  FROM ({read_run_feed_sql}) r JOIN ({headers_sql}) h ON h.path = r.path GROUP BY 1, 2
+),
+opened AS (
+  SELECT datahub, trim(run_accession, {ws}) AS run, min(process_report_start_time) AS opened FROM ledger
+  WHERE run_accession IS NOT NULL AND process_report_start_time IS NOT NULL GROUP BY 1, 2
+),
+d AS (
+  SELECT l.datahub, CAST(epoch_us(o.opened) - epoch_us(l.listed) AS DOUBLE) / 86400e6 AS days
+  FROM listed l JOIN opened o ON o.datahub = l.datahub AND o.run = l.run
+),
+v AS (
+  SELECT datahub, days, row_number() OVER (PARTITION BY datahub ORDER BY days) AS rn,
+         count(*) OVER (PARTITION BY datahub) AS n FROM d
+)
+SELECT datahub, CAST(count(*) AS BIGINT) AS runs, avg(days) AS mean_days,
+       min(days) FILTER (WHERE rn >= ceil(0.5 * n)) AS median_days, max(days) AS max_days
+FROM v GROUP BY datahub
+"""
+
+
 def feed_conflicts(runs: DataFrame) -> DataFrame:
     """Runs whose values differ between lines or exports of a hub.
 
