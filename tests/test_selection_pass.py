@@ -59,3 +59,15 @@ def test_rule_updates_follow_the_pass(spark, sf0001):
             assert r.selection_to_attribute_start == before[sid].selection_to_attribute_start
         if sid in opened:
             assert r.selection_to_attribute_start == r.selection_to_attribute_end == NOW.replace(tzinfo=None)
+
+
+def test_pivot_inverts_unpivot(spark, sf0001):
+    from runledger.operators.attributes import pivot_attributes, unpivot_attributes
+    from runledger.schemas import ATTRIBUTE_KEYS
+
+    feed_lines, rules, ledger, accounts = _inputs(spark, sf0001)
+    long_rows = selection_pass.process_attributes(selection_pass.new_process_rows(feed_lines, rules, ledger, accounts, NOW))
+    wide = pivot_attributes(long_rows)
+    back = unpivot_attributes(wide)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, long_rows.collect()))
+    assert set(wide.columns) == {"process_id", *ATTRIBUTE_KEYS}
