@@ -38,26 +38,34 @@ def _events(outcomes: DataFrame, stage: str, now) -> DataFrame:
 
 
 def fetch_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, base_uri: str, workdir: str,
-              out_dir: str, now, transport=transfer.local_transport) -> DataFrame:
-    """Copy every input file of each process ready for fetch; all must succeed."""
+              out_dir: str, now, transport=transfer.local_transport) -> dict[str, DataFrame]:
+    """Copy every input file of each process ready for fetch; all must succeed.
+
+    Returns the stage ``events``, the next ``stages`` and the ``transfers``.
+    """
     ready = stages.ready_for_fetch(stage_rows)
     manifest = artifacts.input_manifest(ready, attrs, base_uri, workdir)
     status = _saved(spark, transfer.copy_files(manifest, transport), f"{out_dir}/transfers")
     outcomes = transfer.transfer_outcomes(status).select("process_id", "ok", F.col("errors").alias("error"))
     no_files = ready.join(manifest.select("process_id"), "process_id", "left_anti").select(
         "process_id", F.lit(False).alias("ok"), F.lit("no input files").alias("error"))
-    return _saved(spark, _events(outcomes.unionByName(no_files), FETCH, now), f"{out_dir}/events")
+    events = _saved(spark, _events(outcomes.unionByName(no_files), FETCH, now), f"{out_dir}/events")
+    return {"events": events, "stages": stages.apply_stage_events(stage_rows, events), "transfers": status}
 
 
 def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame,
                   workdir: str, out_dir: str, now, program: list[str] | None = None,
-                  timeout_seconds: float = 3600) -> DataFrame:
-    """Run each ready process's tool, list its folder, then bundle its results.
+                  timeout_seconds: float = 3600) -> dict[str, DataFrame]:
+    """Run each ready process's tool, then bundle, publish, checksum and record its results.
 
     ``program`` is put before the pipeline's arguments (for example a
     container launcher).  The folder listing after the run, saved before use,
-    decides what goes into the bundle.  A process finishes when its tool exits
-    0 and its bundle is written; otherwise it gets an error.
+    decides what goes into the bundle and which summaries are published (copied
+    to their published names).  Paths and MD5s of the bundle and summaries are
+    written into the attribute slots of processes that succeeded.  A process
+    finishes when its tool exits 0 and its bundle is written; otherwise it gets
+    an error.  Returns ``events``, next ``stages``, next ``attrs``, the tool
+    ``runs`` and the ``bundles``.
     """
     ready = stages.ready_for_execution(stage_rows)
     calls = tools.tool_arguments(ready, context, workdir)
@@ -65,6 +73,10 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
         calls = calls.withColumn("args", F.concat(F.array(*[F.lit(p) for p in program]), F.col("args")))
     runs = _saved(spark, transfer.apply_tool(calls, timeout_seconds), f"{out_dir}/tool_runs")
     root = workdir.rstrip("/")
+
+    def in_folder(name_col):
+        return F.concat(F.lit(root + "/"), F.col("process_id"), F.lit("/"), name_col)
+
     folders = ready.select("process_id", F.concat(F.lit(root + "/"), F.col("process_id")).alias("folder"))
     files = _saved(spark, transfer.list_folders(folders), f"{out_dir}/listing")
     selected = artifacts.select_artifacts(files, context)
@@ -73,20 +85,50 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
         .join(context.select("process_id", "name", "pipeline_name"), "process_id")
         .select(
             "process_id",
-            F.concat(F.lit(root + "/"), F.col("process_id"), F.lit("/"), F.col("rel_path")).alias("source"),
+            in_folder(F.col("rel_path")).alias("source"),
             F.concat(F.col("process_id"), F.lit("/"), F.col("rel_path")).alias("arcname"),
-            F.concat(F.lit(root + "/"), F.col("process_id"), F.lit("/"), F.col("name"), F.lit("_analysis_"),
-                     F.col("pipeline_name"), F.lit("_all.tar.gz")).alias("bundle"),
+            in_folder(F.concat(F.col("name"), F.lit("_analysis_"), F.col("pipeline_name"), F.lit("_all.tar.gz"))).alias("bundle"),
         )
     )
     bundles = _saved(spark, transfer.bundle_results(members), f"{out_dir}/bundles")
+    summaries = selected.filter(F.col("role") == "summary").select(
+        "process_id", F.col("slot").alias("position"), in_folder(F.col("rel_path")).alias("source"),
+        in_folder(F.col("published_name")).alias("target"),
+    )
+    published = _saved(spark, transfer.copy_files(summaries), f"{out_dir}/published")
+    summed = transfer.checksum_files(published.filter("ok").select("process_id", "position", F.col("target").alias("path")))
     outcomes = runs.join(bundles, "process_id", "left").select(
         "process_id",
         ((F.col("exit_code") == 0) & F.col("md5").isNotNull()).alias("ok"),
         F.when(F.col("exit_code") != 0, F.concat(F.lit("tool exit code "), F.col("exit_code").cast("string")))
         .when(F.col("md5").isNull(), F.coalesce(F.col("error"), F.lit("no bundle"))).alias("error"),
     )
-    return _saved(spark, _events(outcomes, EXECUTE, now), f"{out_dir}/events")
+    events = _saved(spark, _events(outcomes, EXECUTE, now), f"{out_dir}/events")
+    slot_name = F.when(F.col("position") == 1, F.lit("tab_analysis_file")).otherwise(
+        F.concat(F.lit("tab_analysis_file"), F.col("position").cast("string"))
+    )
+    values = (
+        bundles.filter(F.col("md5").isNotNull())
+        .select("process_id", F.explode(F.array(
+            F.struct(F.lit("gzip_analysis_file").alias("k"), F.col("bundle").alias("v")),
+            F.struct(F.lit("gzip_analysis_file_md5").alias("k"), F.col("md5").alias("v")),
+        )).alias("kv"))
+        .unionByName(
+            summed.filter((F.col("position") <= 4) & F.col("md5").isNotNull()).select("process_id", F.explode(F.array(
+                F.struct(slot_name.alias("k"), F.col("path").alias("v")),
+                F.struct(F.concat(slot_name, F.lit("_md5")).alias("k"), F.col("md5").alias("v")),
+            )).alias("kv"))
+        )
+        .select("process_id", F.col("kv.k").alias("attribute_key"), F.col("kv.v").alias("attribute_value"))
+    )
+    failed = events.filter(F.col("kind") == "error").select("process_id")
+    return {
+        "events": events,
+        "stages": stages.apply_stage_events(stage_rows, events),
+        "attrs": ledger.record_artifacts(attrs, values, failed),
+        "runs": runs,
+        "bundles": bundles,
+    }
 
 
 def submission_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame, files: DataFrame,
@@ -129,7 +171,8 @@ def submission_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
         F.array_join(F.array_sort(F.collect_list(F.concat("problem", F.lit(": "), "file_name"))), "\n").alias("error")
     ).select("process_id", F.lit(False).alias("ok"), "error")
     events = _saved(spark, _events(outcomes.unionByName(blocked), REPORT, now), f"{out_dir}/events")
-    return {"events": events, "ledger": next_ledger, "uploads": uploaded, "deliveries": delivered}
+    return {"events": events, "stages": stages.apply_stage_events(stage_rows, events), "ledger": next_ledger,
+            "uploads": uploaded, "deliveries": delivered}
 
 
 def archival_job(spark: SparkSession, stage_rows: DataFrame, files: DataFrame, ledger_rows: DataFrame, workdir: str,
@@ -159,4 +202,5 @@ def archival_job(spark: SparkSession, stage_rows: DataFrame, files: DataFrame, l
         .otherwise(F.col("process_report_end_time")),
     ).drop("_done")
     removable = status.join(archived, "process_id", "left_semi").select("process_id", "source")
-    return {"events": events, "ledger": closed_ledger, "removable": removable, "copies": status}
+    return {"events": events, "stages": stages.apply_stage_events(stage_rows, events), "ledger": closed_ledger,
+            "removable": removable, "copies": status}

@@ -120,3 +120,45 @@ def test_log_files_become_numbered_lines(spark):
     ]
     tagged = job_logs.read_job_logs(spark.createDataFrame(rows)).select("stage_name", "process_id", "job_id", "stream").distinct()
     assert [tuple(r) for r in tagged.collect()] == [("core_executor", "P-1", 7, "out")]
+
+
+def test_execution_job_bundles_publishes_and_records(spark, sf0001):
+    import datetime as dt
+    import tarfile as tf
+
+    from runledger.operators import tools
+    from runledger.plans import stage_jobs
+    from runledger.schemas import TABLE_SCHEMAS
+    from runledger.sources import tables as tbl
+
+    root = _folder()
+    pid = "ERR1-01012024000000s1n1"
+    for rel, text in (("Assembler/contigs.fa", ">c\nACGT\n"), ("out.tsv", "a\tb\n"), ("cgMLSTFinder/results.txt", "x\n"),
+                      ("notes.txt", "not a member\n")):
+        _write(f"{root}/work/{pid}/{rel}", text)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    stage_rows = spark.createDataFrame(
+        [(pid, "data_provider", 1, dt.datetime(2024, 1, 1), None, t0, t0, None),
+         (pid, "core_executor", 1, dt.datetime(2024, 1, 1), None, None, None, None),
+         (pid, "analysis_reporter", 1, dt.datetime(2024, 1, 1), None, None, None, None),
+         (pid, "process_archival", 1, dt.datetime(2024, 1, 1), None, None, None, None)],
+        TABLE_SCHEMAS["process_stages"],
+    )
+    keys = {"run_accession": "ERR1", "sample_accession": "S1", "pair": "False", "fastq1": "ERR1.fastq.gz",
+            "instrument_platform": "ILLUMINA", "gzip_analysis_file": "", "gzip_analysis_file_md5": "",
+            "tab_analysis_file": "", "tab_analysis_file_md5": "", "tab_analysis_file2": "", "tab_analysis_file2_md5": ""}
+    attrs = spark.createDataFrame([(pid, k, v) for k, v in keys.items()], TABLE_SCHEMAS["process_attrs"])
+    resolved = spark.createDataFrame([(pid, "DTU_CGE", "DTU_CGE", "2.3.1", None)],
+                                     "process_id string, requested string, pipeline_name string, version string, error string")
+    context = tools.process_context(resolved, attrs, tbl.read_table(spark, sf0001, "pipelines"))
+    out = stage_jobs.execution_job(spark, stage_rows, attrs, context, f"{root}/work", f"{root}/out", t0, program=["true"])
+    assert sorted(r.kind for r in out["events"].collect()) == ["finish", "start"]
+    recorded = {r.attribute_key: r.attribute_value for r in out["attrs"].collect()}
+    bundle = recorded["gzip_analysis_file"]
+    assert bundle.endswith(f"{pid}_S1_analysis_DTU_CGE_all.tar.gz") and len(recorded["gzip_analysis_file_md5"]) == 32
+    assert recorded["tab_analysis_file"].endswith(f"{pid}_S1_analysis_DTU_CGE_summary.tsv")
+    assert recorded["tab_analysis_file2"].endswith(f"{pid}_S1_cgMLSTFinder_analysis_DTU_CGE_results.tsv")
+    with tf.open(bundle) as tar:
+        assert tar.getnames() == [f"{pid}/Assembler/contigs.fa", f"{pid}/cgMLSTFinder/results.txt"]
+    (row,) = out["stages"].filter("stage_name = 'core_executor'").collect()
+    assert row.stage_start is not None and row.stage_end is not None and row.stage_error is None
