@@ -132,15 +132,15 @@ def processed_runs(ledger: DataFrame, rules: DataFrame) -> DataFrame:
 
 def new_matches(matches: DataFrame, processed: DataFrame, rules: DataFrame) -> DataFrame:
     """Matches still needing a process: continuous rules drop runs they already
-    processed; other rules pass through.  Repeated feed rows are all kept."""
-    continuous = rules.filter(_is_continuous()).select("selection_id").distinct().withColumn("_cont", F.lit(True))
-    done = processed.select("selection_id", "run_accession").distinct().withColumn("_done", F.lit(True))
-    return (
-        matches.join(continuous, "selection_id", "left")
-        .join(done, ["selection_id", "run_accession"], "left")
-        .filter(~(F.coalesce(F.col("_cont"), F.lit(False)) & F.coalesce(F.col("_done"), F.lit(False))))
-        .select(*matches.columns)
-    )
+    processed; other rules pass through.  Repeated feed rows are all kept.
+
+    The processed runs are narrowed to continuous rules with a semi-join and
+    removed with an anti-join; neither join can multiply rows, so no
+    de-duplication is needed on either side.
+    """
+    continuous = rules.filter(_is_continuous()).select("selection_id")
+    done = processed.select("selection_id", "run_accession").join(continuous, "selection_id", "left_semi")
+    return matches.join(done, ["selection_id", "run_accession"], "left_anti")
 
 
 def selection_counts(matches: DataFrame, processed: DataFrame, rules: DataFrame) -> DataFrame:
