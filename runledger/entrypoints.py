@@ -569,3 +569,8 @@ def stage_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hub_feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hub: days from a run's first listing to its first process."""
     return quality.hub_feed_latency(feeds.parse_feed(_t(spark, tables_dir, "feed_lines")), _t(spark, tables_dir, "ledger"))
+
+
+def stage_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per process and stage: distinct start attempts, errors and finishes from the events."""
+    return logs.stage_attempts(_t(spark, tables_dir, "stage_events"))

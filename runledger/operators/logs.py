@@ -203,6 +203,36 @@ def stage_outcomes(stages: DataFrame, exit_codes: DataFrame, now) -> DataFrame:
     )
 
 
+def stage_attempts(events: DataFrame) -> DataFrame:
+    """Per (process, stage): distinct start attempts, errors and finishes, first start, last finish.
+
+    Replayed events collapse (counts are of distinct times, or distinct
+    time and text for errors), so the figures show real retries.  One
+    aggregation per (process, stage); distinct counts are planned as a
+    two-phase aggregation.
+    """
+    kind = F.lower("kind")
+    rows = events.filter(F.col("stage_name").isNotNull()).select("process_id", "stage_name", kind.alias("k"), "ts", "error")
+    return rows.groupBy("process_id", "stage_name").agg(
+        F.count_distinct(F.when(F.col("k") == "start", F.col("ts"))).alias("attempts"),
+        F.count_distinct(F.when(F.col("k") == "error", F.struct("ts", F.coalesce("error", F.lit(""))))).alias("errors"),
+        F.count_distinct(F.when(F.col("k") == "finish", F.col("ts"))).alias("finishes"),
+        F.min(F.when(F.col("k") == "start", F.col("ts"))).alias("first_start"),
+        F.max(F.when(F.col("k") == "finish", F.col("ts"))).alias("last_finish"),
+    )
+
+
+STAGE_ATTEMPTS_SQL = """
+SELECT process_id, stage_name,
+       CAST(count(DISTINCT ts) FILTER (WHERE lower(kind) = 'start') AS BIGINT) AS attempts,
+       CAST(count(DISTINCT (ts, coalesce(error, ''))) FILTER (WHERE lower(kind) = 'error') AS BIGINT) AS errors,
+       CAST(count(DISTINCT ts) FILTER (WHERE lower(kind) = 'finish') AS BIGINT) AS finishes,
+       min(ts) FILTER (WHERE lower(kind) = 'start') AS first_start,
+       max(ts) FILTER (WHERE lower(kind) = 'finish') AS last_finish
+FROM stage_events WHERE stage_name IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def collect_errors(events: DataFrame, max_len: int | None = None) -> DataFrame:
     """One message per (process, stage) from its error events.
 

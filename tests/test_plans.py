@@ -24,7 +24,7 @@ RELATIONAL = [
     "resolve_analysis_tools", "tool_arguments", "tool_settings", "select_artifacts", "missing_artifacts",
     "scan_artifacts", "reconcile_checksums", "archive_processes", "input_manifest", "record_artifacts",
     "close_processes", "rearm_rules", "register_accounts", "validate_tables", "feed_hub_profile",
-    "feed_conflicts", "rule_yield", "stage_backlog", "hub_feed_latency",
+    "feed_conflicts", "rule_yield", "stage_backlog", "hub_feed_latency", "stage_attempts",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "MapInPandas", "FlatMapGroupsInPandas"]
