@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.session import checkpoint_dir
+
 
 def positions_within(df: DataFrame, group: str, order: list[Column | str], name: str = "position") -> DataFrame:
     """Add ``name``: 1-based position of each row within ``group`` by ``order``.
@@ -17,6 +19,7 @@ def positions_within(df: DataFrame, group: str, order: list[Column | str], name:
     index inside the task.  The sorted, numbered rows are checkpointed to the
     shared checkpoint folder first so both uses read identical partitions.
     """
+    checkpoint_dir(df.sparkSession)
     sorted_rows = (
         df.orderBy(group, *order)
         .withColumn("_part", F.spark_partition_id())

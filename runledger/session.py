@@ -56,14 +56,27 @@ def build_session(
     return builder.getOrCreate()
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``, applied to the context.
+
+    Jobs cut lineage with reliable checkpoints there; the folder is never
+    chosen by the library itself.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for ``purpose`` under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (set by the cluster); jobs use
     it for intermediate tables that cut lineage.  It is never machine-local.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    spark.sparkContext.setCheckpointDir(base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/runledger-{purpose}-{uuid.uuid4().hex[:12]}"
