@@ -140,7 +140,7 @@ def new_matches(matches: DataFrame, processed: DataFrame, rules: DataFrame) -> D
     """
     continuous = rules.filter(_is_continuous()).select("selection_id")
     done = processed.select("selection_id", "run_accession").join(continuous, "selection_id", "left_semi")
-    return matches.join(done, ["selection_id", "run_accession"], "left_anti")
+    return matches.join(done, ["selection_id", "run_accession"], "left_anti").select(*matches.columns)
 
 
 def selection_counts(matches: DataFrame, processed: DataFrame, rules: DataFrame) -> DataFrame:
