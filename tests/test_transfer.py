@@ -162,3 +162,59 @@ def test_execution_job_bundles_publishes_and_records(spark, sf0001):
         assert tar.getnames() == [f"{pid}/Assembler/contigs.fa", f"{pid}/cgMLSTFinder/results.txt"]
     (row,) = out["stages"].filter("stage_name = 'core_executor'").collect()
     assert row.stage_start is not None and row.stage_end is not None and row.stage_error is None
+
+
+def test_a_process_goes_from_execution_to_archive(spark, sf0001):
+    import datetime as dt
+
+    from runledger.operators import tools
+    from runledger.plans import stage_jobs
+    from runledger.schemas import TABLE_SCHEMAS
+    from runledger.sources import tables as tbl
+
+    root = _folder()
+    pid = "ERR2-01012024000000s1n1"
+    for rel, text in (("Assembler/contigs.fa", ">c\nACGT\n"), ("out.tsv", "a\tb\n"), ("ERR2.fastq", "@r\nACGT\n+\nIIII\n")):
+        _write(f"{root}/work/{pid}/{rel}", text)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    audit = dt.datetime(2024, 1, 1)
+    stage_rows = spark.createDataFrame(
+        [(pid, "data_provider", 1, audit, None, t0, t0, None)]
+        + [(pid, s, 1, audit, None, None, None, None) for s in ("core_executor", "analysis_reporter", "process_archival")],
+        TABLE_SCHEMAS["process_stages"],
+    )
+    keys = {"run_accession": "ERR2", "sample_accession": "S2", "pair": "False", "fastq1": "ERR2.fastq.gz",
+            "instrument_platform": "ILLUMINA", "scientific_name": "Escherichia exempla", "study_accession": "P2",
+            "selection_id": "1", "pipeline_name": "DTU_CGE"}
+    keys.update({k: "" for k in ("gzip_analysis_file", "gzip_analysis_file_md5", "tab_analysis_file", "tab_analysis_file_md5")})
+    attrs = spark.createDataFrame([(pid, k, v) for k, v in keys.items()], TABLE_SCHEMAS["process_attrs"])
+    resolved = spark.createDataFrame([(pid, "DTU_CGE", "DTU_CGE", "2.3.1", None)],
+                                     "process_id string, requested string, pipeline_name string, version string, error string")
+    pipelines = tbl.read_table(spark, sf0001, "pipelines")
+    context = tools.process_context(resolved, attrs, pipelines)
+    ledger_rows = spark.createDataFrame([("P2", "dcc_oak", "ERR2", pid, 1, None, t0, None, 7, None)], TABLE_SCHEMAS["ledger"])
+
+    ran = stage_jobs.execution_job(spark, stage_rows, attrs, context, f"{root}/work", f"{root}/out1", t0, program=["true"])
+    stage_rows, attrs = ran["stages"], ran["attrs"]
+    files = transfer.list_folders(spark.createDataFrame([(pid, f"{root}/work/{pid}")], "process_id string, folder string"))
+    # A receipt made up for the test, as the archive's service would answer.
+    receipts = spark.createDataFrame(
+        [(pid, 0, '<RECEIPT><ANALYSIS accession="ERZ1234567"/><SUBMISSION accession="ERA7654321"/></RECEIPT>', "")],
+        TABLE_SCHEMAS["receipts"],
+    )
+    sub = stage_jobs.submission_job(spark, stage_rows, attrs, context, files, resolved, ledger_rows, receipts,
+                                    f"{root}/work", f"{root}/remote", f"{root}/endpoint", f"{root}/out2", t0)
+    assert sorted(r.kind for r in sub["events"].collect()) == ["finish", "start"]
+    assert {r.verdict for r in sub["uploads"].collect()} == {"match"}
+    (led,) = sub["ledger"].collect()
+    assert (led.analysis_id, led.submission_id) == ("ERZ1234567", "ERA7654321")
+    assert os.path.exists(f"{root}/endpoint/test/{pid}/analysis.xml")
+
+    arc = stage_jobs.archival_job(spark, sub["stages"], files, ledger_rows, f"{root}/work", f"{root}/archive",
+                                  f"{root}/out3", t0)
+    assert sorted(r.kind for r in arc["events"].collect()) == ["finish", "start"]
+    (closed,) = arc["ledger"].collect()
+    assert closed.process_report_end_time is not None
+    assert os.path.exists(f"{root}/archive/{pid}/out.tsv") and not os.path.exists(f"{root}/archive/{pid}/ERR2.fastq")
+    assert os.path.exists(f"{root}/work/{pid}/out.tsv")
+    assert {r.source.rsplit("/", 1)[-1] for r in arc["removable"].collect()} >= {"out.tsv"}
