@@ -218,3 +218,31 @@ def test_a_process_goes_from_execution_to_archive(spark, sf0001):
     assert os.path.exists(f"{root}/archive/{pid}/out.tsv") and not os.path.exists(f"{root}/archive/{pid}/ERR2.fastq")
     assert os.path.exists(f"{root}/work/{pid}/out.tsv")
     assert {r.source.rsplit("/", 1)[-1] for r in arc["removable"].collect()} >= {"out.tsv"}
+
+
+def test_fetch_job_copies_every_listed_file(spark):
+    import datetime as dt
+
+    from runledger.plans import stage_jobs
+    from runledger.schemas import TABLE_SCHEMAS
+
+    root = _folder()
+    for name in ("r_1.fastq.gz", "r_2.fastq.gz", "r.fastq.gz"):
+        _write(f"{root}/remote/vol/{name}", name)
+    audit = dt.datetime(2024, 1, 1)
+    stage_rows = spark.createDataFrame(
+        [(p, s, 1, audit, None, None, None, None) for p in ("a", "b") for s in ("data_provider", "core_executor")],
+        TABLE_SCHEMAS["process_stages"],
+    )
+    attrs = spark.createDataFrame(
+        [("a", "fastq_files", "vol/r.fastq.gz;vol/r_1.fastq.gz;vol/r_2.fastq.gz"), ("b", "fastq_files", "vol/missing.fastq.gz")],
+        TABLE_SCHEMAS["process_attrs"],
+    )
+    t0 = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    out = stage_jobs.fetch_job(spark, stage_rows, attrs, f"{root}/remote/", f"{root}/work", f"{root}/out", t0)
+    kinds = {(r.process_id, r.kind) for r in out["events"].collect()}
+    assert kinds == {("a", "start"), ("a", "finish"), ("b", "start"), ("b", "error")}
+    assert sorted(os.listdir(f"{root}/work/a")) == ["r.fastq.gz", "r_1.fastq.gz", "r_2.fastq.gz"]
+    nxt = {r.process_id: r for r in out["stages"].filter("stage_name = 'data_provider'").collect()}
+    assert nxt["a"].stage_end is not None and nxt["a"].stage_error is None
+    assert nxt["b"].stage_error.startswith("1: ")
