@@ -140,7 +140,7 @@ CATALOG_COLUMNS = [
 
 def _catalog(ledger_rows: DataFrame, attrs: DataFrame) -> DataFrame:
     keys = list(dict.fromkeys(CATALOG_ATTRIBUTES.values()))
-    wide = attribute_table(attrs.join(ledger_rows.select("process_id").distinct(), "process_id", "left_semi"), keys)
+    wide = attribute_table(attrs.join(ledger_rows.select("process_id"), "process_id", "left_semi"), keys)
     wide = wide.select("process_id", *[F.col(k).alias(c) for c, k in CATALOG_ATTRIBUTES.items()])
     return ledger_rows.join(wide, "process_id", "left").select(*CATALOG_COLUMNS)
 
@@ -151,7 +151,7 @@ def analysis_catalog(ledger: DataFrame, attrs: DataFrame) -> DataFrame:
     All six attributes come from one pass over the attribute table, each looked
     up independently, so a missing one blanks only its own column.
     """
-    analysed = ledger.filter(F.col("analysis_id").isNotNull()).select("process_id").distinct()
+    analysed = ledger.filter(F.col("analysis_id").isNotNull()).select("process_id")
     rows = ledger.join(analysed, "process_id", "left_semi")
     return _catalog(rows, attrs)
 
