@@ -501,7 +501,7 @@ def input_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributes with result paths from each process folder listing recorded."""
     attrs = _t(spark, tables_dir, "process_attrs")
-    failed = stages.failed_stages(_t(spark, tables_dir, "process_stages")).select("process_id").distinct()
+    failed = stages.failed_stages(_t(spark, tables_dir, "process_stages")).select("process_id")
     new = ledger_ops.published_results(_t(spark, tables_dir, "result_files"))
     return ledger_ops.record_artifacts(attrs, new, failed)
 
