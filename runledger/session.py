@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
 # splitting and partition coalescing, and no speculative duplicates of tasks
@@ -80,3 +80,15 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/runledger-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder of the shared checkpoint folder and read back.
+
+    Cuts lineage so that later steps reuse the rows instead of computing them
+    again, also after an executor is lost, and gives the planner their true
+    size.  Use it for results that several later steps read.
+    """
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
