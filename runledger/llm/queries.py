@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import exact_dedup, mixing, sharding
+from runledger.llm import (
+    decontamination, exact_dedup, language_id, mixing, sharding, simhash_dedup, token_counts,
+)
 
 SHARDS = 8
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -46,3 +48,32 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_documents(docs, MIX_WEIGHTS, SHARDS).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "copies"
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the benchmark items of which it repeats ten words in a row."""
+    found = decontamination.find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "spans", "items", "near_items",
+    )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash and the component of near-duplicates it belongs to."""
+    return simhash_dedup.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of word pieces."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw the held-out third of the documents."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.learn_languages(docs.filter(~held_out))
+    # The id is all that comes back with a prediction, and it says whether the row was held out.
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
