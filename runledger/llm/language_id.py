@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
+from runledger.llm.columns import id_and
 from runledger.llm.vocabulary import WORD_START, read_pieces
 
 UNDETERMINED = "und"
@@ -184,5 +185,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     ship_to_workers(sys.modules[__name__])
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(lambda batches: _identify(batches, shared), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    schema = id_and(texts, "lang_pred string, score double")
+    return texts.mapInArrow(lambda batches: _identify(batches, shared), schema).withColumnRenamed("id", id_col)

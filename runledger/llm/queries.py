@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm import (
-    decontamination, exact_dedup, language_id, mixing, sharding, simhash_dedup, token_counts,
+    decontamination, exact_dedup, html_extraction, language_id, mixing, sharding, simhash_dedup, token_counts, web_archives,
 )
 
 SHARDS = 8
@@ -77,3 +77,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.learn_languages(docs.filter(~held_out))
     # The id is all that comes back with a prediction, and it says whether the row was held out.
     return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.extract_text(table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_blocks", "n_kept"
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, written to web archives and read back from them."""
+    pages = table(spark, tables_dir, "pages")
+    archives = web_archives.write_archives(pages, web_archives.archive_folder(spark))
+    kind = pages.schema["page_id"].dataType
+    return web_archives.read_archives(archives, with_payload=False).select(
+        F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "url"
+    )

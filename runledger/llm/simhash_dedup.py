@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
+from runledger.llm.columns import id_and
 from runledger.llm.components import connected_components, join_hot
 from runledger.session import saved
 
@@ -117,8 +118,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
     """
     ship_to_workers(sys.modules[__name__])
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    rows = saved(texts.mapInArrow(lambda batches: _fingerprints(batches, shingle), f"id {kind}, print bigint"), "simhash")
+    rows = saved(texts.mapInArrow(lambda batches: _fingerprints(batches, shingle), id_and(texts, "print bigint")), "simhash")
     prints = saved(rows.groupBy("print").agg(F.min("id").alias("id")), "simhash-prints")
     components = connected_components(near_pairs(prints.filter("id IS NOT NULL")))
     groups = prints.join(components, prints["id"] == components["node"], "left").select(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
+from runledger.llm.columns import id_and
 from runledger.llm.vocabulary import WORD_START, read_pieces
 
 SLICE_CHARS = 1 << 22
@@ -118,7 +119,5 @@ def count_tokens(
     ship_to_workers(sys.modules[__name__])
     shared = docs.sparkSession.sparkContext.broadcast(PieceAutomaton(read_pieces(vocabulary)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(
-        lambda batches: _count(batches, shared), f"id {kind}, n_words bigint, n_tokens bigint, n_unknown bigint"
-    ).withColumnRenamed("id", id_col)
+    schema = id_and(texts, "n_words bigint, n_tokens bigint, n_unknown bigint")
+    return texts.mapInArrow(lambda batches: _count(batches, shared), schema).withColumnRenamed("id", id_col)
