@@ -87,19 +87,12 @@ def _count(batches, shared):
     automaton = shared.value
     for batch in batches:
         numbers: dict[str, int] = {}  # each distinct word of the batch is counted once
-        pieces = np.zeros(0, np.int64)
-        rows = []
+        texts = []
         for text in batch.column(1):
-            words = tokens = unknown = 0
-            for part in text_slices(text.as_py() or ""):
-                split = part.split()
-                number = np.array([numbers.setdefault(w, len(numbers)) for w in split], np.int64)
-                if len(numbers) > len(pieces):
-                    new = [automaton.count(WORD_START + w) for w in list(numbers)[len(pieces) :]]
-                    pieces = np.concatenate([pieces, np.array(new, np.int64)])
-                n = pieces[number]
-                words, tokens, unknown = words + len(n), tokens + int(np.maximum(n, 1).sum()), unknown + int((n == 0).sum())
-            rows.append((words, tokens, unknown))
+            parts = [[numbers.setdefault(w, len(numbers)) for w in part.split()] for part in text_slices(text.as_py() or "")]
+            texts.append(np.concatenate([np.array(x, np.int32) for x in [[], *parts]]))
+        pieces = np.array([automaton.count(WORD_START + w) for w in numbers], np.int64)
+        rows = [(len(n), int(np.maximum(n, 1).sum()), int((n == 0).sum())) for n in (pieces[text] for text in texts)]
         columns = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *[pa.array(x, pa.int64()) for x in columns]], ["id", "n_words", "n_tokens", "n_unknown"]
