@@ -70,7 +70,7 @@ def parse_record(record: bytes) -> dict:
     warc = _headers(head)
     http, payload = block[: int(warc["Content-Length"])].split(b"\r\n\r\n", 1)
     revisit = warc["WARC-Type"] == "revisit"
-    page = lambda key: unquote(warc[key][len("<urn:page:") : -1]) if key in warc else None
+    page = lambda key: unquote(warc[key][len("<urn:page:") : -1]) or None if key in warc else None
     return {
         "page_id": page("WARC-Record-ID"), "url": warc["WARC-Target-URI"], "record_type": warc["WARC-Type"],
         "refers_to": page("WARC-Refers-To"),
