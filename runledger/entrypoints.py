@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.ranking import positions_within
+from runledger.functions.text import utc_text
 from runledger.operators import artifacts, attributes, documents, logs, quality, registry, reports, runs, selection, stages, tools
 from runledger.operators import ledger as ledger_ops
 from runledger.plans import selection_pass
@@ -424,26 +425,36 @@ def analysis_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def templated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The built-in analysis template filled for every process with a recorded bundle."""
+    """The built-in analysis and submission templates filled for every process with a recorded bundle."""
     wide = attributes.pivot_attributes(_t(spark, tables_dir, "process_attrs")).filter(
         F.col("gzip_analysis_file").isNotNull()
     )
     bundle = F.substring_index("gzip_analysis_file", "/", -1)
-    values = {
+    centre = F.lit(documents.DEFAULT_CENTER)
+    analysis = {
         "alias": documents.template_alias(bundle, "analysis", DEFAULT_NOW),
         "submission_centre": F.col("provider_center_name"),
-        "analysis_centre": F.lit(documents.DEFAULT_CENTER),
-        "date_time": F.date_format(F.lit(DEFAULT_NOW).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss"),
-        "title": F.concat(F.col("pipeline_name"), F.lit(" analysis of "), F.col("run_accession")),
-        "description": F.concat(F.col("pipeline_name"), F.lit(" analysis of read data of "), F.col("run_accession")),
+        "analysis_centre": centre,
+        "date_time": utc_text(DEFAULT_NOW, "yyyy-MM-dd'T'HH:mm:ss"),
+        "title": F.concat(F.col("pipeline_name"), F.lit(" results of run "), F.col("run_accession")),
+        "description": F.concat(F.lit("Run "), F.col("run_accession"), F.lit(" analysed with "), F.col("pipeline_name")),
         "study_accession": F.col("study_accession"),
         "sample_accession": F.col("sample_accession"),
         "run_accession": F.col("run_accession"),
         "file_name": bundle,
         "checksum": F.col("gzip_analysis_file_md5"),
     }
-    bindings = {p: values[v] for p, v in documents.ANALYSIS_PLACEHOLDERS.items()}
-    return documents.templated_documents(wide, documents.DEFAULT_ANALYSIS_TEMPLATE, bindings)
+    submission = {
+        "alias": documents.template_alias(bundle, "submission", DEFAULT_NOW),
+        "analysis_centre": centre,
+        "action": F.lit("ADD"),
+        "analysis_file": F.lit("analysis.xml"),
+    }
+    return wide.select(
+        "process_id",
+        documents.filled_template(documents.DEFAULT_ANALYSIS_TEMPLATE, analysis).alias("document"),
+        documents.filled_template(documents.DEFAULT_SUBMISSION_TEMPLATE, submission).alias("submission_document"),
+    )
 
 
 # ---- pipelines, tools and artifacts --------------------------------------
@@ -498,14 +509,6 @@ def input_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artifacts.input_manifest(ready, _t(spark, tables_dir, "process_attrs"))
 
 
-def record_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attributes with result paths from each process folder listing recorded."""
-    attrs = _t(spark, tables_dir, "process_attrs")
-    failed = stages.failed_stages(_t(spark, tables_dir, "process_stages")).select("process_id")
-    new = ledger_ops.published_results(_t(spark, tables_dir, "result_files"))
-    return ledger_ops.record_artifacts(attrs, new, failed)
-
-
 # ---- ledger and registry updates ------------------------------------------
 
 def close_processes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,8 @@ def xml_escape(col: Column | str) -> Column:
     for raw, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
         c = F.replace(c, F.lit(raw), F.lit(escaped))
     return c
+
+
+def utc_text(now, pattern: str) -> Column:
+    """``now`` as text in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(F.lit(now).cast("timestamp"), F.current_timezone()), pattern)

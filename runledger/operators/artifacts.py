@@ -62,9 +62,7 @@ def required_artifacts(context: DataFrame) -> DataFrame:
     """The bundle and the first summary every process must have, by published name."""
     bundle = F.concat(F.col("name"), F.lit("_analysis_"), F.col("pipeline_name"), F.lit("_all.tar.gz"))
     first_summary = F.concat(F.col("name"), F.get(F.col("summaries"), 0)["suffix"])
-    return context.select(
-        "process_id", F.explode(F.array_compact(F.array(bundle, first_summary))).alias("file_name")
-    )
+    return context.select("process_id", F.explode(F.array_compact(F.array(bundle, first_summary))).alias("file_name"))
 
 
 def missing_artifacts(ready: DataFrame, context: DataFrame, files: DataFrame) -> DataFrame:

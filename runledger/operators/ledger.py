@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import states
-from runledger.schemas import ARCHIVE
+from runledger.schemas import ARCHIVE, RESULT_SLOTS
 
 
 def record_accessions(ledger: DataFrame, parsed_receipts: DataFrame) -> DataFrame:
@@ -62,32 +62,19 @@ def record_artifacts(attrs: DataFrame, artifacts: DataFrame, failed: DataFrame |
     )
 
 
-def published_results(files: DataFrame) -> DataFrame:
-    """Result slot values from a process folder listing.
+def result_values(files: DataFrame) -> DataFrame:
+    """Attribute rows that record published files: (process_id, slot, path, md5).
 
-    The bundle is the published file ending in ``_all.tar.gz``; summaries are
-    the other files published under the process's name, in name order, into
-    slots one to four.  Checksums are taken from ``md5`` when the listing has
-    it (see ``transfer.checksum_artifacts``).
+    Slot 0 is the bundle; 1 to 4 are the summaries in the pipeline's order, and
+    any further one has no attribute to go to.  Files without a checksum are
+    left out.
     """
-    has_md5 = "md5" in files.columns
-    md5 = F.col("md5") if has_md5 else F.lit(None).cast("string")
-    published = files.filter(
-        F.col("rel_path").startswith(F.concat(F.col("process_id"), F.lit("_"))) & ~F.col("rel_path").contains("/")
-    ).select("process_id", "rel_path", md5.alias("md5"))
-    bundle = F.col("rel_path").endswith("_all.tar.gz")
-    per = published.groupBy("process_id").agg(
-        F.max_by(F.struct("rel_path", "md5"), F.when(bundle, F.col("rel_path"))).alias("_bundle"),
-        F.array_sort(F.collect_list(F.when(~bundle, F.struct("rel_path", "md5")))).alias("_summaries"),
+    name = F.get(F.array(*map(F.lit, RESULT_SLOTS)), F.col("slot"))
+    pairs = F.array(
+        F.struct(name.alias("k"), F.col("path").alias("v")),
+        F.struct(F.concat(name, F.lit("_md5")).alias("k"), F.col("md5").alias("v")),
     )
-    slots = ["tab_analysis_file", "tab_analysis_file2", "tab_analysis_file3", "tab_analysis_file4"]
-    pairs = [F.struct(F.lit("gzip_analysis_file").alias("k"), F.col("_bundle.rel_path").alias("v")),
-             F.struct(F.lit("gzip_analysis_file_md5").alias("k"), F.col("_bundle.md5").alias("v"))]
-    for i, slot in enumerate(slots):
-        item = F.get(F.col("_summaries"), i)
-        pairs += [F.struct(F.lit(slot).alias("k"), item["rel_path"].alias("v")),
-                  F.struct(F.lit(slot + "_md5").alias("k"), item["md5"].alias("v"))]
-    return per.select("process_id", F.explode(F.array(*pairs)).alias("p")).select(
+    return files.filter(F.col("md5").isNotNull() & (F.col("slot") < len(RESULT_SLOTS))).select("process_id", F.explode(pairs).alias("p")).select(
         "process_id", F.col("p.k").alias("attribute_key"), F.col("p.v").alias("attribute_value")
     )
 

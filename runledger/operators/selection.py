@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.text import strip
+from runledger.functions.text import strip, utc_text
 from runledger.sources.feeds import stripped_accessions
 
 PLACEHOLDER_HUB = "dcc_fake"
@@ -168,7 +168,7 @@ def selection_counts(matches: DataFrame, processed: DataFrame, rules: DataFrame)
 
 def process_id_column(now) -> Column:
     """``<run>-<ddMMyyyyHHmmss>s<selection_id>n<ordinal>`` for rows with an ``_ordinal``."""
-    stamp = F.date_format(F.lit(now).cast("timestamp"), "ddMMyyyyHHmmss")
+    stamp = utc_text(now, "ddMMyyyyHHmmss")
     return F.concat(
         F.col("run_accession"), F.lit("-"), stamp, F.lit("s"), F.col("selection_id").cast("string"),
         F.lit("n"), F.col("_ordinal").cast("string"),

@@ -83,7 +83,7 @@ def tool_arguments(ready: DataFrame, context: DataFrame, workdir: str = DEFAULT_
 
 # Default tool settings as (section, key, value); values may use placeholders.
 DEFAULT_SETTINGS = [
-    ("paths", "input_dir", "{wdir}/fastqs"),
+    ("paths", "input_dir", "{wdir}"),
     ("paths", "output_dir", "{wdir}/results"),
     ("reads", "layout", "{layout}"),
     ("reads", "first", "{fq1}"),
@@ -99,8 +99,8 @@ def tool_settings(context: DataFrame, workdir: str = DEFAULT_WORKDIR, defaults=D
     values = {
         "wdir": wdir,
         "layout": F.when(F.col("pair") == "True", F.lit("paired")).otherwise(F.lit("single")),
-        "fq1": F.concat(wdir, F.lit("/fastqs/"), file_name_of("fastq1")),
-        "fq2": F.when(F.col("pair") == "True", F.concat(wdir, F.lit("/fastqs/"), file_name_of("fastq2"))).otherwise(
+        "fq1": F.concat(wdir, F.lit("/"), file_name_of("fastq1")),
+        "fq2": F.when(F.col("pair") == "True", F.concat(wdir, F.lit("/"), file_name_of("fastq2"))).otherwise(
             F.lit("")
         ),
     }

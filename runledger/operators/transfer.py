@@ -18,6 +18,7 @@ import os
 import subprocess
 import sys
 import tarfile
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -61,8 +62,12 @@ def md5_of(path: str) -> str:
     return digest.hexdigest()
 
 
-def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    return df.repartition(partitions) if partitions else df
+def _spread(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt over ``partitions`` tasks, by default one for each core of the cluster.
+
+    Rows of file work are small but slow, so they must not share one task.
+    """
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 # ---- copying ----------------------------------------------------------------
@@ -134,7 +139,7 @@ def checksum_files(files: DataFrame, path_col: str = "path", partitions: int | N
 BUNDLE_SCHEMA = "process_id string, bundle string, members int, md5 string, error string"
 
 
-def bundle_results(members: DataFrame) -> DataFrame:
+def bundle_results(members: DataFrame, partitions: int | None = None) -> DataFrame:
     """Write one ``.tar.gz`` per process holding its member files under one top folder.
 
     ``members`` has (process_id, source, arcname, bundle): the file to add,
@@ -171,7 +176,7 @@ def bundle_results(members: DataFrame) -> DataFrame:
                 os.remove(tmp)
             return pd.DataFrame([(pid, bundle, len(pdf), None, f"{type(exc).__name__}: {exc}")], columns=columns)
 
-    return members.groupBy("process_id").applyInPandas(build, BUNDLE_SCHEMA)
+    return _spread(members, partitions, "process_id").groupBy("process_id").applyInPandas(build, BUNDLE_SCHEMA)
 
 
 # ---- uploads ------------------------------------------------------------------
@@ -183,7 +188,8 @@ def upload_artifacts(files: DataFrame, remote_root: str, transport: Callable = l
                      partitions: int | None = None) -> DataFrame:
     """Upload each (process_id, file_name, source) file, read it back and retry on a mismatch.
 
-    At most ``max_tries`` attempts per file; the verdict is match, mismatch
+    The file is read back through ``transport`` as well, so any remote it
+    reaches will do.  At most ``max_tries`` attempts per file; the verdict is match, mismatch
     (still different after the last try) or missing (never readable).
     """
     ship_to_workers(sys.modules[__name__])
@@ -203,7 +209,9 @@ def upload_artifacts(files: DataFrame, remote_root: str, transport: Callable = l
                 for attempt in range(1, max_tries + 1):
                     try:
                         transport(r.source, target)
-                        remote = md5_of(target)
+                        with tempfile.TemporaryDirectory() as own:
+                            transport(target, f"{own}/back")
+                            remote = md5_of(f"{own}/back")
                         error = None
                     except Exception as exc:
                         remote, error = None, f"{type(exc).__name__}: {exc}"
@@ -218,39 +226,55 @@ def upload_artifacts(files: DataFrame, remote_root: str, transport: Callable = l
 
 # ---- documents ----------------------------------------------------------------
 
-DELIVERY_SCHEMA = "process_id string, endpoint string, analysis_file string, submission_file string, return_code int, stderr string"
+DELIVERY_SCHEMA = "process_id string, endpoint string, return_code int, body string, stderr string"
+
+
+def write_text(path: str, text: str) -> None:
+    """Write ``text`` to a file that appears only when it is complete."""
+    path = local_path(path)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    tmp = f"{path}.part-{uuid.uuid4().hex[:8]}"
+    with io.open(tmp, "w", encoding="utf-8") as f:
+        f.write(text)
+    os.replace(tmp, path)
+
+
+def folder_service(endpoint: str, process_id: str, analysis: str, submission: str) -> tuple[int, str | None, str]:
+    """Hand documents to a service that works on a shared folder; its answer lies beside them.
+
+    Returns the return code, the receipt (None if there is none yet) and the error output.
+    """
+    folder = f"{local_path(endpoint)}/{process_id}"
+    write_text(f"{folder}/analysis.xml", analysis)
+    write_text(f"{folder}/submission.xml", submission)
+    receipt = f"{folder}/receipt.xml"
+    if not os.path.exists(receipt):
+        return 0, None, ""
+    with io.open(receipt, encoding="utf-8") as f:
+        return 0, f.read(), ""
 
 
-def submit_documents(docs: DataFrame, endpoint_root: str, mode: str = "test", partitions: int | None = None) -> DataFrame:
-    """Deliver each process's analysis and submission documents to an endpoint folder.
+def submit_documents(docs: DataFrame, endpoint_root: str, mode: str = "test", post: Callable = folder_service,
+                     partitions: int | None = None) -> DataFrame:
+    """Post each process's analysis and submission documents and keep the service's answer.
 
     ``mode`` 'prod' (any case) picks the production endpoint, anything else the
-    test one.  File names are fixed by process, so a repeated delivery
-    replaces the same two files.  The local transport delivers only; the
-    receipts of a real service are read with ``documents.parse_receipts``.
+    test one.  ``post`` takes (endpoint, process_id, analysis, submission) and
+    returns (return code, receipt, error output); an exception is an answer
+    with code 1.  The rows can go to ``documents.parse_receipts``.
     """
     ship_to_workers(sys.modules[__name__])
     endpoint = f"{endpoint_root.rstrip('/')}/{'prod' if mode.lower() == 'prod' else 'test'}"
 
-    def write(path: str, text: str) -> None:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        tmp = f"{path}.part-{uuid.uuid4().hex[:8]}"
-        with io.open(tmp, "w", encoding="utf-8") as f:
-            f.write(text)
-        os.replace(tmp, path)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for r in b.itertuples(index=False):
-                a = f"{endpoint}/{r.process_id}/analysis.xml"
-                s = f"{endpoint}/{r.process_id}/submission.xml"
                 try:
-                    write(a, r.analysis_xml)
-                    write(s, r.submission_xml)
-                    out.append((r.process_id, endpoint, a, s, 0, ""))
+                    answer = post(endpoint, r.process_id, r.analysis_xml, r.submission_xml)
                 except Exception as exc:
-                    out.append((r.process_id, endpoint, a, s, 1, f"{type(exc).__name__}: {exc}"))
+                    answer = 1, None, f"{type(exc).__name__}: {exc}"
+                out.append((r.process_id, endpoint, *answer))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in DELIVERY_SCHEMA.split(", ")])
 
     rows = docs.select("process_id", "analysis_xml", "submission_xml")
@@ -262,37 +286,51 @@ def submit_documents(docs: DataFrame, endpoint_root: str, mode: str = "test", pa
 TOOL_SCHEMA = "process_id string, exit_code int, stdout string, stderr string"
 
 
-def apply_tool(invocations: DataFrame, timeout_seconds: float = 3600, partitions: int | None = None,
-               max_output: int | None = None) -> DataFrame:
+def apply_tool(invocations: DataFrame, timeout_seconds: float = 3600, partitions: int | None = None) -> DataFrame:
     """Run each process's argument list as an external program on the executors.
 
-    No shell is involved; a failure to start or a timeout is a result row
-    (exit code 127 or 124) rather than a task failure.  ``max_output`` can
-    bound the captured output kept per row.
+    With a ``folder`` column the program runs in that folder.  No shell is
+    involved; a failure to start or a timeout is a result row (exit code 127 or
+    124) rather than a task failure.
     """
     ship_to_workers(sys.modules[__name__])
 
-    def clip(text: str) -> str:
-        return text if max_output is None else text[:max_output]
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
             for r in b.itertuples(index=False):
-                if r.args is None or len(r.args) == 0:
-                    out.append((r.process_id, 127, "", "no arguments"))
-                    continue
-                args = [str(a) for a in r.args]
+                args = [] if r.args is None else [str(a) for a in r.args]
                 try:
-                    done = subprocess.run(args, capture_output=True, text=True, timeout=timeout_seconds, check=False)
-                    out.append((r.process_id, done.returncode, clip(done.stdout), clip(done.stderr)))
+                    done = subprocess.run(args, capture_output=True, text=True, errors="replace", timeout=timeout_seconds, check=False,
+                                          cwd=r.folder and local_path(r.folder))
+                    result = done.returncode, done.stdout, done.stderr
                 except subprocess.TimeoutExpired as exc:
-                    out.append((r.process_id, 124, clip(str(exc.stdout or "")), f"timeout after {timeout_seconds} s"))
-                except OSError as exc:
-                    out.append((r.process_id, 127, "", f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["process_id", "exit_code", "stdout", "stderr"])
+                    result = 124, (exc.stdout or b"").decode(errors="replace"), f"timeout after {timeout_seconds} s"
+                except (OSError, IndexError) as exc:
+                    result = 127, "", f"{type(exc).__name__}: {exc}" if args else "no arguments"
+                yield pd.DataFrame([(r.process_id, *result)], columns=["process_id", "exit_code", "stdout", "stderr"])
+
+    folder = F.col("folder") if "folder" in invocations.columns else F.lit(None).cast("string")
+    return _spread(invocations.select("process_id", "args", folder.alias("folder")), partitions).mapInPandas(run, TOOL_SCHEMA)
+
+
+def prepare_folders(folders: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Write ``settings`` as settings.yaml into each process ``folder``; returns the process ids.
+
+    Some tools look for their reads in a folder ``fastqs``; it is a link to the
+    process folder, where the reads lie.
+    """
+    ship_to_workers(sys.modules[__name__])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for r in b.itertuples(index=False):
+                write_text(f"{r.folder}/settings.yaml", r.settings)
+                link = f"{local_path(r.folder)}/fastqs"
+                if not os.path.lexists(link):
+                    os.symlink(".", link)
+            yield b[["process_id"]]
 
-    return _spread(invocations.select("process_id", "args"), partitions).mapInPandas(run, TOOL_SCHEMA)
+    return _spread(folders.select("process_id", "folder", "settings"), partitions).mapInPandas(run, "process_id string")
 
 
 # ---- hub exports --------------------------------------------------------------

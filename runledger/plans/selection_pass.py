@@ -26,18 +26,18 @@ PROCESS_COLUMNS = [
 ]
 
 
-def hub_feed(feed_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def hub_feed(feed_lines: DataFrame, accounts: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Accepted rows of the latest export of every hub account except the placeholder."""
     hubs = accounts.filter(
         (F.col("account_type") == "datahub") & (F.col("account_id") != sel.PLACEHOLDER_HUB)
     ).select(F.col("account_id").alias("datahub"))
-    return feeds.current_feed(feed_lines).join(hubs, "datahub", "left_semi")
+    return feeds.current_feed(feed_lines, headers).join(hubs, "datahub", "left_semi")
 
 
-def new_process_rows(feed_lines, rules, ledger, accounts, now) -> DataFrame:
+def new_process_rows(feed_lines, rules, ledger, accounts, now, headers=None) -> DataFrame:
     """New processes with their rule values and all twelve raw feed values (``_feed_*``)."""
     pending = sel.pending_rules(rules)
-    matches = sel.match_rules(pending, hub_feed(feed_lines, accounts), carry=FEED_COLUMNS)
+    matches = sel.match_rules(pending, hub_feed(feed_lines, accounts, headers), carry=FEED_COLUMNS)
     fresh = sel.new_matches(matches, sel.processed_runs(ledger, rules), pending)
     ids = sel.assign_process_ids(fresh, now)
     rule_values = pending.select("selection_id", "pipeline_name", "public", "webin")
@@ -46,9 +46,9 @@ def new_process_rows(feed_lines, rules, ledger, accounts, now) -> DataFrame:
     )
 
 
-def selection_job(feed_lines, rules, ledger, accounts, now) -> DataFrame:
+def selection_job(feed_lines, rules, ledger, accounts, now, headers=None) -> DataFrame:
     """The processes one selection pass opens, one row per surviving match."""
-    return new_process_rows(feed_lines, rules, ledger, accounts, now).select(*PROCESS_COLUMNS)
+    return new_process_rows(feed_lines, rules, ledger, accounts, now, headers).select(*PROCESS_COLUMNS)
 
 
 def open_processes(ledger: DataFrame, processes: DataFrame) -> DataFrame:
@@ -125,12 +125,12 @@ def rule_updates(rules, accounts, failures: DataFrame, processes: DataFrame, now
     )
 
 
-def feed_failures(feed_lines, rules, accounts) -> DataFrame:
+def feed_failures(feed_lines, rules, accounts, headers=None) -> DataFrame:
     """Pending rules of active hubs whose latest export is missing, unusable or empty."""
-    headers = feeds.export_headers(feed_lines)
+    headers = feeds.export_headers(feed_lines) if headers is None else headers
     latest = feeds.latest_exports(feed_lines, headers)
     accepted = (
-        feeds.parse_feed(feed_lines.join(latest.select("path"), "path", "left_semi"), headers)
+        feeds.parse_feed(feed_lines, headers.join(latest.select("path"), "path", "left_semi"))
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("accepted"))
     )
@@ -139,8 +139,9 @@ def feed_failures(feed_lines, rules, accounts) -> DataFrame:
 
 def apply_rule_events(feed_lines, rules, ledger, accounts, now) -> DataFrame:
     """Rule start, end and error after one selection pass at ``now``."""
-    processes = selection_job(feed_lines, rules, ledger, accounts, now)
-    return rule_updates(rules, accounts, feed_failures(feed_lines, rules, accounts), processes, now)
+    headers = feeds.export_headers(feed_lines)
+    processes = selection_job(feed_lines, rules, ledger, accounts, now, headers)
+    return rule_updates(rules, accounts, feed_failures(feed_lines, rules, accounts, headers), processes, now)
 
 
 def run_selection_pass(
@@ -158,10 +159,11 @@ def run_selection_pass(
         name: f"{out_dir.rstrip('/')}/{name}"
         for name in ("processes", "rejected_feed_rows", "rules", "process_attrs", "process_stages", "ledger")
     }
-    new_process_rows(feed_lines, rules, ledger, accounts, now).write.mode("errorifexists").parquet(out["processes"])
+    headers = feeds.export_headers(feed_lines)
+    new_process_rows(feed_lines, rules, ledger, accounts, now, headers).write.mode("errorifexists").parquet(out["processes"])
     processes = spark.read.parquet(out["processes"])
     feeds.rejected_feed_rows(feed_lines).write.mode("errorifexists").parquet(out["rejected_feed_rows"])
-    failures = feed_failures(feed_lines, rules, accounts)
+    failures = feed_failures(feed_lines, rules, accounts, headers)
     updates = rule_updates(rules, accounts, failures, processes, now)
     next_rules = rules.drop(
         "selection_to_attribute_start", "selection_to_attribute_end", "selection_to_attribute_error"

@@ -68,58 +68,57 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
     ``runs`` and the ``bundles``.
     """
     ready = stages.ready_for_execution(stage_rows)
-    calls = tools.tool_arguments(ready, context, workdir)
-    if program:
-        calls = calls.withColumn("args", F.concat(F.array(*[F.lit(p) for p in program]), F.col("args")))
-    runs = _saved(spark, transfer.apply_tool(calls, timeout_seconds), f"{out_dir}/tool_runs")
     root = workdir.rstrip("/")
 
     def in_folder(name_col):
         return F.concat(F.lit(root + "/"), F.col("process_id"), F.lit("/"), name_col)
 
-    folders = ready.select("process_id", F.concat(F.lit(root + "/"), F.col("process_id")).alias("folder"))
-    files = _saved(spark, transfer.list_folders(folders), f"{out_dir}/listing")
+    folder = F.concat(F.lit(root + "/"), F.col("process_id"))
+    context = context.join(ready.select("process_id"), "process_id", "left_semi")
+    settings = tools.tool_settings(context, workdir).withColumn("folder", folder)
+    prepared = _saved(spark, transfer.prepare_folders(settings), f"{out_dir}/prepared")
+    calls = tools.tool_arguments(prepared, context, workdir).withColumn("folder", folder)
+    if program:
+        calls = calls.withColumn("args", F.concat(F.array(*[F.lit(p) for p in program]), F.col("args")))
+    runs = _saved(spark, transfer.apply_tool(calls, timeout_seconds), f"{out_dir}/tool_runs")
+
+    files = _saved(spark, transfer.list_folders(ready.select("process_id", folder.alias("folder"))), f"{out_dir}/listing")
     selected = artifacts.select_artifacts(files, context)
-    members = (
-        selected.filter(F.col("role") == "member")
-        .join(context.select("process_id", "name", "pipeline_name"), "process_id")
-        .select(
-            "process_id",
-            in_folder(F.col("rel_path")).alias("source"),
-            F.concat(F.col("process_id"), F.lit("/"), F.col("rel_path")).alias("arcname"),
-            in_folder(F.concat(F.col("name"), F.lit("_analysis_"), F.col("pipeline_name"), F.lit("_all.tar.gz"))).alias("bundle"),
-        )
+    bundle_name = F.concat(F.col("name"), F.lit("_analysis_"), F.col("pipeline_name"), F.lit("_all.tar.gz"))
+    names = context.select("process_id", bundle_name.alias("rel_path"))
+    members = selected.filter(F.col("role") == "member").join(names.withColumnRenamed("rel_path", "bundle"), "process_id").select(
+        "process_id",
+        in_folder(F.col("rel_path")).alias("source"),
+        F.concat(F.col("process_id"), F.lit("/"), F.col("rel_path")).alias("arcname"),
+        in_folder(F.col("bundle")).alias("bundle"),
+    )
+    # A pipeline without members writes its bundle itself.
+    own = context.filter(F.size("members") == 0).select("process_id", bundle_name.alias("rel_path")).join(
+        files, ["process_id", "rel_path"], "left_semi"
     )
-    bundles = _saved(spark, transfer.bundle_results(members), f"{out_dir}/bundles")
+    ready_made = transfer.checksum_files(own.select("process_id", in_folder(F.col("rel_path")).alias("path"))).select(
+        "process_id", F.col("path").alias("bundle"), F.lit(1).alias("members"), "md5", F.col("checksum_error").alias("error")
+    )
+    bundles = _saved(spark, transfer.bundle_results(members).unionByName(ready_made), f"{out_dir}/bundles")
     summaries = selected.filter(F.col("role") == "summary").select(
         "process_id", F.col("slot").alias("position"), in_folder(F.col("rel_path")).alias("source"),
         in_folder(F.col("published_name")).alias("target"),
     )
     published = _saved(spark, transfer.copy_files(summaries), f"{out_dir}/published")
-    summed = transfer.checksum_files(published.filter("ok").select("process_id", "position", F.col("target").alias("path")))
-    outcomes = runs.join(bundles, "process_id", "left").select(
+    summed = transfer.checksum_files(published.filter("ok").select("process_id", F.col("position").alias("slot"), F.col("target").alias("path")))
+    last_words = F.regexp_extract(F.rtrim("stderr"), "[^\\n]*$", 0)
+    outcomes = ready.select("process_id").join(runs, "process_id", "left").join(bundles, "process_id", "left").select(
         "process_id",
-        ((F.col("exit_code") == 0) & F.col("md5").isNotNull()).alias("ok"),
-        F.when(F.col("exit_code") != 0, F.concat(F.lit("tool exit code "), F.col("exit_code").cast("string")))
+        F.coalesce((F.col("exit_code") == 0) & F.col("md5").isNotNull(), F.lit(False)).alias("ok"),
+        F.when(F.col("exit_code").isNull(), "unknown pipeline")
+        .when(F.col("exit_code") != 0, F.concat_ws(": ", F.concat(F.lit("tool exit code "), F.col("exit_code").cast("string")), F.nullif(last_words, F.lit(""))))
         .when(F.col("md5").isNull(), F.coalesce(F.col("error"), F.lit("no bundle"))).alias("error"),
     )
     events = _saved(spark, _events(outcomes, EXECUTE, now), f"{out_dir}/events")
-    slot_name = F.when(F.col("position") == 1, F.lit("tab_analysis_file")).otherwise(
-        F.concat(F.lit("tab_analysis_file"), F.col("position").cast("string"))
-    )
-    values = (
-        bundles.filter(F.col("md5").isNotNull())
-        .select("process_id", F.explode(F.array(
-            F.struct(F.lit("gzip_analysis_file").alias("k"), F.col("bundle").alias("v")),
-            F.struct(F.lit("gzip_analysis_file_md5").alias("k"), F.col("md5").alias("v")),
-        )).alias("kv"))
-        .unionByName(
-            summed.filter((F.col("position") <= 4) & F.col("md5").isNotNull()).select("process_id", F.explode(F.array(
-                F.struct(slot_name.alias("k"), F.col("path").alias("v")),
-                F.struct(F.concat(slot_name, F.lit("_md5")).alias("k"), F.col("md5").alias("v")),
-            )).alias("kv"))
+    values = ledger.result_values(
+        bundles.select("process_id", F.lit(0).alias("slot"), F.col("bundle").alias("path"), "md5").unionByName(
+            summed.select("process_id", "slot", "path", "md5")
         )
-        .select("process_id", F.col("kv.k").alias("attribute_key"), F.col("kv.v").alias("attribute_value"))
     )
     failed = events.filter(F.col("kind") == "error").select("process_id")
     return {
@@ -132,12 +131,15 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
 
 
 def submission_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame, files: DataFrame,
-                   resolved: DataFrame, ledger_rows: DataFrame, receipts: DataFrame, workdir: str, remote_root: str,
-                   endpoint_root: str, out_dir: str, now, mode: str = "test") -> dict[str, DataFrame]:
-    """Upload results, deliver documents, store accessions from receipts.
-
-    Processes missing their bundle or first summary are not submitted; they
-    get an error event instead.
+                   resolved: DataFrame, ledger_rows: DataFrame, workdir: str, remote_root: str, endpoint_root: str,
+                   out_dir: str, now, mode: str = "test", transport=transfer.local_transport,
+                   post=transfer.folder_service) -> dict[str, DataFrame]:
+    """Upload results, post documents, store accessions from the receipts.
+
+    Processes missing their bundle or first summary are not submitted, and
+    documents are posted only when every upload of the process matches.  A
+    process finishes when its receipt names an analysis and no error; in every
+    other case its event says what went wrong.
     """
     ready = stages.ready_for_submission(stage_rows)
     missing = artifacts.missing_artifacts(ready, context, files)
@@ -146,33 +148,31 @@ def submission_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
     uploads = artifacts.expected_uploads(attrs).join(go.select("process_id"), "process_id", "left_semi").select(
         "process_id", "file_name", F.concat(F.lit(root + "/"), F.col("process_id"), F.lit("/"), F.col("file_name")).alias("source")
     )
-    uploaded = _saved(spark, transfer.upload_artifacts(uploads, remote_root), f"{out_dir}/uploads")
-    wide = pivot_attributes(attrs).join(go.select("process_id"), "process_id").join(
+    uploaded = _saved(spark, transfer.upload_artifacts(uploads, remote_root, transport), f"{out_dir}/uploads")
+    verified = uploaded.groupBy("process_id").agg(F.bool_and(F.col("verdict") == "match").alias("verified"))
+    arrived = go.join(verified.filter("verified"), "process_id", "left_semi")
+    wide = pivot_attributes(attrs).join(arrived.select("process_id"), "process_id", "left_semi").join(
         resolved.filter(F.col("error").isNull()).select("process_id", F.col("pipeline_name").alias("resolved_pipeline"), "version"),
         "process_id",
     )
-    analysis = documents.analysis_documents(wide, now)
-    submission = documents.submission_documents(go)
-    docs = analysis.select("process_id", F.col("xml").alias("analysis_xml")).join(
-        submission.select("process_id", F.col("xml").alias("submission_xml")), "process_id")
-    delivered = _saved(spark, transfer.submit_documents(docs, endpoint_root, mode), f"{out_dir}/deliveries")
-    parsed = documents.parse_receipts(receipts.join(go.select("process_id"), "process_id", "left_semi"))
-    next_ledger = ledger.record_accessions(ledger_rows, parsed)
-    upload_ok = uploaded.groupBy("process_id").agg(F.bool_and(F.col("verdict") == "match").alias("_up"))
-    outcomes = go.select("process_id").join(upload_ok, "process_id", "left").join(
-        delivered.select("process_id", "return_code"), "process_id", "left"
+    docs = documents.analysis_documents(wide, now).select("process_id", F.col("xml").alias("analysis_xml")).join(
+        documents.submission_documents(arrived).select("process_id", F.col("xml").alias("submission_xml")), "process_id")
+    delivered = _saved(spark, transfer.submit_documents(docs, endpoint_root, mode, post), f"{out_dir}/deliveries")
+    receipts = documents.parse_receipts(delivered)
+    outcomes = go.select("process_id").join(verified, "process_id", "left").join(
+        receipts.select("process_id", "analysis_id", "error"), "process_id", "left"
     ).select(
         "process_id",
-        (F.coalesce(F.col("_up"), F.lit(True)) & (F.col("return_code") == 0)).alias("ok"),
-        F.when(~F.coalesce(F.col("_up"), F.lit(True)), "upload not verified")
-        .when(F.coalesce(F.col("return_code"), F.lit(1)) != 0, "delivery failed").alias("error"),
+        (F.col("analysis_id").isNotNull() & (F.col("analysis_id") != "") & F.col("error").isNull()).alias("ok"),
+        F.when(F.col("verified").isNull(), "nothing to upload").when(~F.col("verified"), "upload not verified")
+        .otherwise(F.coalesce("error", F.lit("no receipt"))).alias("error"),
     )
     blocked = missing.groupBy("process_id").agg(
         F.array_join(F.array_sort(F.collect_list(F.concat("problem", F.lit(": "), "file_name"))), "\n").alias("error")
     ).select("process_id", F.lit(False).alias("ok"), "error")
     events = _saved(spark, _events(outcomes.unionByName(blocked), REPORT, now), f"{out_dir}/events")
-    return {"events": events, "stages": stages.apply_stage_events(stage_rows, events), "ledger": next_ledger,
-            "uploads": uploaded, "deliveries": delivered}
+    return {"events": events, "stages": stages.apply_stage_events(stage_rows, events),
+            "ledger": ledger.record_accessions(ledger_rows, receipts), "uploads": uploaded, "deliveries": delivered}
 
 
 def archival_job(spark: SparkSession, stage_rows: DataFrame, files: DataFrame, ledger_rows: DataFrame, workdir: str,
@@ -193,7 +193,11 @@ def archival_job(spark: SparkSession, stage_rows: DataFrame, files: DataFrame, l
         "target",
     )
     status = _saved(spark, transfer.copy_files(manifest, transport), f"{out_dir}/copies")
-    outcomes = transfer.transfer_outcomes(status).select("process_id", "ok", F.col("errors").alias("error"))
+    copied = transfer.transfer_outcomes(status).select("process_id", "ok", F.col("errors").alias("error"))
+    outcomes = ready.select("process_id").join(copied, "process_id", "left").select(
+        "process_id", F.coalesce("ok", F.lit(False)).alias("ok"),
+        F.when(F.col("ok").isNull(), "no files to archive").otherwise(F.col("error")).alias("error"),
+    )
     events = _saved(spark, _events(outcomes, ARCHIVE, now), f"{out_dir}/events")
     archived = events.filter(F.col("kind") == "finish").select("process_id").distinct()
     closed_ledger = ledger_rows.join(archived.withColumn("_done", F.lit(True)), "process_id", "left").withColumn(

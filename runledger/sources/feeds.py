@@ -4,9 +4,8 @@ A hub export is stored as lines (``path``, ``fetched_at``, ``line_no``,
 ``line``), line 0 being the file's header.  Headers differ between files
 (shuffled, extra or missing columns), so values are bound by name: each data
 line is joined to its own file's header.  The header table has one row per
-file; it is broadcast after a row-count check (at most
-``MAX_BROADCAST_HEADERS`` files), and beyond that both sides are shuffled by
-path, with adaptive execution splitting a hot file.
+file and is saved once, so every later step reads that small table and Spark
+plans the join by its true size.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.joins import broadcast_if_small
-from runledger.functions.partitioning import spread
 from runledger.functions.text import strip
 from runledger.schemas import FEED_COLUMNS
+from runledger.session import saved
 
 EXPORT_SUFFIX = "_run_metadata.tsv"
 _HUB_PATTERN = r"([^/]*)_run_metadata\.tsv$"
@@ -33,23 +31,13 @@ def _fields(line: Column) -> Column:
     return F.split(strip(line), "\t", -1)
 
 
-# Export files whose headers are broadcast to the data lines; beyond this many
-# files the header table is shuffle-joined instead.
-MAX_BROADCAST_HEADERS = 100_000
-
-
 def export_headers(feed_lines: DataFrame) -> DataFrame:
     """One row per export file: path, hub, fetch time, header names and usability.
 
-    Header lines of one file are copies of each other, so a ``distinct``
-    (a hash aggregate on the grouping keys only) leaves one per file.
+    Header lines of one file are copies of each other; one per file is saved.
     """
-    headers = (
-        feed_lines.filter(F.col("line_no") == 0)
-        .select("path", "fetched_at", "line")
-        .distinct()
-        .withColumn("header", _fields(F.col("line")))
-    )
+    lines = feed_lines.filter(F.col("line_no") == 0).select("path", "fetched_at", "line").distinct()
+    headers = saved(lines, "export-headers").withColumn("header", _fields(F.col("line")))
     usable = F.lit(True)
     for name in FEED_COLUMNS:
         usable = usable & F.array_contains("header", name)
@@ -66,9 +54,8 @@ def export_headers(feed_lines: DataFrame) -> DataFrame:
 def _data_lines(feed_lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines joined to their file's header; fields are split after the join
     so only raw lines move if the join shuffles."""
-    small = broadcast_if_small(headers.drop("fetched_at"), MAX_BROADCAST_HEADERS)
-    data = spread(feed_lines.filter(F.col("line_no") > 0).select("path", "line_no", "line", "fetched_at"))
-    joined = data.join(small, "path").withColumn("fields", _fields(F.col("line")))
+    data = feed_lines.filter(F.col("line_no") > 0).select("path", "line_no", "line", "fetched_at")
+    joined = data.join(headers.drop("fetched_at"), "path").withColumn("fields", _fields(F.col("line")))
     return joined.withColumn("n_fields", F.size("fields"))
 
 
@@ -118,11 +105,11 @@ def latest_exports(feed_lines: DataFrame, headers: DataFrame | None = None) -> D
     )
 
 
-def current_feed(feed_lines: DataFrame) -> DataFrame:
+def current_feed(feed_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Accepted rows of each hub's latest export only."""
-    headers = export_headers(feed_lines)
+    headers = export_headers(feed_lines) if headers is None else headers
     latest = latest_exports(feed_lines, headers).select("path")
-    return parse_feed(feed_lines.join(latest, "path", "left_semi"), headers)
+    return parse_feed(feed_lines, headers.join(latest, "path", "left_semi"))
 
 
 def stripped_accessions(feed: DataFrame) -> list[Column]:

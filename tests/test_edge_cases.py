@@ -227,20 +227,3 @@ def test_rule_requests_first_failure_wins(spark):
     got = {r.request_id: (r.accepted, r.reason, r.selection_id) for r in registry.register_rules(rules, req).collect()}
     assert got == {1: (True, None, 11), 2: (False, "missing:datahub", None), 3: (False, "bad:public", None),
                    4: (False, "bad:process_type", None), 5: (True, None, 12)}
-
-
-def test_helpers_keep_their_bounds(spark):
-    from runledger.functions.joins import broadcast_if_small
-    from runledger.functions.partitioning import spread
-
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 6).rdd.getNumPartitions() == 6
-    many = spark.range(100).repartition(9)
-    assert spread(many, 6).rdd.getNumPartitions() == 9
-
-    def plan(df):
-        return df._jdf.queryExecution().analyzed().toString()
-
-    small = broadcast_if_small(spark.range(10), 10)
-    big = broadcast_if_small(spark.range(11), 10)
-    assert "broadcast" in plan(small).lower() and "broadcast" not in plan(big).lower()

@@ -44,7 +44,8 @@ def test_templated_documents_fill_every_placeholder(spark, sf001):
     docs = ep.templated_documents(spark, sf001).collect()
     assert docs
     for d in docs:
-        assert "TODO" not in d.document
+        assert "{{" not in d.document + d.submission_document
+        assert ET.fromstring(d.submission_document).find("ACTIONS/ACTION/ADD").get("source") == "analysis.xml"
         alias = ET.fromstring(d.document).find("ANALYSIS").get("alias")
         assert alias.endswith("-analysis-2026-01-01T00:00:00")
 
@@ -56,7 +57,7 @@ def test_tool_settings_are_yaml(spark, sf001):
     assert rows
     for r in rows:
         doc = yaml.safe_load(r.settings)
-        assert doc["paths"]["input_dir"].endswith(f"/{r.process_id}/fastqs")
+        assert doc["paths"]["input_dir"].endswith(f"/{r.process_id}")
         assert doc["reads"]["layout"] in ("paired", "single")
 
 

@@ -22,7 +22,7 @@ RELATIONAL = [
     "job_runtime_quantiles", "error_lines", "stage_outcomes", "collect_errors", "parse_receipts",
     "record_accessions", "submission_documents", "analysis_documents", "templated_documents",
     "resolve_analysis_tools", "tool_arguments", "tool_settings", "select_artifacts", "missing_artifacts",
-    "scan_artifacts", "reconcile_checksums", "archive_processes", "input_manifest", "record_artifacts",
+    "scan_artifacts", "reconcile_checksums", "archive_processes", "input_manifest",
     "close_processes", "rearm_rules", "register_accounts", "validate_tables", "feed_hub_profile",
     "feed_conflicts", "rule_yield", "stage_backlog", "hub_feed_latency", "stage_attempts",
 ]

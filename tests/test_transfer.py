@@ -94,8 +94,35 @@ def test_documents_are_delivered_to_the_chosen_endpoint(spark):
     root = _folder()
     docs = spark.createDataFrame([("p1", "<A/>", "<S/>")], "process_id string, analysis_xml string, submission_xml string")
     (r,) = transfer.submit_documents(docs, root, mode="PROD").collect()
-    assert r.endpoint.endswith("/prod") and r.return_code == 0
-    assert io.open(r.analysis_file).read() == "<A/>"
+    assert r.endpoint.endswith("/prod") and (r.return_code, r.body) == (0, None)
+    assert io.open(f"{r.endpoint}/p1/analysis.xml").read() == "<A/>"
+
+
+def test_file_work_is_dealt_over_tasks(spark):
+    root = _folder()
+    for i in range(40):
+        _write(f"{root}/in/{i}", str(i))
+    files = spark.range(40).coalesce(1).select(
+        F.col("id").cast("string").alias("process_id"), F.lit(1).alias("position"), F.concat(F.lit(f"{root}/in/"), "id").alias("source"),
+        F.concat(F.lit(f"{root}/out/"), "id").alias("target"), F.concat(F.lit(f"{root}/in/"), "id").alias("path"),
+        F.col("id").cast("string").alias("file_name"), F.col("id").cast("string").alias("arcname"),
+        F.concat(F.lit(f"{root}/b/"), "id").alias("bundle"), F.array(F.lit("true")).alias("args"),
+        F.lit("<A/>").alias("analysis_xml"), F.lit("<S/>").alias("submission_xml"),
+    )
+    jobs = [transfer.copy_files(files), transfer.checksum_files(files), transfer.bundle_results(files), transfer.apply_tool(files),
+            transfer.upload_artifacts(files, f"{root}/remote"), transfer.submit_documents(files, f"{root}/service")]
+    for job in jobs:
+        rows = job.withColumn("task", F.spark_partition_id()).collect()
+        assert len(rows) == 40 and len({r.task for r in rows}) > 1
+
+
+def test_tools_run_in_their_folder_with_settings(spark):
+    root = _folder()
+    folders = spark.createDataFrame([("p", f"{root}/p", "a: 1\n", ["cat", "fastqs/settings.yaml"])],
+                                    "process_id string, folder string, settings string, args array<string>")
+    assert transfer.prepare_folders(folders).count() == 1
+    (r,) = transfer.apply_tool(folders).collect()
+    assert (r.exit_code, r.stdout) == (0, "a: 1\n")
 
 
 def test_folder_listing_keeps_empty_and_hidden_files(spark):
@@ -197,13 +224,26 @@ def test_a_process_goes_from_execution_to_archive(spark, sf0001):
     ran = stage_jobs.execution_job(spark, stage_rows, attrs, context, f"{root}/work", f"{root}/out1", t0, program=["true"])
     stage_rows, attrs = ran["stages"], ran["attrs"]
     files = transfer.list_folders(spark.createDataFrame([(pid, f"{root}/work/{pid}")], "process_id string, folder string"))
-    # A receipt made up for the test, as the archive's service would answer.
-    receipts = spark.createDataFrame(
-        [(pid, 0, '<RECEIPT><ANALYSIS accession="ERZ1234567"/><SUBMISSION accession="ERA7654321"/></RECEIPT>', "")],
-        TABLE_SCHEMAS["receipts"],
-    )
-    sub = stage_jobs.submission_job(spark, stage_rows, attrs, context, files, resolved, ledger_rows, receipts,
-                                    f"{root}/work", f"{root}/remote", f"{root}/endpoint", f"{root}/out2", t0)
+
+    def submit(name, **how):
+        return stage_jobs.submission_job(spark, stage_rows, attrs, context, files, resolved, ledger_rows, f"{root}/work",
+                                         f"{root}/remote", f"{root}/endpoint", f"{root}/{name}", t0, **how)
+
+    def error_of(job):
+        return [r.error for r in job["events"].collect() if r.kind == "error"]
+
+    def broken(source, target):
+        raise OSError("no route made up for the test")
+
+    # Answers made up for the test, as the archive's service would give them.
+    refusal = "<RECEIPT><MESSAGES><ERROR>bad sample</ERROR></MESSAGES></RECEIPT>"
+    assert error_of(submit("none")) == ["no receipt"]
+    assert "bad sample" in error_of(submit("refused", post=lambda *_: (0, refusal, "")))[0]
+    failed = submit("failed", transport=broken)
+    assert error_of(failed) == ["upload not verified"] and failed["deliveries"].count() == 0
+    good = '<RECEIPT><ANALYSIS accession="ERZ1234567"/><SUBMISSION accession="ERA7654321"/></RECEIPT>'
+    _write(f"{root}/endpoint/test/{pid}/receipt.xml", good)
+    sub = submit("out2")
     assert sorted(r.kind for r in sub["events"].collect()) == ["finish", "start"]
     assert {r.verdict for r in sub["uploads"].collect()} == {"match"}
     (led,) = sub["ledger"].collect()
