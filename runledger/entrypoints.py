@@ -577,3 +577,21 @@ def hub_feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per process and stage: distinct start attempts, errors and finishes from the events."""
     return logs.stage_attempts(_t(spark, tables_dir, "stage_events"))
+
+
+def stage_retry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resets and waivers of every stage that operators acted on."""
+    return reports.stage_retry_history(_t(spark, tables_dir, "stage_interventions"))
+
+
+def accession_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accessions on which ledger and receipts disagree or that several processes claim."""
+    return reports.accession_audit(_t(spark, tables_dir, "ledger"), documents.parse_receipts(_t(spark, tables_dir, "receipts")))
+
+
+def compute_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cluster jobs cost per hub, pipeline and stage."""
+    resolved, _ = _context(spark, tables_dir)
+    return reports.compute_usage(
+        job_resource_stats(spark, tables_dir), job_exit_codes(spark, tables_dir), _t(spark, tables_dir, "ledger"), resolved
+    )

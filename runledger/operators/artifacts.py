@@ -48,11 +48,10 @@ def select_artifacts(files: DataFrame, context: DataFrame) -> DataFrame:
         fill(F.col("_s.source"), _placeholders()).alias("rel_path"),
         F.concat(F.col("name"), F.col("_s.suffix")).alias("published_name"),
     )
-    present = summaries.join(files.select("process_id", "rel_path"), ["process_id", "rel_path"], "left_semi")
     slot = F.dense_rank().over(Window.partitionBy("process_id").orderBy("_idx"))
     summary_rows = (
-        present.withColumn("slot", slot.cast("int"))
-        .join(files.select("process_id", "rel_path"), ["process_id", "rel_path"])
+        summaries.join(files.select("process_id", "rel_path"), ["process_id", "rel_path"])
+        .withColumn("slot", slot.cast("int"))
         .select("process_id", "rel_path", F.lit("summary").alias("role"), "published_name", "slot")
     )
     return member_rows.unionByName(summary_rows)

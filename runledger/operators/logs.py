@@ -138,17 +138,19 @@ def error_lines(log_lines: DataFrame, exit_codes: DataFrame) -> DataFrame:
     ``exit_codes`` may be ``job_exit_codes`` or the cheaper ``outcome_codes``;
     only jobs with a non-zero code are used.
 
-    The context comes from an equi-join of the flagged lines (few) to all lines
-    on (file, line number + 1) rather than a window per file, so a very long
-    log is never sorted in one task and the full log table is never shuffled
-    when the flagged side is small enough to broadcast.  Repeated copies of a
+    The lines before flagged ones are picked from the log by their (file, line
+    number) and then attached, so a very long log is never sorted in one task,
+    and only these few lines are ever the build side of a join.  Repeated copies of a
     line collapse in the final per-(file, line) reduction.
     """
     lines = log_lines.select("file_name", "line_no", "line", "stream", *JOB_KEY)
     flagged = lines.filter((F.col("stream") == "out") & F.lower("line").contains("error")).select(
         "file_name", "line_no", "line"
     )
-    previous = lines.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("context"))
+    wanted = flagged.select("file_name", (F.col("line_no") - 1).alias("line_no"))
+    previous = lines.join(wanted, ["file_name", "line_no"], "left_semi").select(
+        "file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("context")
+    )
     with_context = flagged.join(previous, ["file_name", "line_no"], "left")
     failed = exit_codes.filter(F.col("exit_code").isNotNull() & (F.col("exit_code") != 0)).select(*JOB_KEY)
     err = (

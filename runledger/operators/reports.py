@@ -286,13 +286,10 @@ def stale_processes(stages: DataFrame, now, days: float = 7) -> DataFrame:
     """Stages started before ``now - days`` that have neither finished nor failed."""
     now_col = F.lit(now).cast("timestamp")
     age = (F.unix_micros(now_col) - F.unix_micros("stage_start")).cast("double") / F.lit(86400e6)
-    return (
-        stages.filter(
-            F.col("stage_start").isNotNull() & F.col("stage_end").isNull() & F.col("stage_error").isNull()
-        )
-        .select("process_id", "stage_name", "stage_start", age.alias("age_days"))
-        .filter(F.col("age_days") > F.lit(float(days)))
-    )
+    latest_start = F.timestamp_micros(F.unix_micros(now_col) - F.lit(round(days * 86_400_000_000)))
+    return stages.filter(
+        (F.col("stage_start") < latest_start) & F.col("stage_end").isNull() & F.col("stage_error").isNull()
+    ).select("process_id", "stage_name", "stage_start", age.alias("age_days"))
 
 
 def process_timeline(ledger: DataFrame) -> DataFrame:
@@ -340,6 +337,94 @@ def ledger_anomalies(ledger: DataFrame, rules: DataFrame, stages: DataFrame) ->
     )
 
 
+def stage_retry_history(interventions: DataFrame) -> DataFrame:
+    """How often operators reset or waived each stage of each process, and when.
+
+    A replayed row counts once; actions of other kinds are left out.
+    """
+    action = F.lower("action")
+    actions = (
+        interventions.select("process_id", "stage_name", action.alias("action"), "acted_at")
+        .filter(F.col("action").isin("reset", "waive"))
+        .distinct()
+    )
+    return actions.groupBy("process_id", "stage_name").agg(
+        F.count_if(F.col("action") == "reset").alias("resets"),
+        F.count_if(F.col("action") == "waive").alias("waivers"),
+        F.min("acted_at").alias("first_action"),
+        F.max("acted_at").alias("last_action"),
+    )
+
+
+def accession_audit(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Accessions that ledger and parsed ``receipts`` don't agree on, or that several processes claim.
+
+    Problems are 'unrecorded' (only a receipt names it), 'no_receipt' (only the
+    ledger does) and 'shared' (another process claims it as well).
+    """
+    kinds = F.explode(F.array(
+        F.struct(F.lit("analysis").alias("kind"), F.col("analysis_id").alias("accession")),
+        F.struct(F.lit("submission").alias("kind"), F.col("submission_id").alias("accession")),
+    ))
+    claims = (
+        ledger.select("process_id", kinds.alias("c"), F.lit(True).alias("recorded"))
+        .unionByName(receipts.select("process_id", kinds.alias("c"), F.lit(False).alias("recorded")))
+        .select("process_id", "c.kind", "c.accession", "recorded")
+        .filter(F.col("accession") != "")
+        .groupBy("process_id", "kind", "accession")
+        .agg(F.bool_or("recorded").alias("in_ledger"), F.bool_or(~F.col("recorded")).alias("in_receipt"))
+    )
+    holders = claims.groupBy("kind", "accession").agg(F.count(F.lit(1)).alias("holders"))
+    problems = F.array_compact(F.array(
+        F.when(~F.col("in_ledger"), F.lit("unrecorded")),
+        F.when(~F.col("in_receipt"), F.lit("no_receipt")),
+        F.when(F.col("holders") > 1, F.lit("shared")),
+    ))
+    return claims.join(holders, ["kind", "accession"]).select(
+        "process_id", "kind", "accession", F.explode(problems).alias("problem")
+    )
+
+
+def compute_usage(resources: DataFrame, exit_codes: DataFrame, ledger: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Jobs, failures, processor and wall hours and memory per hub, pipeline and stage.
+
+    Jobs are summed per process first, so a hub with many jobs never meets a
+    join as single jobs.  Unknown hubs and pipelines are groups of their own.
+    """
+    job = ["process_id", "stage_name", "job_id"]
+    sums = {"jobs": F.sum, "failed": F.sum, "cpu": F.sum, "wall": F.sum, "peak_memory_mb": F.max, "requested_memory_mb": F.max}
+    per_process = (
+        resources.join(exit_codes.select(*job, "exit_code"), job, "left")
+        .groupBy("process_id", "stage_name")
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            F.count_if(F.coalesce(F.col("exit_code") != 0, F.lit(False))).alias("failed"),
+            F.sum("cpu_seconds").alias("cpu"), F.sum("wall_seconds").alias("wall"),
+            F.max("max_memory_mb").alias("peak_memory_mb"), F.max("requested_memory_mb").alias("requested_memory_mb"),
+        )
+    )
+    hubs = ledger.groupBy("process_id").agg(F.min_by("datahub", "process_report_id").alias("datahub"))
+    total = (
+        per_process.join(hubs, "process_id", "left")
+        .join(resolved.select("process_id", "pipeline_name"), "process_id", "left")
+        .groupBy("datahub", "pipeline_name", "stage_name")
+        .agg(*[f(c).alias(c) for c, f in sums.items()])
+    )
+    return total.select(
+        "datahub", "pipeline_name", "stage_name", "jobs", "failed",
+        (F.col("cpu") / 3600).cast("double").alias("cpu_hours"), (F.col("wall") / 3600).cast("double").alias("wall_hours"),
+        F.col("peak_memory_mb").cast("bigint").alias("peak_memory_mb"), F.col("requested_memory_mb").cast("double").alias("requested_memory_mb"),
+    )
+
+
+STAGE_RETRY_HISTORY_SQL = """
+SELECT process_id, stage_name, count(DISTINCT acted_at) FILTER (WHERE lower(action) = 'reset') AS resets,
+       count(DISTINCT acted_at) FILTER (WHERE lower(action) = 'waive') AS waivers,
+       min(acted_at) AS first_action, max(acted_at) AS last_action
+FROM stage_interventions WHERE lower(action) IN ('reset', 'waive') GROUP BY ALL
+"""
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------
 PROCESS_LISTING_SQL = """
 SELECT l.process_report_id, l.study_accession, l.datahub, l.run_accession, l.analysis_id, l.submission_id,

@@ -87,6 +87,10 @@ TABLE_SCHEMAS = {
     "job_logs": "file_name string, line_no int, line string",
     "result_files": "process_id string, rel_path string, size bigint",
     "receipts": "process_id string, return_code int, body string, stderr string",
+    "stage_interventions": (
+        "process_id string, stage_name string, action string, acted_at timestamp, acted_by string, "
+        "cleared_error string"
+    ),
     "uploads": (
         "process_id string, file_name string, attempt int, remote_md5 string, "
         "uploaded_at timestamp"

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
+import uuid
 
-def completed(df: DataFrame, path: str) -> bool:
-    """True when ``path`` holds a finished write (its ``_SUCCESS`` marker exists)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+from pyspark.sql import DataFrame
 
 
 def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet to ``path`` unless a finished write is already there.
+    """Write ``df`` as Parquet to ``path`` unless that folder is there already.
 
-    A micro-batch that Spark replays after a failure then finds its earlier
-    output and skips it; a write that never finished left only hidden
-    temporary files, which readers ignore, and is written again beside them.
+    Each attempt goes to a folder of its own, whose name starts with ``_`` so
+    that readers pass over it, and takes its final name when it is complete.  A
+    batch that Spark replays finds its earlier output and skips it; an attempt
+    that never finished is not seen, whatever it left behind.
     """
-    if not completed(df, path):
-        df.write.mode("append").parquet(path)
+    spark = df.sparkSession
+    path = path.rstrip("/")
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = name(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(name(path)):
+        return
+    attempt = f"{path.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    if not files.rename(name(attempt), name(path)):
+        raise OSError(f"could not move {attempt} to {path}")

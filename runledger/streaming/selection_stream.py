@@ -124,6 +124,8 @@ def start_continuous_selection(
         write_once(selection_pass.process_attributes(procs), f"{work}/process_attrs/{part}")
         write_once(seed_stages(procs, F.col("process_report_start_time")), f"{work}/process_stages/{part}")
 
+    # The second stream needs the folder of its source to be there before the first batch is.
+    write_once(spark.createDataFrame([], CANDIDATE_SCHEMA), f"{work}/candidates/batch=-1")
     exports = (
         spark.readStream.schema(TABLE_SCHEMAS["feed_lines"])
         .option("maxFilesPerTrigger", files_per_batch)

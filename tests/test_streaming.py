@@ -100,3 +100,29 @@ def test_selection_stream_emits_each_triple_once(spark):
     ids = {r.process_id for r in procs.collect()}
     assert "R9-10012024000000s1n1" in ids
     assert sel is not None
+
+
+def test_an_unfinished_attempt_is_not_read(spark, tmp_path):
+    from runledger.streaming.batches import write_once
+
+    base = f"{tmp_path}/rows"
+    spark.range(5).write.parquet(f"{base}/_attempt-left-behind")
+    for _ in range(2):
+        write_once(spark.range(5), f"{base}/batch=0")
+    assert spark.read.parquet(base).count() == 5
+
+
+def test_live_selection_starts_on_an_empty_folder(spark, sf0001, tmp_path):
+    from runledger.sources import tables as tbl
+    from runledger.streaming.selection_stream import start_continuous_selection
+
+    (tmp_path / "exports").mkdir()
+    queries = start_continuous_selection(
+        spark, f"{tmp_path}/exports", tbl.read_table(spark, sf0001, "selections"), tbl.read_table(spark, sf0001, "ledger"),
+        f"{tmp_path}/work", available_now=False,
+    )
+    try:
+        assert not any(q.awaitTermination(3) for q in queries) and all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
