@@ -165,6 +165,28 @@ def error_lines(log_lines: DataFrame, exit_codes: DataFrame) -> DataFrame:
     )
 
 
+def tool_log_lines(runs: DataFrame, stage: str, job_id: int = 1) -> DataFrame:
+    """Everything that tools printed, as job log lines (file_name, line_no, line).
+
+    ``runs`` comes from ``transfer.apply_tool``.  The output log ends with the
+    outcome line that ``job_exit_codes`` looks for.
+    """
+    def printed(text):
+        return F.when(text != "", F.split(F.regexp_replace(text, "\\n\\z", ""), "\n", -1)).otherwise(F.array().cast("array<string>"))
+
+    outcome = F.when(F.col("exit_code") == 0, "Successfully completed.").otherwise(
+        F.concat(F.lit("Exited with exit code "), F.col("exit_code").cast("string"), F.lit("."))
+    )
+    streams = F.array(
+        F.struct(F.lit("out").alias("stream"), F.concat(printed(F.col("stdout")), F.array(outcome)).alias("lines")),
+        F.struct(F.lit("err").alias("stream"), printed(F.col("stderr")).alias("lines")),
+    )
+    name = F.concat(F.lit(f"{stage}_"), "process_id", F.lit(f".{job_id}."), F.col("s.stream"))
+    return runs.select("process_id", F.explode(streams).alias("s")).select(
+        name.alias("file_name"), F.posexplode("s.lines").alias("at", "line")
+    ).select("file_name", (F.col("at") + 1).alias("line_no"), "line")
+
+
 def stage_outcomes(stages: DataFrame, exit_codes: DataFrame, now) -> DataFrame:
     """One finish or error event per running fetch or analysis stage.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.operators import artifacts, documents, ledger, stages, tools, transfer
+from runledger.operators import artifacts, documents, ledger, logs, stages, tools, transfer
 from runledger.operators.attributes import pivot_attributes
 from runledger.schemas import ARCHIVE, EXECUTE, FETCH, REPORT
 
@@ -53,6 +53,24 @@ def fetch_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, base
     return {"events": events, "stages": stages.apply_stage_events(stage_rows, events), "transfers": status}
 
 
+def run_tools(spark: SparkSession, ready: DataFrame, context: DataFrame, workdir: str, out_dir: str,
+              program: list[str] | None = None, timeout_seconds: float = 3600) -> tuple[DataFrame, DataFrame]:
+    """Run the tool of each ready process with a known pipeline in the process's folder.
+
+    Its settings file is written there first.  Returns the saved runs, and all
+    that the tools printed as rows of the job log table.
+    """
+    folder = F.concat(F.lit(workdir.rstrip("/") + "/"), F.col("process_id"))
+    context = context.join(ready.select("process_id"), "process_id", "left_semi")
+    settings = tools.tool_settings(context, workdir).withColumn("folder", folder)
+    prepared = _saved(spark, transfer.prepare_folders(settings), f"{out_dir}/prepared")
+    calls = tools.tool_arguments(prepared, context, workdir).withColumn("folder", folder)
+    if program:
+        calls = calls.withColumn("args", F.concat(F.array(*[F.lit(p) for p in program]), F.col("args")))
+    runs = _saved(spark, transfer.apply_tool(calls, timeout_seconds), f"{out_dir}/tool_runs")
+    return runs, _saved(spark, logs.tool_log_lines(runs, EXECUTE), f"{out_dir}/job_logs")
+
+
 def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame,
                   workdir: str, out_dir: str, now, program: list[str] | None = None,
                   timeout_seconds: float = 3600) -> dict[str, DataFrame]:
@@ -65,7 +83,7 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
     written into the attribute slots of processes that succeeded.  A process
     finishes when its tool exits 0 and its bundle is written; otherwise it gets
     an error.  Returns ``events``, next ``stages``, next ``attrs``, the tool
-    ``runs`` and the ``bundles``.
+    ``runs``, their ``job_logs`` and the ``bundles``.
     """
     ready = stages.ready_for_execution(stage_rows)
     root = workdir.rstrip("/")
@@ -75,13 +93,7 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
 
     folder = F.concat(F.lit(root + "/"), F.col("process_id"))
     context = context.join(ready.select("process_id"), "process_id", "left_semi")
-    settings = tools.tool_settings(context, workdir).withColumn("folder", folder)
-    prepared = _saved(spark, transfer.prepare_folders(settings), f"{out_dir}/prepared")
-    calls = tools.tool_arguments(prepared, context, workdir).withColumn("folder", folder)
-    if program:
-        calls = calls.withColumn("args", F.concat(F.array(*[F.lit(p) for p in program]), F.col("args")))
-    runs = _saved(spark, transfer.apply_tool(calls, timeout_seconds), f"{out_dir}/tool_runs")
-
+    runs, job_logs = run_tools(spark, ready, context, workdir, out_dir, program, timeout_seconds)
     files = _saved(spark, transfer.list_folders(ready.select("process_id", folder.alias("folder"))), f"{out_dir}/listing")
     selected = artifacts.select_artifacts(files, context)
     bundle_name = F.concat(F.col("name"), F.lit("_analysis_"), F.col("pipeline_name"), F.lit("_all.tar.gz"))
@@ -126,6 +138,7 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
         "stages": stages.apply_stage_events(stage_rows, events),
         "attrs": ledger.record_artifacts(attrs, values, failed),
         "runs": runs,
+        "job_logs": job_logs,
         "bundles": bundles,
     }
 

@@ -125,6 +125,20 @@ def test_tools_run_in_their_folder_with_settings(spark):
     assert (r.exit_code, r.stdout) == (0, "a: 1\n")
 
 
+def test_everything_a_tool_prints_becomes_log_lines(spark):
+    from runledger.operators import logs
+    from runledger.sources import logs as job_logs
+
+    runs = spark.createDataFrame([("p-1", 0, "a\n\nb\n", ""), ("p-2", 3, "", "bad\nworse")],
+                                 "process_id string, exit_code int, stdout string, stderr string")
+    lines = job_logs.read_job_logs(logs.tool_log_lines(runs, "core_executor"))
+    got = sorted(tuple(r) for r in lines.select("process_id", "stream", "line_no", "line").collect())
+    assert got == [("p-1", "out", 1, "a"), ("p-1", "out", 2, ""), ("p-1", "out", 3, "b"), ("p-1", "out", 4, "Successfully completed."),
+                   ("p-2", "err", 1, "bad"), ("p-2", "err", 2, "worse"), ("p-2", "out", 1, "Exited with exit code 3.")]
+    codes = {r.process_id: r.exit_code for r in logs.job_exit_codes(lines).collect()}
+    assert codes == {"p-1": 0, "p-2": 3}
+
+
 def test_folder_listing_keeps_empty_and_hidden_files(spark):
     root = _folder()
     _write(f"{root}/p1/out.tsv", "x")
