@@ -30,7 +30,7 @@ def record_accessions(ledger: DataFrame, parsed_receipts: DataFrame) -> DataFram
 
 def archived_processes(stages: DataFrame) -> DataFrame:
     """Processes whose archival stage succeeded."""
-    return stages.filter((F.col("stage_name") == ARCHIVE) & states.succeeded()).select("process_id").distinct()
+    return stages.filter((F.col("stage_name") == ARCHIVE) & states.succeeded()).select("process_id")
 
 
 def close_processes(ledger: DataFrame, stages: DataFrame, now) -> DataFrame:

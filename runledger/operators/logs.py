@@ -200,7 +200,7 @@ def stage_outcomes(stages: DataFrame, exit_codes: DataFrame, now) -> DataFrame:
         & F.col("stage_start").isNotNull()
         & F.col("stage_end").isNull()
         & F.col("stage_error").isNull()
-    ).select("process_id", "stage_name").distinct()
+    ).select("process_id", "stage_name")
     code_text = F.coalesce(F.col("exit_code").cast("string"), F.lit("unknown"))
     bad = ~F.col("exit_code").eqNullSafe(F.lit(0))
     per_stage = exit_codes.groupBy("process_id", "stage_name").agg(

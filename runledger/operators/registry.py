@@ -83,7 +83,7 @@ def register_accounts(accounts: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("account_type").isNull() | (strip("account_type") == ""), "missing:account_type")
         .when(F.col("_exists"), "duplicate:account_id")
     )
-    existing = accounts.select("account_id").distinct().withColumn("_exists", F.lit(True))
+    existing = accounts.select("account_id").withColumn("_exists", F.lit(True))
     first = Window.partitionBy("account_id").orderBy(F.col("email").asc_nulls_last(), "account_type")
     checked = (
         new.join(existing, "account_id", "left")

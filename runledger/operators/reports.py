@@ -317,7 +317,7 @@ def error_catalog(stages: DataFrame) -> DataFrame:
 def ledger_anomalies(ledger: DataFrame, rules: DataFrame, stages: DataFrame) -> DataFrame:
     """Ledger rows with an unknown rule, a repeated process, a submission without
     analysis, or no stage rows; one row per row and problem."""
-    known_rules = rules.select("selection_id").distinct().withColumn("_rule", F.lit(True))
+    known_rules = rules.select("selection_id").withColumn("_rule", F.lit(True))
     with_stages = stages.select("process_id").distinct().withColumn("_staged", F.lit(True))
     repeats = ledger.groupBy("process_id").agg(F.count(F.lit(1)).alias("_n"))
     flagged = (

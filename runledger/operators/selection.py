@@ -145,7 +145,7 @@ def new_matches(matches: DataFrame, processed: DataFrame, rules: DataFrame) -> D
 
 def selection_counts(matches: DataFrame, processed: DataFrame, rules: DataFrame) -> DataFrame:
     """Per continuous pending rule: distinct runs in scope, already processed, and new."""
-    cont = pending_rules(rules).filter(_is_continuous()).select("selection_id").distinct()
+    cont = pending_rules(rules).filter(_is_continuous()).select("selection_id")
     done = processed.select("selection_id", "run_accession").distinct().withColumn("_done", F.lit(True))
     scoped = (
         matches.select("selection_id", "run_accession")

@@ -74,13 +74,9 @@ def archival_condition() -> Column:
 
 def ready_for_fetch(stages: DataFrame) -> DataFrame:
     """Processes whose fetch stage has neither start nor end (the error is not looked at)."""
-    return (
-        stages.filter(
-            (F.col("stage_name") == FETCH) & F.col("stage_start").isNull() & F.col("stage_end").isNull()
-        )
-        .select("process_id", "selection_id")
-        .dropDuplicates(["process_id"])
-    )
+    return stages.filter(
+        (F.col("stage_name") == FETCH) & F.col("stage_start").isNull() & F.col("stage_end").isNull()
+    ).select("process_id", "selection_id")
 
 
 def ready_for_execution(stages: DataFrame, strict: bool = False) -> DataFrame:
