@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from runledger.functions.ranking import positions_within
 from runledger.functions.text import utc_text
-from runledger.operators import artifacts, attributes, documents, logs, quality, registry, reports, runs, selection, stages, tools
+from runledger.operators import (
+    artifacts, attributes, coverage, documents, dossiers, logs, metadata, quality, registry, reports, runs, selection, stages, tools,
+)
 from runledger.operators import ledger as ledger_ops
-from runledger.plans import selection_pass
+from runledger.plans import reanalysis, selection_pass
+from runledger.session import saved, shared_dir
 from runledger.sources import feeds
 from runledger.sources import logs as job_logs
 from runledger.sources import tables as tbl
@@ -595,3 +598,37 @@ def compute_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.compute_usage(
         job_resource_stats(spark, tables_dir), job_exit_codes(spark, tables_dir), _t(spark, tables_dir, "ledger"), resolved
     )
+
+
+def overlapping_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of rules that would run the same pipeline on the same runs in the next pass."""
+    return coverage.overlapping_rules(new_matches(spark, tables_dir), _t(spark, tables_dir, "selections"))
+
+
+def uncovered_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed runs that were never processed and that no pending rule matches."""
+    return coverage.uncovered_runs(*[_t(spark, tables_dir, n) for n in ("feed_lines", "selections", "ledger")])
+
+
+def process_dossiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One complete record per process, written as JSON lines to the shared folder."""
+    names = ("ledger", "selections", "process_stages", "process_attrs", "result_files")
+    records = dossiers.process_dossiers(*[_t(spark, tables_dir, n) for n in names])
+    return dossiers.write_dossiers(records, shared_dir(spark, "dossiers"))
+
+
+# ---- follow-up jobs ---------------------------------------------------------
+
+def refresh_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process details by the latest exports; the next attributes table goes to the shared folder."""
+    attrs = _t(spark, tables_dir, "process_attrs")
+    refreshed = saved(metadata.refresh_metadata(attrs, _t(spark, tables_dir, "feed_lines")), "refreshed-metadata")
+    metadata.next_attributes(attrs, refreshed).write.parquet(shared_dir(spark, "next-attributes"))
+    return refreshed
+
+
+def reanalysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New processes that analyse every finished run again; their tables go to the shared folder."""
+    tables = [_t(spark, tables_dir, n) for n in ("ledger", "selections", "pipelines", "process_attrs")]
+    out = reanalysis.run_reanalysis(spark, *tables, DEFAULT_NOW, shared_dir(spark, "reanalysis"))
+    return spark.read.parquet(out["processes"])
