@@ -25,27 +25,44 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return kept.select("row.*")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as (row, key, text).  Rows share a key only if id and text are equal, also where the id is NULL or repeated."""
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    return docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), "text")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    repeats = simhash_dedup.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates, the document with the smallest id (NULL before all others).
+
+    Of rows that repeat both id and text, one stays.  Rows that share an id but
+    not their text are judged apart.
+    """
+    rows = keyed(docs)
+    found = saved(simhash_dedup.near_duplicates(rows, id_col="key"), "near-duplicates")
+    repeated = saved(found.groupBy("key").count().filter("count > 1").select("key"), "repeated-rows")
+    rows = rows.drop("text").join(found.filter("key != component_id").select("key"), "key", "left_anti")
+    once = rows.join(repeated, "key", "left_anti")
+    again = rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return once.select("row.*").unionByName(again.select("row.*"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item."""
-    found = decontamination.find_contamination(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that repeat no passage of a benchmark item; those without text stay."""
+    rows = keyed(docs)
+    found = decontamination.find_contamination(rows, table(spark, tables_dir, "benchmark"), id_col="key")
+    return rows.join(found.filter("n_hit > 0").select("key"), "key", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document as often as the mix by source weights takes it."""
-    mixed = mixing.mix_documents(docs, MIX_WEIGHTS, SHARDS)
-    return mixed.withColumn("copy", F.explode("copies")).select(docs.columns)
+    """Every document as often as the mix by source weights takes it; rows without a source are a source of their own."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "source")
+    mixed = mixing.mix_documents(rows, MIX_WEIGHTS, SHARDS)
+    return mixed.select("row", F.explode("copies")).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix with each row's shard and slot."""
-    return sharding.assign_shards(docs, SHARDS)
+    """The mix with each row's shard and slot; rows without an id share a shard."""
+    return sharding.assign_shards(docs, SHARDS, spread_by=("text",))
 
 
 STAGES = [

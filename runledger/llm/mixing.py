@@ -127,7 +127,7 @@ def mix_documents(
     results = ("size", "source_size", "target", "copies")
     columns = [c for c in docs.columns if c not in results]
     rows = docs.select(
-        *columns,
+        F.struct(*columns).alias("row"),
         word_count(F.col(text_col)).alias("size"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("_source"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("_pick"),
@@ -171,5 +171,5 @@ def mix_documents(
     return (
         rows.withColumn("_ahead", F.sum("size").over(in_block))
         .join(plan, ["_source", "_block"])
-        .select(*columns, "size", "source_size", "target", copies.alias("copies"))
+        .select("row.*", "size", "source_size", "target", copies.alias("copies"))
     )

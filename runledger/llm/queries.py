@@ -36,7 +36,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    return sharding.assign_shards(docs, SHARDS).select(
+    return sharding.assign_shards(docs, SHARDS, spread_by=("text_crc32",)).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         sharding.jump_shard(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )

@@ -50,17 +50,18 @@ def assign_shards(docs: DataFrame, shards: int, key_col: str = "doc_id", spread_
     """
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
     placed = docs.select(
-        *columns,
+        F.struct(*columns).alias("row"),
+        F.col(key_col).alias("key"),
         jump_shard(F.col(key_col), shards).alias("shard"),
-        F.pmod(F.xxhash64(key_col, *spread_by, F.lit("block")), F.lit(BLOCKS)).cast("int").alias("_block"),
+        F.pmod(F.xxhash64(key_col, *spread_by, F.lit("block")), F.lit(BLOCKS)).cast("int").alias("block"),
     )
-    in_block = Window.partitionBy("shard", "_block").orderBy(F.xxhash64(key_col, F.lit("slot")), key_col)
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
-        "shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    in_block = Window.partitionBy("shard", "block").orderBy(F.xxhash64("key", F.lit("slot")), "key")
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead")
     )
     return (
-        placed.withColumn("_row", F.row_number().over(in_block))
-        .join(offsets, ["shard", "_block"])
-        .select(*columns, "shard", (F.col("_before") + F.col("_row") - 1).cast("long").alias("slot"))
+        placed.withColumn("number", F.row_number().over(in_block))
+        .join(offsets, ["shard", "block"])
+        .select("row.*", "shard", (F.col("ahead") + F.col("number") - 1).cast("long").alias("slot"))
     )
