@@ -2,6 +2,7 @@
 
 A stage row has no status column: its state follows from ``stage_start``,
 ``stage_end`` and ``stage_error``.  Setting an error does not set the end.
+Where several stages stand in one row, ``name`` says whose columns to read.
 """
 
 from __future__ import annotations
@@ -9,31 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-def _cols():
-    return F.col("stage_start"), F.col("stage_end"), F.col("stage_error")
 
 
-def pending() -> Column:
+def _cols(name: str = "stage"):
+    return F.col(f"{name}_start"), F.col(f"{name}_end"), F.col(f"{name}_error")
+
+
+def pending(name: str = "stage") -> Column:
     """Start, end and error all NULL."""
-    s, e, x = _cols()
+    s, e, x = _cols(name)
     return s.isNull() & e.isNull() & x.isNull()
 
 
-def touched() -> Column:
+def touched(name: str = "stage") -> Column:
     """Start or end set."""
-    s, e, _ = _cols()
+    s, e, _ = _cols(name)
     return s.isNotNull() | e.isNotNull()
 
 
-def finished() -> Column:
+def finished(name: str = "stage") -> Column:
     """Start and end set, whatever the error."""
-    s, e, _ = _cols()
+    s, e, _ = _cols(name)
     return s.isNotNull() & e.isNotNull()
 
 
-def succeeded() -> Column:
+def succeeded(name: str = "stage") -> Column:
     """Finished without error."""
-    return finished() & F.col("stage_error").isNull()
+    return finished(name) & F.col(f"{name}_error").isNull()
 
 
 def failed() -> Column:

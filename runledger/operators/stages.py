@@ -94,21 +94,25 @@ def ready_for_archival(stages: DataFrame) -> DataFrame:
     return _ready(stage_flags(stages), ARCHIVE, archival_condition())
 
 
+def next_stage(strict: bool = False) -> Column:
+    """The one stage that a row of stage flags is ready for, or NULL."""
+    return (
+        F.when(F.col("fetch_unstarted"), FETCH)
+        .when(F.col(f"{EXECUTE}_pending") & execution_condition(strict), EXECUTE)
+        .when(F.col(f"{REPORT}_pending") & submission_condition(), REPORT)
+        .when(F.col(f"{ARCHIVE}_pending") & archival_condition(), ARCHIVE)
+    )
+
+
 def readiness(stages: DataFrame, strict: bool = False, keep_flags: bool = False) -> DataFrame:
     """Per process, the one stage it is ready for (``ready_for``), or NULL.
 
     ``keep_flags`` keeps the per-stage flags and end times beside it.
     """
     flags = stage_flags(stages)
-    ready_for = (
-        F.when(F.col("fetch_unstarted"), FETCH)
-        .when(F.col(f"{EXECUTE}_pending") & execution_condition(strict), EXECUTE)
-        .when(F.col(f"{REPORT}_pending") & submission_condition(), REPORT)
-        .when(F.col(f"{ARCHIVE}_pending") & archival_condition(), ARCHIVE)
-    )
     if keep_flags:
-        return flags.withColumn("ready_for", ready_for)
-    return flags.select("process_id", ready_for.alias("ready_for"))
+        return flags.withColumn("ready_for", next_stage(strict))
+    return flags.select("process_id", next_stage(strict).alias("ready_for"))
 
 
 def process_status(stages: DataFrame, process_ids) -> DataFrame:

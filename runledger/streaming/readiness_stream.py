@@ -1,138 +1,47 @@
 """Continuous readiness: per-process stage state kept from a stream of events.
 
-Events are grouped by process and folded into a small state with
-``applyInPandasWithState``: for each stage the earliest start, the latest
-finish and the latest error (by time, then arrival).  These folds do not
-depend on arrival order and ignore replays, so late and repeated events are
+A streaming aggregation keeps, for each process and stage, the earliest start,
+the latest finish and the latest error (by time, then arrival).  None of them
+depends on arrival order or on replays, so late and repeated events are
 harmless.  A process is reported only once its seed event has arrived; its
-readiness is recomputed from the state whenever an event for it arrives.
-State lives in the state store (RocksDB when configured) and survives a
-restart from the checkpoint.
+readiness is derived anew whenever an event for it arrives.  State lives in the
+state store (RocksDB when configured) and survives a restart from the
+checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from runledger.functions.shipping import ship_to_workers
-from runledger.schemas import ARCHIVE, EXECUTE, FETCH, REPORT, STAGES
+from runledger.functions import states
+from runledger.operators.stages import next_stage
+from runledger.schemas import FETCH, STAGES
 from runledger.streaming.batches import write_once
 
-_FIELDS = ["start", "end", "err_ts", "err_seq", "err", "has_err"]
-_TYPES = {"start": "timestamp", "end": "timestamp", "err_ts": "timestamp", "err_seq": "bigint", "err": "string",
-          "has_err": "boolean"}
-STATE_SCHEMA = "seeded boolean, " + ", ".join(f"{s}_{f} {_TYPES[f]}" for s in STAGES for f in _FIELDS)
-OUTPUT_SCHEMA = "process_id string, ready_for string, seen timestamp"
-
-
-def _empty_state() -> dict:
-    state = {"seeded": False}
-    for s in STAGES:
-        state.update({f"{s}_{f}": None for f in _FIELDS})
-        state[f"{s}_has_err"] = False
-    return state
-
-
-def _later(a, b):
-    return b if a is None or (b is not None and b > a) else a
-
-
-def _earlier(a, b):
-    return b if a is None or (b is not None and b < a) else a
 
+def readiness_updates(events: DataFrame) -> DataFrame:
+    """Streaming DataFrame of (process_id, ready_for, seen) updates from a stream of events.
 
-def fold_events(state: dict, events: pd.DataFrame) -> dict:
-    """Fold a batch of one process's events into its state (order-free, idempotent)."""
-    kinds = events["kind"].str.lower()
-    if (kinds == "seed").any():
-        state["seeded"] = True
+    ``seen`` is the time of the process's latest event.
+    """
+    kind, folds = F.lower("kind"), []
     for stage in STAGES:
-        mine = events[(events["stage_name"] == stage)]
-        k = kinds[mine.index]
-        starts = mine.loc[k == "start", "ts"].dropna()
-        if len(starts):
-            state[f"{stage}_start"] = _earlier(state[f"{stage}_start"], starts.min().to_pydatetime())
-        ends = mine.loc[k == "finish", "ts"].dropna()
-        if len(ends):
-            state[f"{stage}_end"] = _later(state[f"{stage}_end"], ends.max().to_pydatetime())
-        errors = mine.loc[k == "error"]
-        for ts, seq, err in zip(errors["ts"], errors["seq"], errors["error"]):
-            key = (ts.to_pydatetime(), int(seq))
-            old = state[f"{stage}_err_ts"], state[f"{stage}_err_seq"]
-            if not state[f"{stage}_has_err"] or key > (old[0], old[1]):
-                state[f"{stage}_err_ts"], state[f"{stage}_err_seq"] = key
-                state[f"{stage}_err"] = None if pd.isna(err) else err
-                state[f"{stage}_has_err"] = True
-    return state
-
-
-def ready_for(state: dict, strict: bool = False) -> str | None:
-    """The stage a process is ready for, with the same rules as the batch queries."""
-
-    def cols(stage):
-        s, e = state[f"{stage}_start"], state[f"{stage}_end"]
-        x = state[f"{stage}_err"] if state[f"{stage}_has_err"] else None
-        return s, e, x
-
-    def pending(stage):
-        s, e, x = cols(stage)
-        return s is None and e is None and x is None
-
-    def touched(stage):
-        s, e, _ = cols(stage)
-        return s is not None or e is not None
-
-    def finished(stage):
-        s, e, _ = cols(stage)
-        return s is not None and e is not None
-
-    def succeeded(stage):
-        return finished(stage) and cols(stage)[2] is None
-
-    s, e, _ = cols(FETCH)
-    if s is None and e is None:
-        return FETCH
-    fetched = succeeded(FETCH) if strict else finished(FETCH)
-    if pending(EXECUTE) and fetched and not touched(REPORT) and not touched(ARCHIVE):
-        return EXECUTE
-    if pending(REPORT) and succeeded(FETCH) and succeeded(EXECUTE) and not touched(ARCHIVE):
-        return REPORT
-    if pending(ARCHIVE) and succeeded(FETCH) and succeeded(EXECUTE) and succeeded(REPORT):
-        return ARCHIVE
-    return None
-
-
-def _state_names() -> list[str]:
-    return [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-
-
-def _update(key, batches: Iterator[pd.DataFrame], group_state) -> Iterator[pd.DataFrame]:
-    names = _state_names()
-    state = dict(zip(names, group_state.get)) if group_state.exists else _empty_state()
-    seen = None
-    for events in batches:
-        events = events.reset_index(drop=True)
-        state = fold_events(state, events)
-        latest = events["ts"].max()
-        seen = latest if seen is None or latest > seen else seen
-    group_state.update(tuple(state[n] for n in names))
-    if state["seeded"]:
-        yield pd.DataFrame({"process_id": [key[0]], "ready_for": [ready_for(state)], "seen": [seen]})
-
-
-def readiness_updates(events: DataFrame) -> DataFrame:
-    """Streaming DataFrame of (process_id, ready_for) updates from a stream of events."""
-    ship_to_workers(sys.modules[__name__])
-    cols = events.select("process_id", "stage_name", "kind", "ts", "error", F.col("seq").cast("bigint").alias("seq"))
-    return cols.groupBy("process_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        of = lambda name: (F.col("stage_name") == stage) & (kind == name)
+        folds += [
+            F.min(F.when(of("start"), F.col("ts"))).alias(f"{stage}_start"),
+            F.max(F.when(of("finish"), F.col("ts"))).alias(f"{stage}_end"),
+            F.max(F.when(of("error"), F.struct("ts", "seq", "error")))["error"].alias(f"{stage}_error"),
+        ]
+    state = events.groupBy("process_id").agg(F.bool_or(kind == "seed").alias("seeded"), F.max("ts").alias("seen"), *folds)
+    flags = [
+        state_of(stage).alias(f"{stage}_{state_of.__name__}")
+        for stage in STAGES
+        for state_of in (states.pending, states.touched, states.finished, states.succeeded)
+    ]
+    return state.filter("seeded").select("process_id", "seen", (~states.touched(FETCH)).alias("fetch_unstarted"), *flags).select(
+        "process_id", next_stage().alias("ready_for"), "seen"
     )
 
 

@@ -54,6 +54,13 @@ def test_readiness_stream_equals_batch_and_survives_restart(spark):
     assert got == want == {"a": "core_executor", "b": None}
 
 
+def test_readiness_stays_in_the_jvm(spark, tmp_path):
+    schema = "process_id string, stage_name string, kind string, ts timestamp, error string, seq bigint"
+    updates = readiness_stream.readiness_updates(spark.readStream.schema(schema).parquet(str(tmp_path)))
+    plan = updates._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_selection_stream_emits_each_triple_once(spark):
     root = tempfile.mkdtemp(prefix="runledger-stream-")
     header = "\t".join(FEED_COLUMNS)
