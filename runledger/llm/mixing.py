@@ -16,6 +16,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.llm.columns import set_aside
 from runledger.session import saved
 
 WORD = "[^\\x20\\x09-\\x0D]+"  # runs of anything but ASCII white space
@@ -125,9 +126,9 @@ def mix_documents(
     source is summed over whole sources.
     """
     results = ("size", "source_size", "target", "copies")
-    columns = [c for c in docs.columns if c not in results]
+    aside, back = set_aside([c for c in docs.columns if c not in results])
     rows = docs.select(
-        F.struct(*columns).alias("row"),
+        *aside,
         word_count(F.col(text_col)).alias("size"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("_source"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("_pick"),
@@ -171,5 +172,6 @@ def mix_documents(
     return (
         rows.withColumn("_ahead", F.sum("size").over(in_block))
         .join(plan, ["_source", "_block"])
-        .select("row.*", "size", "source_size", "target", copies.alias("copies"))
+        .withColumn("copies", copies)
+        .select(*back, "size", "source_size", "target", "copies")
     )

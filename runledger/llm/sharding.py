@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.llm.columns import set_aside
+
 # A key jumps ln(shards) times on average; more than this many jumps has a
 # chance far below one in 10**60 for any number of shards that fits an int.
 MAX_JUMPS = 128
@@ -48,9 +50,9 @@ def assign_shards(docs: DataFrame, shards: int, key_col: str = "doc_id", spread_
     no task sorts a whole shard.  Where one key may hold very many rows, name
     columns that tell them apart in ``spread_by``.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    aside, back = set_aside([c for c in docs.columns if c not in ("shard", "slot")])
     placed = docs.select(
-        F.struct(*columns).alias("row"),
+        *aside,
         F.col(key_col).alias("key"),
         jump_shard(F.col(key_col), shards).alias("shard"),
         F.pmod(F.xxhash64(key_col, *spread_by, F.lit("block")), F.lit(BLOCKS)).cast("int").alias("block"),
@@ -63,5 +65,5 @@ def assign_shards(docs: DataFrame, shards: int, key_col: str = "doc_id", spread_
     return (
         placed.withColumn("number", F.row_number().over(in_block))
         .join(offsets, ["shard", "block"])
-        .select("row.*", "shard", (F.col("ahead") + F.col("number") - 1).cast("long").alias("slot"))
+        .select(*back, "shard", (F.col("ahead") + F.col("number") - 1).cast("long").alias("slot"))
     )

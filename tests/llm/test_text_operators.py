@@ -15,11 +15,11 @@ from runledger.llm import (
 
 WORDS = "the of and River stone Über blue 42 cloud-like naïve sky river tree".split()
 # Clashing and extra columns that the operators have to live with.
-COLUMNS = "doc_id bigint, text string, source string, size string, shard string, id string, n_words string"
+COLUMNS = "doc_id bigint, text string, source string, size string, shard string, id string, n_words string, before string, key string"
 
 
 def made_up_docs(spark, rows):
-    return spark.createDataFrame([(i, t, s, "x", "y", "z", "w") for i, t, s in rows], COLUMNS)
+    return spark.createDataFrame([(i, t, s, "x", "y", "z", "w", "b", "k") for i, t, s in rows], COLUMNS)
 
 
 @pytest.fixture(scope="module")
