@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm import (
-    decontamination, exact_dedup, html_extraction, language_id, mixing, sharding, simhash_dedup, token_counts, web_archives,
+    decontamination, exact_dedup, html_extraction, language_id, license_scan, mixing, phrase_mining, sharding, simhash_dedup,
+    token_counts, vector_clusters, web_archives,
 )
 
 SHARDS = 8
@@ -94,3 +95,31 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_archives.read_archives(archives, with_payload=False).select(
         F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "url"
     )
+
+
+def license_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's license names and notices: how many names, where they stand, and which licenses they mean."""
+    names, notices = license_scan.LICENSE_NAMES, license_scan.LICENSE_NOTICES
+    found = license_scan.scan_licenses(table(spark, tables_dir, "documents"), names + notices)
+    by_name = F.filter("spans", lambda s: s["template"] < len(names))
+    return found.withColumn("by_name", by_name).select(
+        "doc_id", "n_words", F.size("by_name").cast("long").alias("n_base"),
+        F.array_min("by_name.first_word").cast("long").alias("first_word"),
+        F.array_max("by_name.first_word").cast("long").alias("last_word"),
+        _listed("by_name.label").alias("base_labels"), _listed("spans.label").alias("labels"),
+        F.coalesce(F.array_max("spans.share"), F.lit(0.0)).alias("score"), "spans",
+    )
+
+
+def _listed(values: str) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.col(values))), ",")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's best phrases of two to four words."""
+    return phrase_mining.mine_phrases(table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster and its distance to the centre."""
+    return vector_clusters.cluster_vectors(table(spark, tables_dir, "embeddings"))
