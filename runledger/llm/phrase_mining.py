@@ -6,14 +6,16 @@ entry.  The merged stripes give everything that scoring needs: an entry is the
 count of a longer phrase, the sum of a stripe is the count of its prefix, and
 its largest entry tells whether a longer phrase covers the prefix.
 
-Most words and pairs are too rare to be part of a phrase.  Two earlier passes
-mark those that may be frequent in a bitmap.  Next words that can't be frequent
-share one entry of the stripe, so sums stay exact.
+Most runs of words are too rare to be part of a phrase.  Earlier passes mark
+the words, then pairs, then triples that may be frequent in a bitmap.  Next
+words that can't be part of a frequent phrase share one entry of the stripe, so
+sums stay exact.
 """
 
 from __future__ import annotations
 
 import sys
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ LONGEST = 4  # words of a phrase
 BITMAP_BITS = 32768  # bits of one bitmap of Spark's bitmap functions (4 KB)
 BITS_PER_PHRASE = 16
 MAX_BITMAPS = 65536  # 256 MB; with more frequent phrases, more rare ones get into the stripes
+BYTES_PER_CELL = 8  # of text; about as many counters as words
 PARTS = 64  # of a language, ranked apart
 BUFFER = 1 << 20  # words counted at once
 VOCABULARY = 1 << 21  # different words held at once; three word numbers fit 63 bits
@@ -67,15 +70,11 @@ def hashes(names: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
 
 
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def joined_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(29)))
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def with_language(h: np.ndarray, lang: str) -> np.ndarray:
-    return h ^ np.uint64(xxhash.xxh64_intdigest(lang))
-
-
 class Buffer:
     """Words of one language on their way to being counted."""
 
@@ -113,43 +112,67 @@ def buffers(batches):
         yield lang, rest.words, np.concatenate(rest.parts)
 
 
-def _is_marked(bits: np.ndarray | None, h: np.ndarray) -> np.ndarray:
-    if bits is None:
-        return np.ones(len(h), bool)
-    cells = h & np.uint64(len(bits) * 8 - 1)
-    return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
+def possible(lang: str, words: Words, numbers: np.ndarray, bitmaps: list) -> tuple[list[np.ndarray], np.ndarray]:
+    """For one word, two words and so on: whether the words from each place on are marked in the bitmap of that length.
+
+    The last item is for runs one word longer than the longest bitmap's, with
+    both shorter runs marked; their hashes come with it.
+    """
+    word_hashes = (hashes(words.names) ^ np.uint64(xxhash.xxh64_intdigest(lang)))[numbers]
+    h, may, found = word_hashes, numbers > 0, []
+    for length, bitmap in enumerate(bitmaps, 1):
+        bits = bitmap.value
+        cells = h & np.uint64(len(bits) * 8 - 1)
+        may = may & ((bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0)
+        found.append(may)
+        may = may[:-1] & may[1:]
+        h = joined_hashes(h[:-1], word_hashes[length:])
+    return [*found, may], h
 
 
-def count_hashes(pairs: bool, word_bits):
-    """Task code: hashes of words, or of pairs of marked words, with their counts."""
+def hit_cells(bitmaps: list, cells: int, min_count: int):
+    """Task code: the cells that runs of words hit, up to ``min_count`` times each, as the low 16 bits for each range of cells."""
 
     def run(batches):
         for lang, words, numbers in buffers(batches):
-            h = with_language(hashes(words.names), lang)
-            marked = _is_marked(word_bits and word_bits.value, h)
-            marked[0] = False
-            here, after = numbers[: 1 - LONGEST], numbers[1 : 2 - LONGEST]
-            if pairs:
-                both = marked[here] & marked[after]
-                found, n = np.unique(here[both] * VOCABULARY + after[both], return_counts=True)
-                found = pair_hashes(h[found // VOCABULARY], h[found % VOCABULARY])
-            else:
-                n = np.bincount(here, minlength=len(words))
-                n[0] = 0
-                found, n = h[n > 0], n[n > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["h", "n"])
+            may, h = possible(lang, words, numbers, bitmaps)
+            size = len(numbers) - LONGEST + 1
+            hit, n = np.unique(h[:size][may[-1][:size]] & np.uint64(cells - 1), return_counts=True)
+            hit = np.repeat(hit, np.minimum(n, min_count))
+            ranges, starts = np.unique(hit >> np.uint64(16), return_index=True)
+            low = hit.astype(np.uint16).tobytes()
+            offsets = pa.array(np.r_[starts, len(hit)] * 2, pa.int32())
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(ranges), [None, offsets.buffers()[1], pa.py_buffer(low)])
+            yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), packed], ["range", "low"])
 
     return run
 
 
-def frequent(texts: DataFrame, min_count: int, word_bits=None):
-    """A broadcast bitmap that marks all words, or pairs of marked words, that occur at least ``min_count`` times."""
-    counted = texts.mapInArrow(count_hashes(word_bits is not None, word_bits), "h long, n long")
-    often = saved(counted.groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("h"), "frequent-phrases")
-    bitmaps = min(MAX_BITMAPS, 1 << (often.count() * BITS_PER_PHRASE // BITMAP_BITS).bit_length())
-    cell = F.col("h").bitwiseAND(F.lit(bitmaps * BITMAP_BITS - 1))
+def often_hit(min_count: int):
+    """Task code: the cells with at least ``min_count`` hits, from rows sorted by range."""
+
+    def cells_of(number, parts):
+        hit, n = np.unique(np.frombuffer(b"".join(parts), np.uint16), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array((number << 16) + hit[n >= min_count].astype(np.int64))], ["cell"])
+
+    def run(batches):
+        rows = ((r, low) for b in batches for r, low in zip(b.column("range").to_pylist(), b.column("low").to_pylist()))
+        for number, same in groupby(rows, key=lambda r: r[0]):
+            yield cells_of(number, [low for _, low in same])
+
+    return run
+
+
+def frequent(texts: DataFrame, min_count: int, cells: int, bitmaps: list):
+    """A broadcast bitmap of the runs of words, one longer than those of the last of ``bitmaps``, that may occur ``min_count`` times."""
+    hits = texts.mapInArrow(hit_cells(bitmaps, cells, min_count), "range long, low binary")
+    often = saved(
+        hits.repartition("range").sortWithinPartitions("range").mapInArrow(often_hit(min_count), "cell long"), "frequent-phrases"
+    )
+    size = min(MAX_BITMAPS, 1 << (often.count() * BITS_PER_PHRASE // BITMAP_BITS).bit_length(), cells // BITMAP_BITS)
+    cell = F.col("cell").bitwiseAND(F.lit(size * BITMAP_BITS - 1))
     rows = often.groupBy(F.shiftright(cell, 15).alias("bitmap")).agg(F.bitmap_construct_agg(cell.bitwiseAND(F.lit(BITMAP_BITS - 1))).alias("bits"))
-    bits = np.zeros((bitmaps, BITMAP_BITS // 8), np.uint8)
+    bits = np.zeros((size, BITMAP_BITS // 8), np.uint8)
     for r in rows.toLocalIterator():
         bits[r["bitmap"]] = np.frombuffer(bytes(r["bits"]), np.uint8)
     return texts.sparkSession.sparkContext.broadcast(bits.reshape(-1))
@@ -169,27 +192,22 @@ def _tally(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 STRIPE = "lang string, prefix string, next array<struct<word:string,n:bigint>>"
 
 
-def build_stripes(word_bits, pair_bits):
+def build_stripes(bitmaps: list):
     """Task code: for every prefix that may be frequent, how often each next word follows; '' stands for all others."""
 
     def run(batches):
         for lang, words, numbers in buffers(batches):
-            h = with_language(hashes(words.names), lang)
-            marked = _is_marked(word_bits.value, h)
-            marked[0] = False
-            pair = marked[numbers[:-1]] & marked[numbers[1:]]
-            pair[pair] = _is_marked(pair_bits.value, pair_hashes(h[numbers[:-1][pair]], h[numbers[1:][pair]]))
+            marked, _ = possible(lang, words, numbers, bitmaps)
             size = len(numbers) - LONGEST + 1
             names = np.array([w.decode() for w in words.names], object)
             names[0] = ""
             # The empty prefix counts all words.
             yield _stripes(lang, np.array([""], object), [0], np.array([""], object), np.array([np.count_nonzero(numbers[:size])]))
-            here = marked[numbers[:size]]
             for length in range(1, LONGEST):
-                places = np.flatnonzero(here)
-                goes_on = pair[places + length - 1]
-                columns = [numbers[places + i] for i in range(length)] + [np.where(goes_on, numbers[places + length], 0)]
+                places = np.flatnonzero(marked[length - 1][:size])
                 if len(places):
+                    following = np.where(marked[length][places], numbers[places + length], 0)
+                    columns = [numbers[places + i] for i in range(length)] + [following]
                     first, n = _tally(columns)
                     cells = [c[first] for c in columns]
                     starts = np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in cells[:-1]], axis=0)])
@@ -197,7 +215,6 @@ def build_stripes(word_bits, pair_bits):
                     for c in cells[1:-1]:
                         prefix = prefix + " " + names[c[starts]]
                     yield _stripes(lang, prefix, starts, names[cells[-1]], n)
-                here = here & pair[length - 1 : length - 1 + size]
 
     return run
 
@@ -232,9 +249,12 @@ def mine_phrases(
     frequent phrase the result is empty.  Other columns are not read.
     """
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(lang_col, F.lit("und")).alias("lang"))
-    word_bits = frequent(texts, min_count)
-    pair_bits = frequent(texts, min_count, word_bits)
-    stripes = texts.mapInArrow(build_stripes(word_bits, pair_bits), STRIPE)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cells = max(BITMAP_BITS * 2, 1 << (size // BYTES_PER_CELL).bit_length())
+    bitmaps = []
+    for _ in range(1, LONGEST):
+        bitmaps.append(frequent(texts, min_count, cells, bitmaps[:]))
+    stripes = texts.mapInArrow(build_stripes(bitmaps), STRIPE)
     # Merged entry by entry rather than whole, as the stripe of a very common word may not fit one task.
     entries = saved(
         stripes.select("lang", "prefix", F.inline("next")).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n")), "phrase-stripes"
