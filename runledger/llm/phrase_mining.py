@@ -15,7 +15,8 @@ sums stay exact.
 from __future__ import annotations
 
 import sys
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ LONGEST = 4  # words of a phrase
 BITMAP_BITS = 32768  # bits of one bitmap of Spark's bitmap functions (4 KB)
 BITS_PER_PHRASE = 16
 MAX_BITMAPS = 65536  # 256 MB; with more frequent phrases, more rare ones get into the stripes
+RANGE_BITS = 20  # of a cell's number within the range of cells that one task counts at once
 BYTES_PER_CELL = 8  # of text; about as many counters as words
 PARTS = 64  # of a language, ranked apart
 BUFFER = 1 << 20  # words counted at once
@@ -131,7 +133,10 @@ def possible(lang: str, words: Words, numbers: np.ndarray, bitmaps: list) -> tup
 
 
 def hit_cells(bitmaps: list, cells: int, min_count: int):
-    """Task code: the cells that runs of words hit, up to ``min_count`` times each, as the low 16 bits for each range of cells."""
+    """Task code: the cells that runs of words hit, up to ``min_count`` times each, one row for each range of cells.
+
+    Within a range, the cells' lower two bytes come first and their third bytes after them, which compresses well.
+    """
 
     def run(batches):
         for lang, words, numbers in buffers(batches):
@@ -139,11 +144,11 @@ def hit_cells(bitmaps: list, cells: int, min_count: int):
             size = len(numbers) - LONGEST + 1
             hit, n = np.unique(h[:size][may[-1][:size]] & np.uint64(cells - 1), return_counts=True)
             hit = np.repeat(hit, np.minimum(n, min_count))
-            ranges, starts = np.unique(hit >> np.uint64(16), return_index=True)
-            low = hit.astype(np.uint16).tobytes()
-            offsets = pa.array(np.r_[starts, len(hit)] * 2, pa.int32())
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(ranges), [None, offsets.buffers()[1], pa.py_buffer(low)])
-            yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), packed], ["range", "low"])
+            ranges, starts = np.unique(hit >> np.uint64(RANGE_BITS), return_index=True)
+            within = hit & np.uint64((1 << RANGE_BITS) - 1)
+            low, high = within.astype(np.uint16), (within >> np.uint64(16)).astype(np.uint8)
+            packed = [low[a:b].tobytes() + high[a:b].tobytes() for a, b in pairwise([*starts, len(hit)])]
+            yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), pa.array(packed, pa.binary())], ["range", "cells"])
 
     return run
 
@@ -151,21 +156,23 @@ def hit_cells(bitmaps: list, cells: int, min_count: int):
 def often_hit(min_count: int):
     """Task code: the cells with at least ``min_count`` hits, from rows sorted by range."""
 
-    def cells_of(number, parts):
-        hit, n = np.unique(np.frombuffer(b"".join(parts), np.uint16), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array((number << 16) + hit[n >= min_count].astype(np.int64))], ["cell"])
-
     def run(batches):
-        rows = ((r, low) for b in batches for r, low in zip(b.column("range").to_pylist(), b.column("low").to_pylist()))
+        rows = ((r, part) for b in batches for r, part in zip(b.column("range").to_pylist(), b.column("cells").to_pylist()))
         for number, same in groupby(rows, key=lambda r: r[0]):
-            yield cells_of(number, [low for _, low in same])
+            hits = np.zeros(1 << RANGE_BITS, np.int64)
+            for _, part in same:
+                low = np.frombuffer(part, np.uint16, len(part) // 3)
+                high = np.frombuffer(part, np.uint8, offset=2 * len(low))
+                cells, n = np.unique(low + (high.astype(np.int64) << 16), return_counts=True)
+                hits[cells] += n
+            yield pa.RecordBatch.from_arrays([pa.array((number << RANGE_BITS) + np.flatnonzero(hits >= min_count))], ["cell"])
 
     return run
 
 
 def frequent(texts: DataFrame, min_count: int, cells: int, bitmaps: list):
     """A broadcast bitmap of the runs of words, one longer than those of the last of ``bitmaps``, that may occur ``min_count`` times."""
-    hits = texts.mapInArrow(hit_cells(bitmaps, cells, min_count), "range long, low binary")
+    hits = texts.mapInArrow(hit_cells(bitmaps, cells, min_count), "range long, cells binary")
     often = saved(
         hits.repartition("range").sortWithinPartitions("range").mapInArrow(often_hit(min_count), "cell long"), "frequent-phrases"
     )
@@ -189,11 +196,14 @@ def _tally(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return first, n
 
 
-STRIPE = "lang string, prefix string, next array<struct<word:string,n:bigint>>"
+STRIPE = "lang string, length int, prefix string, next array<struct<word:string,n:bigint>>"
 
 
 def build_stripes(bitmaps: list):
-    """Task code: for every prefix that may be frequent, how often each next word follows; '' stands for all others."""
+    """Task code: stripes in which every place in a text counts once, with the longest prefix that may be frequent.
+
+    '' stands for all next words with which the phrase can't be frequent.
+    """
 
     def run(batches):
         for lang, words, numbers in buffers(batches):
@@ -202,11 +212,13 @@ def build_stripes(bitmaps: list):
             names = np.array([w.decode() for w in words.names], object)
             names[0] = ""
             # The empty prefix counts all words.
-            yield _stripes(lang, np.array([""], object), [0], np.array([""], object), np.array([np.count_nonzero(numbers[:size])]))
+            yield _stripes(lang, 0, np.array([""], object), [0], np.array([""], object), np.array([np.count_nonzero(numbers[:size])]))
             for length in range(1, LONGEST):
-                places = np.flatnonzero(marked[length - 1][:size])
+                goes_on = marked[length][:size]
+                here = marked[length - 1][:size]
+                places = np.flatnonzero(here if length == LONGEST - 1 else here & ~goes_on)
                 if len(places):
-                    following = np.where(marked[length][places], numbers[places + length], 0)
+                    following = np.where(goes_on[places], numbers[places + length], 0)
                     columns = [numbers[places + i] for i in range(length)] + [following]
                     first, n = _tally(columns)
                     cells = [c[first] for c in columns]
@@ -214,15 +226,37 @@ def build_stripes(bitmaps: list):
                     prefix = names[cells[0][starts]]
                     for c in cells[1:-1]:
                         prefix = prefix + " " + names[c[starts]]
-                    yield _stripes(lang, prefix, starts, names[cells[-1]], n)
+                    yield _stripes(lang, length, prefix, starts, names[cells[-1]], n)
 
     return run
 
 
-def _stripes(lang, prefix, starts, following, n) -> pa.RecordBatch:
+def _stripes(lang, length, prefix, starts, following, n) -> pa.RecordBatch:
     entries = pa.StructArray.from_arrays([pa.array(following, pa.string()), pa.array(n, pa.int64())], ["word", "n"])
     stripes = pa.ListArray.from_arrays(pa.array([*starts, len(n)], pa.int32()), entries)
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(prefix)), pa.array(prefix, pa.string()), stripes], ["lang", "prefix", "next"])
+    columns = [pa.array([lang] * len(prefix)), pa.array([length] * len(prefix), pa.int32()), pa.array(prefix, pa.string()), stripes]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "length", "prefix", "next"])
+
+
+def merged_stripes(stripes: DataFrame) -> DataFrame:
+    """All stripes with their full counts, one row per entry: ``lang``, ``prefix``, ``word``, ``n``.
+
+    Merged entry by entry rather than whole, as the stripe of a very common
+    word may not fit one task.  What a stripe adds up to is the entry of its
+    last word in the stripe of the words before.
+    """
+    merged = saved(
+        stripes.select("lang", "length", "prefix", F.inline("next")).groupBy("lang", "length", "prefix", "word").agg(F.sum("n").alias("n")),
+        "merged-stripes",
+    )
+    entries = ["lang", "prefix", "word", "n"]
+    levels = [merged.filter(F.col("length") == LONGEST - 1).select(entries)]
+    for length in range(LONGEST - 2, 0, -1):
+        longer = levels[-1].groupBy("lang", "prefix").agg(F.sum("n").alias("n")).select(
+            "lang", F.substring_index("prefix", " ", length).alias("prefix"), F.substring_index("prefix", " ", -1).alias("word"), "n"
+        )
+        levels.append(merged.filter(F.col("length") == length).select(entries).unionByName(longer))
+    return saved(reduce(DataFrame.unionByName, levels, merged.filter("length = 0").select(entries)), "phrase-stripes")
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -255,10 +289,7 @@ def mine_phrases(
     for _ in range(1, LONGEST):
         bitmaps.append(frequent(texts, min_count, cells, bitmaps[:]))
     stripes = texts.mapInArrow(build_stripes(bitmaps), STRIPE)
-    # Merged entry by entry rather than whole, as the stripe of a very common word may not fit one task.
-    entries = saved(
-        stripes.select("lang", "prefix", F.inline("next")).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n")), "phrase-stripes"
-    )
+    entries = merged_stripes(stripes)
     totals = saved(
         entries.groupBy("lang", "prefix")
         .agg(F.sum("n").alias("n"), F.max(F.when(F.col("word") != "", F.col("n"))).alias("longer"))
