@@ -53,7 +53,7 @@ def _lookup_one(df: DataFrame, column: str) -> DataFrame:
 
 def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger as JSON records keyed by column name, NULLs included."""
-    return tbl.export_records(_t(spark, tables_dir, "ledger"))
+    return tbl.write_records(tbl.export_records(_t(spark, tables_dir, "ledger")), shared_dir(spark, "ledger-records"))
 
 
 def list_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,8 +216,8 @@ def read_run_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed lines whose field count differs from their header's."""
-    return feeds.rejected_feed_rows(_t(spark, tables_dir, "feed_lines"))
+    """Feed lines whose field count differs from their header's, from the quarantine table they are written to."""
+    return saved(feeds.rejected_feed_rows(_t(spark, tables_dir, "feed_lines")), "rejected-feed-rows")
 
 
 def normalize_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,15 +317,16 @@ def _pass_inputs(spark, tables_dir):
 
 
 def selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processes one selection pass opens."""
-    return selection_pass.selection_job(*_pass_inputs(spark, tables_dir), DEFAULT_NOW)
+    """The processes one selection pass opens; the tables it changes go to the shared folder."""
+    out = selection_pass.run_selection_pass(spark, *_pass_inputs(spark, tables_dir), DEFAULT_NOW, shared_dir(spark, "selection-pass"))
+    return spark.read.parquet(out["processes"]).select(*selection_pass.PROCESS_COLUMNS)
 
 
 def open_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger after one selection pass."""
+    """The ledger after one selection pass, written to a new table."""
     feed_lines, rules, ledger, accounts = _pass_inputs(spark, tables_dir)
     processes = selection_pass.selection_job(feed_lines, rules, ledger, accounts, DEFAULT_NOW)
-    return selection_pass.open_processes(ledger, processes)
+    return saved(selection_pass.open_processes(ledger, processes), "next-ledger")
 
 
 def unpivot_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,14 +418,14 @@ def _context(spark, tables_dir):
 
 
 def analysis_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An analysis document for every process with a recorded bundle and known pipeline."""
-    attrs = _t(spark, tables_dir, "process_attrs")
-    resolved, _ = _context(spark, tables_dir)
-    wide = attributes.pivot_attributes(attrs).filter(F.col("gzip_analysis_file").isNotNull())
-    rules = resolved.filter(F.col("error").isNull()).select(
-        "process_id", F.col("pipeline_name").alias("resolved_pipeline"), "version"
+    """An analysis document for every process ready for submission."""
+    ready = stages.ready_for_submission(_t(spark, tables_dir, "process_stages"))
+    described = ready.select("process_id", "selection_id").join(
+        attributes.pivot_attributes(_t(spark, tables_dir, "process_attrs")).drop("selection_id"), "process_id", "left"
     )
-    return documents.analysis_documents(wide.join(rules, "process_id"), DEFAULT_NOW)
+    versions = _t(spark, tables_dir, "pipelines").groupBy(F.lower("pipeline_name").alias("_name")).agg(F.max("version").alias("version"))
+    described = described.join(versions, F.lower("pipeline_name") == F.col("_name"), "left")
+    return documents.analysis_documents(described, DEFAULT_NOW)
 
 
 def templated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,8 +456,8 @@ def templated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     return wide.select(
         "process_id",
-        documents.filled_template(documents.DEFAULT_ANALYSIS_TEMPLATE, analysis).alias("document"),
-        documents.filled_template(documents.DEFAULT_SUBMISSION_TEMPLATE, submission).alias("submission_document"),
+        documents.filled_template(documents.BUNDLE_TEMPLATE, analysis).alias("document"),
+        documents.filled_template(documents.SUBMISSION_TEMPLATE, submission).alias("submission_document"),
     )
 
 
@@ -525,9 +526,10 @@ def rearm_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rule resubmitted as a request, validated and given a fresh id."""
+    """Every rule resubmitted as a request, validated and given a fresh id; the next rules and the rejects are written."""
     rules = _t(spark, tables_dir, "selections")
-    return registry.register_rules(rules, rules.withColumn("request_id", F.col("selection_id")))
+    requests = rules.withColumn("request_id", F.col("selection_id"))
+    return registry.write_registration(rules, requests, DEFAULT_NOW, shared_dir(spark, "rule-requests"))
 
 
 def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -542,9 +544,9 @@ def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- data quality ---------------------------------------------------------
 
 def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows breaking required columns or primary keys, counted per table and problem."""
+    """Rows breaking required columns or primary keys, counted per table and problem; clean and bad rows are written apart."""
     names = ["selections", "ledger", "process_stages", "process_attrs", "accounts"]
-    return quality.validate_tables({n: _t(spark, tables_dir, n) for n in names})
+    return quality.write_validated({n: _t(spark, tables_dir, n) for n in names}, shared_dir(spark, "validated-tables"))
 
 
 def feed_hub_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

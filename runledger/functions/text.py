@@ -67,6 +67,11 @@ def xml_escape(col: Column | str) -> Column:
     return c
 
 
+def utc_clock(time) -> Column:
+    """The UTC wall-clock time of ``time``, whatever the session's time zone."""
+    return F.to_utc_timestamp(F.lit(time).cast("timestamp"), F.current_timezone()).cast("timestamp_ntz")
+
+
 def utc_text(now, pattern: str) -> Column:
     """``now`` as text in UTC, whatever the session's time zone."""
-    return F.date_format(F.to_utc_timestamp(F.lit(now).cast("timestamp"), F.current_timezone()), pattern)
+    return F.date_format(utc_clock(now), pattern)

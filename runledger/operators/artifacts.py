@@ -24,43 +24,35 @@ def select_artifacts(files: DataFrame, context: DataFrame) -> DataFrame:
     published name is the process name plus the source's suffix and its slot
     counts the earlier summaries present.
     """
-    members = context.select(
-        "process_id",
-        "drop_empty",
+    spec = context.select(
+        "process_id", "drop_empty", "name",
         F.transform("members", lambda m: fill(m, _placeholders())).alias("_members"),
+        F.transform("summaries", lambda s: F.struct(fill(s["source"], _placeholders()).alias("source"), s["suffix"].alias("suffix"))).alias("_summaries"),
     )
-    member_rows = (
-        files.join(members, "process_id")
-        .filter(
-            F.exists("_members", lambda m: (F.col("rel_path") == m) | F.col("rel_path").startswith(F.concat(m, F.lit("/"))))
-            & ~(F.coalesce(F.col("drop_empty"), F.lit(False)) & (F.col("size") == 0))
-        )
-        .select(
-            "process_id", "rel_path", F.lit("member").alias("role"),
-            F.lit(None).cast("string").alias("published_name"), F.lit(None).cast("int").alias("slot"),
-        )
-    )
-    summaries = context.select(
-        "process_id", "name", "base", F.posexplode("summaries").alias("_idx", "_s")
-    ).select(
-        "process_id",
-        "_idx",
-        fill(F.col("_s.source"), _placeholders()).alias("rel_path"),
-        F.concat(F.col("name"), F.col("_s.suffix")).alias("published_name"),
+    path = F.col("rel_path")
+    is_member = F.exists("_members", lambda m: (path == m) | path.startswith(F.concat(m, F.lit("/")))) & ~(
+        F.coalesce(F.col("drop_empty"), F.lit(False)) & (F.col("size") == 0)
     )
-    slot = F.dense_rank().over(Window.partitionBy("process_id").orderBy("_idx"))
-    summary_rows = (
-        summaries.join(files.select("process_id", "rel_path"), ["process_id", "rel_path"])
-        .withColumn("slot", slot.cast("int"))
-        .select("process_id", "rel_path", F.lit("summary").alias("role"), "published_name", "slot")
+    places = F.filter(F.transform("_summaries", lambda s, i: F.when(s["source"] == path, i)), lambda i: i.isNotNull())
+    # A file has a place of its own for each role: NULL as a member, and its number in the list as a summary.
+    roles = F.concat(F.when(is_member, F.array(F.lit(None).cast("int"))).otherwise(F.array().cast("array<int>")), places)
+    is_summary = F.col("_place").isNotNull()
+    slot = F.dense_rank().over(Window.partitionBy("process_id", is_summary).orderBy("_place"))
+    return files.join(spec, "process_id").select("process_id", "rel_path", "name", "_summaries", F.explode(roles).alias("_place")).select(
+        "process_id", "rel_path", F.when(is_summary, "summary").otherwise("member").alias("role"),
+        F.concat("name", F.get("_summaries", F.col("_place"))["suffix"]).alias("published_name"),
+        F.when(is_summary, slot).cast("int").alias("slot"),
     )
-    return member_rows.unionByName(summary_rows)
 
 
 def required_artifacts(context: DataFrame) -> DataFrame:
-    """The bundle and the first summary every process must have, by published name."""
-    bundle = F.concat(F.col("name"), F.lit("_analysis_"), F.col("pipeline_name"), F.lit("_all.tar.gz"))
-    first_summary = F.concat(F.col("name"), F.get(F.col("summaries"), 0)["suffix"])
+    """The bundle and the first summary every process must have, by published name.
+
+    A process without a sample accession can't have published either, so both are still asked for.
+    """
+    name = F.coalesce("name", F.concat("process_id", F.lit("_")))
+    bundle = F.concat(name, F.lit("_analysis_"), F.col("pipeline_name"), F.lit("_all.tar.gz"))
+    first_summary = F.concat(name, F.get(F.col("summaries"), 0)["suffix"])
     return context.select("process_id", F.explode(F.array_compact(F.array(bundle, first_summary))).alias("file_name"))
 
 
@@ -207,9 +199,9 @@ def missing_artifacts_sql(context_sql: str) -> str:
     return f"""
 WITH c AS ({context_sql}),
 req AS (
-  SELECT process_id, name || '_analysis_' || pipeline_name || '_all.tar.gz' AS file_name FROM c WHERE name IS NOT NULL
+  SELECT process_id, coalesce(name, process_id || '_') || '_analysis_' || pipeline_name || '_all.tar.gz' AS file_name FROM c
   UNION ALL
-  SELECT process_id, name || summaries[1].suffix FROM c WHERE name IS NOT NULL AND summaries[1].suffix IS NOT NULL
+  SELECT process_id, coalesce(name, process_id || '_') || summaries[1].suffix FROM c WHERE summaries[1].suffix IS NOT NULL
 ),
 s AS (SELECT process_id, rel_path AS file_name, max(size) AS size FROM result_files GROUP BY 1, 2)
 SELECT * FROM (

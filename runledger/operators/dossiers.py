@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import states
 from runledger.functions.text import non_empty
+from runledger.operators.ledger import first_records
 from runledger.schemas import STAGES
 
 SCHEMA = (
@@ -28,8 +29,7 @@ def process_dossiers(
     have; ``state`` is that stage's, or 'missing' without a row for it.  Each
     table is reduced to one row per process before it is joined.
     """
-    columns = ["datahub", "run_accession", "selection_id", "analysis_id", "submission_id"]
-    processes = ledger.groupBy("process_id").agg(F.min_by(F.struct(*columns), "process_report_id").alias("p")).select("process_id", "p.*")
+    processes = first_records(ledger, "datahub", "run_accession", "selection_id", "analysis_id", "submission_id")
     place = F.array_position(F.array(*map(F.lit, STAGES)), F.col("stage_name")).alias("place")
     row = F.struct(place, "stage_name", "stage_start", "stage_end", "stage_error", states.state_name().alias("state"))
     staged = stages.filter(F.col("stage_name").isin(STAGES)).groupBy("process_id").agg(F.sort_array(F.collect_list(row)).alias("_stages"))

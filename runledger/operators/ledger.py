@@ -14,6 +14,12 @@ from runledger.functions import states
 from runledger.schemas import ARCHIVE, RESULT_SLOTS
 
 
+def first_records(ledger: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each process's row with the smallest report id; a row without one counts if there is no other."""
+    order = F.struct(F.col("process_report_id").isNull(), "process_report_id")
+    return ledger.groupBy("process_id").agg(F.min_by(F.struct(*columns), order).alias("first")).select("process_id", "first.*")
+
+
 def record_accessions(ledger: DataFrame, parsed_receipts: DataFrame) -> DataFrame:
     """Store analysis and submission accessions from receipts, each independently."""
     new = parsed_receipts.groupBy("process_id").agg(

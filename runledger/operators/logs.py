@@ -15,7 +15,7 @@ from runledger.schemas import EXECUTE, FETCH
 
 JOB_KEY = ["stage_name", "process_id", "job_id"]
 SUCCESS_LINE = "Successfully completed."
-EXIT_PATTERN = r"^Exited with exit code ([0-9]+)\.$"
+EXIT_PATTERN = r"^Exited with exit code ([0-9]+)\.\z"
 
 
 def _out_lines(log_lines: DataFrame) -> DataFrame:
@@ -86,10 +86,8 @@ _TIME_FIELDS = {"started": r"^Started ", "ended": r"^Results reported "}
 def _timestamp(label: str) -> tuple[Column, Column]:
     line = F.col("line")
     pattern = label + _DATE
-    text = F.concat_ws(
-        " ", *[F.regexp_extract(line, pattern, i) for i in (1, 2, 3, 4)]
-    )
-    value = F.when(line.rlike(pattern), F.try_to_timestamp(text, F.lit("MMM d HH:mm:ss yyyy")))
+    text = F.concat_ws(" ", *[F.regexp_extract(line, pattern, i) for i in (1, 2, 3, 4)], F.lit("+0000"))  # logs are in UTC
+    value = F.when(line.rlike(pattern), F.try_to_timestamp(text, F.lit("MMM d HH:mm:ss yyyy Z")))
     return line.rlike(label + r"(?:at|on) "), value
 
 
@@ -140,8 +138,8 @@ def error_lines(log_lines: DataFrame, exit_codes: DataFrame) -> DataFrame:
 
     The lines before flagged ones are picked from the log by their (file, line
     number) and then attached, so a very long log is never sorted in one task,
-    and only these few lines are ever the build side of a join.  Repeated copies of a
-    line collapse in the final per-(file, line) reduction.
+    and only these few lines are ever the build side of a join.  A line is
+    either in an output or in an error log, so the two kinds never overlap.
     """
     lines = log_lines.select("file_name", "line_no", "line", "stream", *JOB_KEY)
     flagged = lines.filter((F.col("stream") == "out") & F.lower("line").contains("error")).select(
@@ -158,11 +156,7 @@ def error_lines(log_lines: DataFrame, exit_codes: DataFrame) -> DataFrame:
         .join(failed, JOB_KEY, "left_semi")
         .select("file_name", "line_no", "line", F.lit(None).cast("string").alias("context"))
     )
-    return (
-        with_context.unionByName(err)
-        .groupBy("file_name", "line_no")
-        .agg(F.max("line").alias("line"), F.max("context").alias("context"))
-    )
+    return with_context.unionByName(err).select("file_name", "line_no", "line", "context")
 
 
 def tool_log_lines(runs: DataFrame, stage: str, job_id: int = 1) -> DataFrame:
@@ -174,9 +168,9 @@ def tool_log_lines(runs: DataFrame, stage: str, job_id: int = 1) -> DataFrame:
     def printed(text):
         return F.when(text != "", F.split(F.regexp_replace(text, "\\n\\z", ""), "\n", -1)).otherwise(F.array().cast("array<string>"))
 
-    outcome = F.when(F.col("exit_code") == 0, "Successfully completed.").otherwise(
-        F.concat(F.lit("Exited with exit code "), F.col("exit_code").cast("string"), F.lit("."))
-    )
+    # A program that a signal ends has a negative code here; shells and cluster logs count it from 128.
+    code = F.when(F.col("exit_code") < 0, 128 - F.col("exit_code")).otherwise(F.col("exit_code"))
+    outcome = F.when(code == 0, SUCCESS_LINE).otherwise(F.concat(F.lit("Exited with exit code "), code.cast("string"), F.lit(".")))
     streams = F.array(
         F.struct(F.lit("out").alias("stream"), F.concat(printed(F.col("stdout")), F.array(outcome)).alias("lines")),
         F.struct(F.lit("err").alias("stream"), printed(F.col("stderr")).alias("lines")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +53,19 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return counts
 
 
-def split_clean(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows under the table's columns, offending rows with their problems)."""
-    checked = constraint_problems(name, df)
-    clean = checked.filter(F.size("problems") == 0).drop("problems")
-    bad = checked.filter(F.size("problems") > 0).withColumn("problem", F.array_join("problems", ";")).drop("problems")
-    return clean, bad
+def write_validated(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each table's clean rows to ``clean/<table>`` and the others, with their problems, to ``quarantine/<table>``.
+
+    Returns what ``validate_tables`` does, counted in the quarantine.
+    """
+    counts = []
+    for name, df in tables.items():
+        checked = constraint_problems(name, df)
+        checked.filter(F.size("problems") == 0).drop("problems").write.parquet(f"{out_dir}/clean/{name}")
+        checked.filter(F.size("problems") > 0).write.parquet(f"{out_dir}/quarantine/{name}")
+        bad = df.sparkSession.read.parquet(f"{out_dir}/quarantine/{name}")
+        counts.append(bad.select(F.lit(name).alias("table_name"), F.explode("problems").alias("problem")))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name", "problem").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def feed_hub_profile(runs: DataFrame) -> DataFrame:
@@ -200,19 +209,3 @@ SELECT datahub, run_accession, sample_accession, CAST(count(*) AS BIGINT) AS lin
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
 FROM r GROUP BY 1, 2, 3 HAVING count(DISTINCT [{every}]) > 1
 """
-
-
-def write_validated(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table's clean rows and its quarantined rows (with their problem).
-
-    Clean rows go to ``<out_dir>/clean/<table>`` under the table's columns,
-    offending rows to ``<out_dir>/quarantine/<table>``; returns the paths.
-    """
-    out = out_dir.rstrip("/")
-    paths = {}
-    for name, df in tables.items():
-        clean, bad = split_clean(name, df)
-        clean.write.mode("errorifexists").parquet(f"{out}/clean/{name}")
-        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
-        paths[name] = f"{out}/clean/{name}"
-    return paths

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.ranking import positions_within
-from runledger.functions.text import strip
+from runledger.functions.text import strip, utc_clock
 
 REQUIRED_RULE_FIELDS = ["datahub", "pipeline_name", "public", "webin", "process_type", "continuity"]
 SCOPES = ["datahub", "study", "run"]
@@ -57,7 +57,7 @@ def append_rules(rules: DataFrame, requests: DataFrame, decisions: DataFrame, no
     stamped = {
         "selection_id": F.col("_new_id"),
         "selection_provided_date": F.lit(now).cast("timestamp"),
-        "audit_time": F.lit(now).cast("timestamp").cast("timestamp_ntz"),
+        "audit_time": utc_clock(now),
         "selection_to_attribute_start": F.lit(None).cast("timestamp"),
         "selection_to_attribute_end": F.lit(None).cast("timestamp"),
         "selection_to_attribute_error": F.lit(None).cast("string"),
@@ -73,6 +73,22 @@ def append_rules(rules: DataFrame, requests: DataFrame, decisions: DataFrame, no
     return rules.unionByName(joined.select(*cols))
 
 
+def write_registration(rules: DataFrame, requests: DataFrame, now, out_dir: str) -> DataFrame:
+    """Register ``requests`` and write the outcome under ``out_dir``; returns the decision on each request.
+
+    ``decisions`` comes first and the rest follows from it, so ids stay the
+    same: ``rules`` is the next rule table, ``rejected`` the other requests
+    with their reason.
+    """
+    read, out = rules.sparkSession.read, out_dir.rstrip("/")
+    register_rules(rules, requests).write.parquet(f"{out}/decisions")
+    decisions = read.parquet(f"{out}/decisions")
+    append_rules(rules, requests, decisions, now).write.parquet(f"{out}/rules")
+    refused = decisions.filter("NOT accepted").select("request_id", "reason")
+    requests.join(refused, "request_id").write.parquet(f"{out}/rejected")
+    return decisions
+
+
 def register_accounts(accounts: DataFrame, new: DataFrame) -> DataFrame:
     """Accounts with new ones appended; id and type required, existing ids skipped.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import states
-from runledger.functions.text import strip
+from runledger.functions.text import strip, utc_clock
 from runledger.schemas import ARCHIVE, EXECUTE, FETCH, REPORT
 from runledger.operators.attributes import attribute_table, attribute_values
+from runledger.operators.ledger import first_records
 from runledger.operators import stages as stage_ops
 
 # Reference SQL (DuckDB) for the processing report, written join-first and
@@ -196,7 +197,7 @@ def stage_throughput_daily(stages: DataFrame) -> DataFrame:
     """Per stage and UTC day of the end: finished, succeeded, failed, mean seconds."""
     return (
         stage_durations(stages)
-        .groupBy("stage_name", F.to_date(F.col("stage_end")).alias("day"))
+        .groupBy("stage_name", F.to_date(utc_clock(F.col("stage_end"))).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("finished"),
             F.count_if(F.col("succeeded")).alias("succeeded"),
@@ -403,7 +404,7 @@ def compute_usage(resources: DataFrame, exit_codes: DataFrame, ledger: DataFrame
             F.max("max_memory_mb").alias("peak_memory_mb"), F.max("requested_memory_mb").alias("requested_memory_mb"),
         )
     )
-    hubs = ledger.groupBy("process_id").agg(F.min_by("datahub", "process_report_id").alias("datahub"))
+    hubs = first_records(ledger, "datahub").select("process_id", "datahub")
     total = (
         per_process.join(hubs, "process_id", "left")
         .join(resolved.select("process_id", "pipeline_name"), "process_id", "left")

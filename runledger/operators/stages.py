@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions import states
+from runledger.functions.text import utc_clock
 from runledger.schemas import ARCHIVE, EXECUTE, FETCH, REPORT, STAGES
 
 STAGE_COLUMNS = ["process_id", "stage_name", "selection_id", "stage_start", "stage_end", "stage_error"]
@@ -179,7 +180,7 @@ def seed_stages(processes: DataFrame, now) -> DataFrame:
         "process_id",
         F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage_name"),
         "selection_id",
-        F.lit(now).cast("timestamp").cast("timestamp_ntz").alias("audit_time"),
+        utc_clock(now).alias("audit_time"),
         F.lit(None).cast("timestamp").alias("stage_start"),
         F.lit(None).cast("timestamp").alias("stage_end"),
         F.lit(None).cast("string").alias("stage_error"),

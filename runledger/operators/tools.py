@@ -110,7 +110,10 @@ def tool_settings(context: DataFrame, workdir: str = DEFAULT_WORKDIR, defaults=D
         if sec != section:
             lines.append(F.lit(f"{sec}:\n"))
             section = sec
-        quoted = F.concat(F.lit('"'), F.replace(fill(F.lit(value), values), F.lit('"'), F.lit('\\"')), F.lit('"'))
+        text = fill(F.lit(value), values)
+        for special in ("\\", '"'):
+            text = F.replace(text, F.lit(special), F.lit("\\" + special))
+        quoted = F.concat(F.lit('"'), text, F.lit('"'))
         lines.append(F.concat(F.lit(f"  {key}: "), quoted, F.lit("\n")))
     return context.select("process_id", "pipeline_name", F.concat(*lines).alias("settings"))
 

@@ -162,7 +162,7 @@ def bundle_results(members: DataFrame, partitions: int | None = None) -> DataFra
             os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
             with open(tmp, "wb") as raw:
                 with gzip.GzipFile(filename="", fileobj=raw, mode="wb", mtime=0) as gz:
-                    with tarfile.open(fileobj=gz, mode="w", format=tarfile.USTAR_FORMAT) as tar:
+                    with tarfile.open(fileobj=gz, mode="w", format=tarfile.PAX_FORMAT) as tar:
                         for r in pdf.sort_values("arcname").drop_duplicates("arcname").itertuples(index=False):
                             info = tarfile.TarInfo(r.arcname)
                             info.size = os.path.getsize(local_path(r.source))

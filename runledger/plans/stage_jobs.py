@@ -164,11 +164,10 @@ def submission_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
     uploaded = _saved(spark, transfer.upload_artifacts(uploads, remote_root, transport), f"{out_dir}/uploads")
     verified = uploaded.groupBy("process_id").agg(F.bool_and(F.col("verdict") == "match").alias("verified"))
     arrived = go.join(verified.filter("verified"), "process_id", "left_semi")
-    wide = pivot_attributes(attrs).join(arrived.select("process_id"), "process_id", "left_semi").join(
-        resolved.filter(F.col("error").isNull()).select("process_id", F.col("pipeline_name").alias("resolved_pipeline"), "version"),
-        "process_id",
+    described = arrived.join(pivot_attributes(attrs).drop("selection_id"), "process_id", "left").join(
+        resolved.select("process_id", "version"), "process_id", "left"
     )
-    docs = documents.analysis_documents(wide, now).select("process_id", F.col("xml").alias("analysis_xml")).join(
+    docs = documents.analysis_documents(described, now).select("process_id", F.col("xml").alias("analysis_xml")).join(
         documents.submission_documents(arrived).select("process_id", F.col("xml").alias("submission_xml")), "process_id")
     delivered = _saved(spark, transfer.submit_documents(docs, endpoint_root, mode, post), f"{out_dir}/deliveries")
     receipts = documents.parse_receipts(delivered)

@@ -62,6 +62,8 @@ def export_records(ledger: DataFrame) -> DataFrame:
     )
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Write exported records as a folder of JSON lines (one object per line)."""
+def write_records(records: DataFrame, path: str) -> DataFrame:
+    """Write exported records to the new folder ``path`` as JSON lines, and return them as read back."""
     records.select("record").write.mode("errorifexists").text(path)
+    written = records.sparkSession.read.schema("record string").text(path)
+    return written.select(F.get_json_object("record", "$.process_report_id").cast("bigint").alias("process_report_id"), "record")
