@@ -81,14 +81,14 @@ def read_run_feed(feed_lines: DataFrame) -> DataFrame:
     return parse_feed(feed_lines).drop("fetched_at")
 
 
-def rejected_feed_rows(feed_lines: DataFrame) -> DataFrame:
+def rejected_feed_rows(feed_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines whose field count after stripping differs from their header's.
 
     Every file with a header line counts, usable or not.  A line whose only
     defect is empty last fields is rejected too, because stripping removes its
     trailing tabs.
     """
-    rows = _data_lines(feed_lines, export_headers(feed_lines))
+    rows = _data_lines(feed_lines, export_headers(feed_lines) if headers is None else headers)
     return rows.filter(F.col("n_fields") != F.col("header_fields")).select(
         "path", "line_no", "line", F.col("n_fields").alias("fields"), "header_fields"
     )
