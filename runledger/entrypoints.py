@@ -17,6 +17,7 @@ from runledger.functions.ranking import positions_within
 from runledger.functions.text import utc_text
 from runledger.operators import (
     artifacts, attributes, coverage, documents, dossiers, logs, metadata, quality, registry, reports, runs, selection, stages, tools,
+    cluster_load as load, run_history as history,
 )
 from runledger.operators import ledger as ledger_ops
 from runledger.plans import reanalysis, selection_pass
@@ -602,6 +603,16 @@ def compute_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cluster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full the cluster was hour by hour."""
+    return load.cluster_load(job_resource_stats(spark, tables_dir))
+
+
+def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which details of each listed run held from when to when."""
+    return history.run_history(feeds.parse_feed(_t(spark, tables_dir, "feed_lines")))
+
+
 def overlapping_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of rules that would run the same pipeline on the same runs in the next pass."""
     return coverage.overlapping_rules(new_matches(spark, tables_dir), _t(spark, tables_dir, "selections"))
