@@ -159,26 +159,21 @@ def error_lines(log_lines: DataFrame, exit_codes: DataFrame) -> DataFrame:
     return with_context.unionByName(err).select("file_name", "line_no", "line", "context")
 
 
-def tool_log_lines(runs: DataFrame, stage: str, job_id: int = 1) -> DataFrame:
+def tool_log_lines(printed: DataFrame, stage: str, job_id: int = 1) -> DataFrame:
     """Everything that tools printed, as job log lines (file_name, line_no, line).
 
-    ``runs`` comes from ``transfer.apply_tool``.  The output log ends with the
-    outcome line that ``job_exit_codes`` looks for.
+    ``printed`` comes from ``tool_runs.printed_lines``.  The output log ends
+    with the outcome line that ``job_exit_codes`` looks for.
     """
-    def printed(text):
-        return F.when(text != "", F.split(F.regexp_replace(text, "\\n\\z", ""), "\n", -1)).otherwise(F.array().cast("array<string>"))
-
     # A program that a signal ends has a negative code here; shells and cluster logs count it from 128.
     code = F.when(F.col("exit_code") < 0, 128 - F.col("exit_code")).otherwise(F.col("exit_code"))
     outcome = F.when(code == 0, SUCCESS_LINE).otherwise(F.concat(F.lit("Exited with exit code "), code.cast("string"), F.lit(".")))
-    streams = F.array(
-        F.struct(F.lit("out").alias("stream"), F.concat(printed(F.col("stdout")), F.array(outcome)).alias("lines")),
-        F.struct(F.lit("err").alias("stream"), printed(F.col("stderr")).alias("lines")),
-    )
-    name = F.concat(F.lit(f"{stage}_"), "process_id", F.lit(f".{job_id}."), F.col("s.stream"))
-    return runs.select("process_id", F.explode(streams).alias("s")).select(
-        name.alias("file_name"), F.posexplode("s.lines").alias("at", "line")
-    ).select("file_name", (F.col("at") + 1).alias("line_no"), "line")
+    last_lines = printed.groupBy("process_id").agg(
+        F.coalesce(F.max(F.when(F.col("stream") == "out", F.col("line_no"))), F.lit(0)).alias("line_no"), F.max("exit_code").alias("exit_code")
+    ).select("process_id", F.lit("out").alias("stream"), F.col("line_no") + 1, outcome)
+    name = F.concat(F.lit(f"{stage}_"), "process_id", F.lit(f".{job_id}."), "stream")
+    lines = printed.filter("stream IS NOT NULL").select("process_id", "stream", "line_no", "line").union(last_lines)
+    return lines.select(name.alias("file_name"), F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def stage_outcomes(stages: DataFrame, exit_codes: DataFrame, now) -> DataFrame:

@@ -15,7 +15,6 @@ import gzip
 import hashlib
 import io
 import os
-import subprocess
 import sys
 import tarfile
 import tempfile
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
+from runledger.operators import tool_runs
 
 CHUNK = 4 << 20
 
@@ -291,23 +291,23 @@ def apply_tool(invocations: DataFrame, timeout_seconds: float = 3600, partitions
 
     With a ``folder`` column the program runs in that folder.  No shell is
     involved; a failure to start or a timeout is a result row (exit code 127 or
-    124) rather than a task failure.
+    124) rather than a task failure.  The output has to fit a row; for tools that
+    print a lot, use ``tool_runs.printed_lines``.
     """
     ship_to_workers(sys.modules[__name__])
+    ship_to_workers(tool_runs)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples(index=False):
+                printed, code = {"out": [], "err": []}, None
                 args = [] if r.args is None else [str(a) for a in r.args]
-                try:
-                    done = subprocess.run(args, capture_output=True, text=True, errors="replace", timeout=timeout_seconds, check=False,
-                                          cwd=r.folder and local_path(r.folder))
-                    result = done.returncode, done.stdout, done.stderr
-                except subprocess.TimeoutExpired as exc:
-                    result = 124, (exc.stdout or b"").decode(errors="replace"), f"timeout after {timeout_seconds} s"
-                except (OSError, IndexError) as exc:
-                    result = 127, "", f"{type(exc).__name__}: {exc}" if args else "no arguments"
-                yield pd.DataFrame([(r.process_id, *result)], columns=["process_id", "exit_code", "stdout", "stderr"])
+                for stream, found in tool_runs.run_program(args, r.folder and local_path(r.folder), timeout_seconds):
+                    if stream == "exit":
+                        code = found
+                    else:
+                        printed[stream] += [line.decode(errors="replace") + "\n" for line in found]
+                yield pd.DataFrame([(r.process_id, code, "".join(printed["out"]), "".join(printed["err"]))], columns=["process_id", "exit_code", "stdout", "stderr"])
 
     folder = F.col("folder") if "folder" in invocations.columns else F.lit(None).cast("string")
     return _spread(invocations.select("process_id", "args", folder.alias("folder")), partitions).mapInPandas(run, TOOL_SCHEMA)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.operators import artifacts, documents, ledger, logs, stages, tools, transfer
+from runledger.operators import artifacts, documents, ledger, logs, stages, tool_runs, tools, transfer
 from runledger.operators.attributes import pivot_attributes
 from runledger.schemas import ARCHIVE, EXECUTE, FETCH, REPORT
 
@@ -67,8 +67,9 @@ def run_tools(spark: SparkSession, ready: DataFrame, context: DataFrame, workdir
     calls = tools.tool_arguments(prepared, context, workdir).withColumn("folder", folder)
     if program:
         calls = calls.withColumn("args", F.concat(F.array(*[F.lit(p) for p in program]), F.col("args")))
-    runs = _saved(spark, transfer.apply_tool(calls, timeout_seconds), f"{out_dir}/tool_runs")
-    return runs, _saved(spark, logs.tool_log_lines(runs, EXECUTE), f"{out_dir}/job_logs")
+    printed = _saved(spark, tool_runs.printed_lines(calls, timeout_seconds), f"{out_dir}/printed")
+    runs = _saved(spark, tool_runs.tool_runs(printed), f"{out_dir}/tool_runs")
+    return runs, _saved(spark, logs.tool_log_lines(printed, EXECUTE), f"{out_dir}/job_logs")
 
 
 def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame,
@@ -118,12 +119,11 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
     )
     published = _saved(spark, transfer.copy_files(summaries), f"{out_dir}/published")
     summed = transfer.checksum_files(published.filter("ok").select("process_id", F.col("position").alias("slot"), F.col("target").alias("path")))
-    last_words = F.regexp_extract(F.rtrim("stderr"), "[^\\n]*$", 0)
     outcomes = ready.select("process_id").join(runs, "process_id", "left").join(bundles, "process_id", "left").select(
         "process_id",
         F.coalesce((F.col("exit_code") == 0) & F.col("md5").isNotNull(), F.lit(False)).alias("ok"),
         F.when(F.col("exit_code").isNull(), "unknown pipeline")
-        .when(F.col("exit_code") != 0, F.concat_ws(": ", F.concat(F.lit("tool exit code "), F.col("exit_code").cast("string")), F.nullif(last_words, F.lit(""))))
+        .when(F.col("exit_code") != 0, F.concat_ws(": ", F.concat(F.lit("tool exit code "), F.col("exit_code").cast("string")), F.col("last_error")))
         .when(F.col("md5").isNull(), F.coalesce(F.col("error"), F.lit("no bundle"))).alias("error"),
     )
     events = _saved(spark, _events(outcomes, EXECUTE, now), f"{out_dir}/events")

@@ -126,17 +126,43 @@ def test_tools_run_in_their_folder_with_settings(spark):
 
 
 def test_everything_a_tool_prints_becomes_log_lines(spark):
-    from runledger.operators import logs
+    from runledger.operators import logs, tool_runs
     from runledger.sources import logs as job_logs
 
-    runs = spark.createDataFrame([("p-1", 0, "a\n\nb\n", ""), ("p-2", 3, "", "bad\nworse")],
-                                 "process_id string, exit_code int, stdout string, stderr string")
-    lines = job_logs.read_job_logs(logs.tool_log_lines(runs, "core_executor"))
-    got = sorted(tuple(r) for r in lines.select("process_id", "stream", "line_no", "line").collect())
-    assert got == [("p-1", "out", 1, "a"), ("p-1", "out", 2, ""), ("p-1", "out", 3, "b"), ("p-1", "out", 4, "Successfully completed."),
-                   ("p-2", "err", 1, "bad"), ("p-2", "err", 2, "worse"), ("p-2", "out", 1, "Exited with exit code 3.")]
+    calls = [("p-1", "printf 'a\\n\\nb\\r\\n'"), ("p-2", "printf 'bad\\nworse' >&2; exit 3"), ("p-3", "kill -9 $$"), ("p-4", "seq 300000")]
+    calls = spark.createDataFrame([(p, ["sh", "-c", c], None) for p, c in calls], "process_id string, args array<string>, folder string")
+    printed = tool_runs.printed_lines(calls).persist()
+    lines = job_logs.read_job_logs(logs.tool_log_lines(printed, "core_executor"))
+    got = sorted(tuple(r) for r in lines.filter("process_id != 'p-4'").select("process_id", "stream", "line_no", "line").collect())
+    assert got == [("p-1", "out", 1, "a"), ("p-1", "out", 2, ""), ("p-1", "out", 3, "b\r"), ("p-1", "out", 4, "Successfully completed."),
+                   ("p-2", "err", 1, "bad"), ("p-2", "err", 2, "worse"), ("p-2", "out", 1, "Exited with exit code 3."),
+                   ("p-3", "out", 1, "Exited with exit code 137.")]
+    assert printed.filter("process_id = 'p-4' AND line = CAST(line_no AS STRING)").count() == 300_000
     codes = {r.process_id: r.exit_code for r in logs.job_exit_codes(lines).collect()}
-    assert codes == {"p-1": 0, "p-2": 3}
+    assert codes == {"p-1": 0, "p-2": 3, "p-3": 137, "p-4": 0}
+    assert {r.process_id: r.last_error for r in tool_runs.tool_runs(printed).collect()}["p-2"] == "worse"
+
+
+def test_timeout_ends_what_a_tool_started():
+    import time
+
+    from runledger.operators import tool_runs
+
+    root = _folder()
+    script = f"(sleep 3; touch {root}/late) & echo started; wait"
+    started = time.monotonic()
+    assert list(tool_runs.run_program(["sh", "-c", script], None, 1)) == [("out", [b"started"]), ("err", [b"timeout after 1 s"]), ("exit", 124)]
+    assert time.monotonic() - started < 2.5
+    time.sleep(3)
+    assert not os.path.exists(f"{root}/late")
+
+
+def test_long_lines_and_large_outputs_pass_in_pieces():
+    from runledger.operators import tool_runs
+
+    pieces = tool_runs.run_program(["sh", "-c", "head -c 300000000 /dev/zero"], None, 60)
+    sizes = [len(line) for stream, found in pieces if stream == "out" for line in found]
+    assert sum(sizes) == 300_000_000 and max(sizes) < 2 * tool_runs.LONGEST_LINE
 
 
 def test_folder_listing_keeps_empty_and_hidden_files(spark):
