@@ -10,6 +10,7 @@ neither texts nor postings are shuffled.
 
 from __future__ import annotations
 
+import pickle
 import sys
 from itertools import repeat
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
+from runledger.llm.sharing import shared_object
 from runledger.session import saved
 
 SEGMENT_WORDS = 2_000_000  # a segment is closed when its documents reach this length
@@ -134,7 +136,7 @@ def find_windows(items: TestItems, width: int, counts: np.ndarray, positions: np
 
 def search_segments(batches, shared, near: int, id_type: pa.DataType):
     """One row per document of each segment, with its hits."""
-    items: TestItems = shared.value
+    items: TestItems = pickle.loads(shared.value)
     for batch in batches:
         for row in batch.to_pylist():
             first, size = np.array(row["firsts"]), np.array(row["sizes"])
@@ -192,7 +194,7 @@ def find_contamination(
     rows = items.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), F.col(item_text_col).cast("binary"))
     tests = TestItems(((name, text) for name, text in rows.toLocalIterator()), window)
     terms, tests.terms = spark.sparkContext.broadcast(tests.terms), {}
-    shared = spark.sparkContext.broadcast(tests)
+    shared = shared_object(spark, tests)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     id_type = pa.schema(texts.select("id").limit(0).toArrow().schema).field(0).type

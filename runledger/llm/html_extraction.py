@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+import sys
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +12,11 @@ from pyspark.sql import functions as F
 from runledger.functions.shipping import ship_to_workers
 from runledger.llm import block_labeller, html_blocks
 from runledger.llm.columns import id_and
+from runledger.llm.sharing import shared_object
 
 
 def _extract(batches, shared):
-    labeller = shared.value
+    labeller = pickle.loads(shared.value)
     for batch in batches:
         pages = [html_blocks.leaf_blocks(html.as_py()) for html in batch.column(1)]
         kept = [[b.text for b, main in zip(page, labels) if main] for page, labels in zip(pages, labeller.main_text(pages))]
@@ -33,9 +37,9 @@ def extract_text(
     text.  Unclosed or broken markup is read leniently.  Other columns are not
     read.  Without a ``labeller``, one is trained on the driver first (seconds).
     """
-    ship_to_workers(html_blocks)
-    ship_to_workers(block_labeller)
-    shared = pages.sparkSession.sparkContext.broadcast(labeller or block_labeller.trained_labeller())
+    for module in (html_blocks, block_labeller, sys.modules[__name__]):
+        ship_to_workers(module)
+    shared = shared_object(pages.sparkSession, labeller or block_labeller.trained_labeller())
     rows = pages.select(F.struct(*columns).alias("id"), F.col(html_col).alias("html"))
     found = rows.mapInArrow(
         lambda batches: _extract(batches, shared), id_and(rows, "text string, n_blocks bigint, n_kept bigint")

@@ -7,6 +7,7 @@ pieces, computed by a forward pass; a text's is the product over its words.
 
 from __future__ import annotations
 
+import pickle
 import re
 import sys
 
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
 from runledger.llm.columns import id_and
+from runledger.llm.sharing import shared_object
 from runledger.llm.vocabulary import WORD_START, read_pieces
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 1000  # labelled documents per language to learn from
-LONGEST = 64  # longer runs of letters are cut into words of this length
+LONG = 64  # letters; longer words are scored one at a time
+RESCALED = 32  # characters after which a long word's sums are brought back into range
 SMOOTHING = 0.5
 # Piece probabilities are scaled by this factor per character, alike in all
 # languages, which keeps the sums of long words in range.
@@ -66,6 +69,24 @@ class Pieces:
                     break
 
 
+    def all_arcs(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts, ends and numbers of all pieces in one long word."""
+        found, at, h, length = [], np.arange(len(chars)), np.zeros(len(chars), np.uint64), 0
+        while len(at):
+            h = (h + chars[at + length] + np.uint64(1)) * STEP
+            place = np.minimum(np.searchsorted(self.prefixes, h), len(self.prefixes) - 1)
+            prefix = self.prefixes[place] == h
+            number = np.where(prefix, self.numbers[place], -1)
+            if not length:
+                number = np.where(number < 0, self.size, number)
+            length += 1
+            known = number >= 0
+            found.append((at[known], at[known] + length, number[known]))
+            on = prefix & (at + length < len(chars))
+            at, h = at[on], h[on]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def by_length(words: list[str]):
     """``words`` as (their places, matrix of code points with the word mark first), one for each length."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -79,6 +100,9 @@ def word_scores(words: list[str], pieces: Pieces, chances: np.ndarray) -> np.nda
     """Log probability of each word in each language, summed over all segmentations."""
     scores = np.zeros((len(words), chances.shape[1]))
     for places, chars in by_length(words):
+        if chars.shape[1] > LONG:
+            scores[places] = [long_word_score(row, pieces, chances) for row in chars]
+            continue
         forward = np.zeros((chars.shape[1] + 1, len(chars), chances.shape[1]))
         forward[0] = 1
         for start, end, rows, number in pieces.arcs(chars):
@@ -87,18 +111,34 @@ def word_scores(words: list[str], pieces: Pieces, chances: np.ndarray) -> np.nda
     return scores
 
 
+def long_word_score(chars: np.ndarray, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
+    """As ``word_scores``, for one word of any length, as written without spaces in some languages."""
+    starts, ends, numbers = pieces.all_arcs(chars)
+    reach, order = int((ends - starts).max()), np.argsort(ends, kind="stable")
+    starts, ends, gains = starts[order], ends[order], chances[numbers[order]]
+    bounds = np.searchsorted(ends, np.arange(1, len(chars) + 2))
+    forward, scale = np.zeros((len(chars) + 1, chances.shape[1])), np.zeros(chances.shape[1])
+    forward[0] = 1
+    for end in range(1, len(chars) + 1):
+        arcs = slice(bounds[end - 1], bounds[end])
+        forward[end] = (forward[starts[arcs]] * gains[arcs]).sum(0)
+        if end % RESCALED == 0:
+            level = forward[end].copy()
+            scale += np.log(level)
+            forward[max(0, end - reach) : end + 1] /= level
+    return np.log(forward[-1]) + scale
+
+
 def words_of(text: str | None) -> list[str]:
     """Runs of letters in lower case; empty if ``text`` has no letter."""
     words = LETTERS.findall((text or "").lower())
     if not any(map(str.isalpha, words)) and not any(c.isalpha() for w in words for c in w):
         return []
-    if max(map(len, words)) > LONGEST:
-        words = [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
     return words
 
 
 def _piece_counts(batches, shared):
-    pieces: Pieces = shared.value
+    pieces: Pieces = pickle.loads(shared.value)
     for batch in batches:
         langs, totals = batch.column(0).to_pylist(), {}
         for lang in set(langs):
@@ -108,6 +148,10 @@ def _piece_counts(batches, shared):
                     counted[w] = counted.get(w, 0) + 1
             times, total = np.array(list(counted.values()), np.float64), np.zeros(pieces.size + 1)
             for places, chars in by_length(list(counted)):
+                if chars.shape[1] > LONG:
+                    for place, row in zip(places, chars):
+                        np.add.at(total, pieces.all_arcs(row)[2], times[place])
+                    continue
                 for _, _, rows, number in pieces.arcs(chars):
                     np.add.at(total, number, times[places[rows]])
             totals[lang] = total
@@ -139,7 +183,7 @@ def learn_languages(
     names = [p.lower() for p in read_pieces(vocabulary)]
     lengths = np.array([len(p) for p in dict.fromkeys(names)] + [1])
     pieces = Pieces(list(dict.fromkeys(names)))
-    shared = labelled.sparkSession.sparkContext.broadcast(pieces)
+    shared = shared_object(labelled.sparkSession, pieces)
     rows = labelled.filter(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     shares = rows.groupBy("lang").agg((F.lit(sample_docs) / F.count(F.lit(1))).alias("share"))
     place = F.shiftrightunsigned(F.xxhash64("id", F.lit("sample")), 33) / F.lit(float(1 << 31))
@@ -153,7 +197,7 @@ def learn_languages(
 
 
 def _identify(batches, shared):
-    model: LanguageModel = shared.value
+    model: LanguageModel = pickle.loads(shared.value)
     for batch in batches:
         numbers: dict[str, int] = {}  # each distinct word of the batch is scored once
         texts = []
@@ -183,7 +227,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     Ties go to the first language by name.  Other columns are not read.
     """
     ship_to_workers(sys.modules[__name__])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shared_object(docs.sparkSession, model)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = id_and(texts, "lang_pred string, score double")
     return texts.mapInArrow(lambda batches: _identify(batches, shared), schema).withColumnRenamed("id", id_col)

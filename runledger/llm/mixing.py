@@ -21,6 +21,7 @@ from runledger.session import saved
 
 WORD = "[^\\x20\\x09-\\x0D]+"  # runs of anything but ASCII white space
 BLOCKS = 1024  # blocks of each source
+FILLS = 4  # rows that may close the gap between a source and its target
 
 
 def word_count(text: Column) -> Column:
@@ -120,23 +121,27 @@ def mix_documents(
     the four names are replaced.  NULL texts have size 0; the rows without a
     source are a source of their own.
 
-    A source's last pass takes the permuted rows whose middle word lies within
-    the rest of the target, so the words taken miss it by half a document at
-    most.  Equal inputs give equal mixes.  Only a table of ``BLOCKS`` rows per
-    source is summed over whole sources.
+    A source's last pass takes permuted rows as long as they fit into the rest
+    of the target, then fills the gap with the largest of the other rows that
+    fit, one after the other.  What remains is less than half of the smallest
+    row left, or so small that ``FILLS`` rows could not close it.  Rows that
+    repeat id and text are taken together.  Equal inputs give equal mixes.
+
+    Which rows are taken is decided on hashes and sizes alone; the other
+    columns only meet the result.
     """
     results = ("size", "source_size", "target", "copies")
     aside, back = set_aside([c for c in docs.columns if c not in results])
     rows = docs.select(
         *aside,
         word_count(F.col(text_col)).alias("size"),
-        F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("_source"),
+        F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")).alias("source_key"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("_pick"),
-    ).withColumn("_block", F.pmod("_pick", F.lit(BLOCKS)).cast("int"))
-
-    blocks = saved(
-        rows.groupBy(F.col("_source").alias("source_key"), F.col("_block").alias("block")).agg(F.sum("size").alias("words")), "mix-blocks"
     )
+    units = saved(rows.groupBy("source_key", "_pick").agg(F.sum("size").alias("words")), "mix-rows").withColumn(
+        "block", F.pmod("_pick", F.lit(BLOCKS)).cast("int")
+    )
+    blocks = saved(units.groupBy("source_key", "block").agg(F.sum("words").alias("words")), "mix-blocks")
     sources = blocks.groupBy("source_key").agg(F.sum("words").alias("source_size")).withColumn(
         "source", F.when(F.col("source_key") != "", F.expr("substring(source_key, 2)"))
     )
@@ -158,20 +163,48 @@ def mix_documents(
     placed = turns.join(shard_of, "source_key").groupBy("source_key", "block").agg(
         F.sort_array(F.collect_list(F.struct("pass", F.element_at("shard_of", F.col("turn")).alias("shard")))).alias("draws")
     )
-    plan = plan.join(placed, ["source_key", "block"], "left").select(
-        F.col("source_key").alias("_source"), F.col("block").alias("_block"), "source_size", "target", "passes", "rest", "before", "draws"
-    )
+    plan = plan.drop("words").join(placed, ["source_key", "block"], "left")
 
-    in_block = Window.partitionBy("_source", "_block").orderBy("_pick").rowsBetween(Window.unboundedPreceding, -1)
-    middle = F.col("before") + F.coalesce(F.col("_ahead"), F.lit(0)) + F.col("size") / 2
-    taken = F.filter(
-        F.coalesce("draws", F.array().cast("array<struct<pass:int,shard:int>>")),
-        lambda d: (d["pass"] < F.col("passes")) | (middle <= F.col("rest")),
-    )
-    copies = F.transform(taken, lambda d: F.struct(d["shard"].alias("shard"), F.xxhash64(F.lit(seed), d["pass"], F.col("_pick")).alias("place")))
-    return (
-        rows.withColumn("_ahead", F.sum("size").over(in_block))
-        .join(plan, ["_source", "_block"])
-        .withColumn("copies", copies)
-        .select(*back, "size", "source_size", "target", "copies")
+    in_block = Window.partitionBy("source_key", "block").orderBy("_pick")
+    last = F.col("before") + F.sum("words").over(in_block)
+    units = saved(units.join(plan, ["source_key", "block"]).withColumn("fits", last <= F.col("rest")), "mix-fits")
+    fillers = fill_gaps(units.select("source_key", "_pick", "words", "rest", "fits")).select("source_key", "_pick", F.lit(True).alias("fills"))
+
+    def place(number: Column) -> Column:
+        return F.xxhash64(F.lit(seed), number, F.col("_pick")).alias("place")
+
+    drawn = F.filter(
+        F.coalesce("draws", F.array().cast("array<struct<pass:int,shard:int>>")), lambda d: (d["pass"] < F.col("passes")) | F.col("fits")
     )
+    copies = F.transform(drawn, lambda d: F.struct(d["shard"].alias("shard"), place(d["pass"])))
+    filler = F.struct(F.pmod("_pick", F.lit(shards)).cast("int").alias("shard"), place(F.col("passes")))
+    copies = F.when(F.col("fills"), F.concat(copies, F.array(filler))).otherwise(copies)
+    decided = units.join(fillers, ["source_key", "_pick"], "left").select("source_key", "_pick", "source_size", "target", copies.alias("copies"))
+    return rows.join(decided, ["source_key", "_pick"]).select(*back, "size", "source_size", "target", "copies")
+
+
+def fill_gaps(units: DataFrame) -> DataFrame:
+    """Rows that bring each source nearer to its ``rest``, as (source_key, _pick, words).
+
+    ``units`` has the rows that the last pass takes as ``fits``.  Each step adds
+    the largest unused row that fits the gap; the last one adds the smallest if
+    that leaves less than the gap.
+    """
+    taken = F.coalesce(F.sum(F.when(F.col("fits"), F.col("words"))), F.lit(0))
+    open_gaps = saved(units.groupBy("source_key").agg((F.max("rest") - taken).alias("gap")), "mix-gaps")
+    chosen = None
+    for step in range(FILLS + 1):
+        gaps, free = open_gaps, units.filter("NOT fits AND words > 0")
+        if chosen is not None:
+            filled = chosen.groupBy("source_key").agg(F.sum("words").alias("filled"))
+            gaps = gaps.join(filled, "source_key", "left").withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0))).drop("filled")
+            free = free.join(chosen.select("source_key", "_pick"), ["source_key", "_pick"], "left_anti")
+        free = free.join(gaps, "source_key")
+        row = F.struct("words", "_pick")
+        best = (
+            free.filter("words <= gap").groupBy("source_key").agg(F.max(row).alias("best")) if step < FILLS
+            else free.filter("words < 2 * gap").groupBy("source_key").agg(F.min(row).alias("best"))
+        )
+        found = best.select("source_key", "best._pick", "best.words")
+        chosen = saved(found if chosen is None else chosen.unionByName(found), "mix-fillers")
+    return chosen

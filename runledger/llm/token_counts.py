@@ -8,6 +8,7 @@ One pass over a word then gives its number of pieces, without building any.
 
 from __future__ import annotations
 
+import pickle
 import sys
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
 from runledger.llm.columns import id_and
+from runledger.llm.sharing import shared_object
 from runledger.llm.vocabulary import WORD_START, read_pieces
 
 SLICE_CHARS = 1 << 22
@@ -84,7 +86,7 @@ def text_slices(text: str):
 
 
 def _count(batches, shared):
-    automaton = shared.value
+    automaton = pickle.loads(shared.value)
     for batch in batches:
         numbers: dict[str, int] = {}  # each distinct word of the batch is counted once
         texts = []
@@ -110,7 +112,7 @@ def count_tokens(
     are not read.  ``vocabulary`` is a sentencepiece file.
     """
     ship_to_workers(sys.modules[__name__])
-    shared = docs.sparkSession.sparkContext.broadcast(PieceAutomaton(read_pieces(vocabulary)))
+    shared = shared_object(docs.sparkSession, PieceAutomaton(read_pieces(vocabulary)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = id_and(texts, "n_words bigint, n_tokens bigint, n_unknown bigint")
     return texts.mapInArrow(lambda batches: _count(batches, shared), schema).withColumnRenamed("id", id_col)

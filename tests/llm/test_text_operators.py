@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small, odd rows made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -107,7 +108,7 @@ def test_mix(spark):
         blocks.update(c.shard for c in r.copies)
     want = fair_targets(sizes, {"a": 5.0, "b": 2.0, "c": 1.0, None: 5.0}, 3)
     assert targets == pytest.approx(want)
-    assert all(abs(taken[s] - want[s]) <= 30 for s in want)
+    assert all(abs(taken[s] - want[s]) <= 1 for s in want)
     assert set(blocks) == set(range(6)) and max(blocks.values()) < 1.5 * min(blocks.values())
 
 
@@ -247,6 +248,21 @@ def test_language_scores_sum_over_all_segmentations():
     words = ["a", "ab", "abab", "bxba", "babab", "xx"]
     got = language_id.word_scores(words, pieces, np.array(chances)[:, None])[:, 0]
     assert list(np.exp(got)) == pytest.approx([total("▁" + w) for w in words])
+    for word, score in zip(words, got):
+        chars = np.array([ord(c) for c in "▁" + word], np.uint64)
+        assert language_id.long_word_score(chars, pieces, np.array(chances)[:, None]) == pytest.approx([score])
+
+
+def test_long_words_are_scored_whole():
+    import numpy as np
+
+    pieces, chances = language_id.Pieces(["▁", "a", "aa"]), np.array([[1.0, 1.0], [0.5, 0.1], [0.25, 0.2], [0.1, 0.1]])
+    letters = 10_000
+    got = language_id.word_scores(["a" * letters], pieces, chances)[0]
+    # The sums over all segmentations of n letters follow x(n) = p x(n - 1) + q x(n - 2), which soon grows by one factor.
+    growth = [(p + math.sqrt(p * p + 4 * q)) / 2 for p, q in ((0.5, 0.25), (0.1, 0.2))]
+    assert got / letters == pytest.approx(np.log(growth), rel=1e-3)
+    assert language_id.words_of("x" * letters) == ["x" * letters]
 
 
 def test_languages_of_held_out_documents(spark, sf001):
