@@ -153,6 +153,11 @@ def pivot_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attributes.pivot_attributes(_t(spark, tables_dir, "process_attrs"))
 
 
+def attribute_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All attributes of every process, known keys or not, as one map."""
+    return attributes.attribute_maps(_t(spark, tables_dir, "process_attrs"))
+
+
 # ---- stages --------------------------------------------------------------
 
 def ready_for_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,17 @@ def pivot_attributes(attrs: DataFrame, keys: list[str] | None = None) -> DataFra
     )
 
 
+def attribute_maps(attrs: DataFrame) -> DataFrame:
+    """All attributes of each process as one map, whatever their keys.
+
+    Repeated keys resolve as in ``attribute_values``: the greatest value stays.
+    A key whose values are all NULL is kept with NULL.
+    """
+    values = _with_process(attrs).filter(F.col("attribute_key").isNotNull()).groupBy("process_id", "attribute_key").agg(F.max("attribute_value").alias("value"))
+    entries = F.sort_array(F.collect_list(F.struct("attribute_key", "value")))
+    return values.groupBy("process_id").agg(F.map_from_entries(entries).alias("attributes"))
+
+
 def unpivot_attributes(wide: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Wide records (``process_id`` plus one string column per key) to key/value rows.
 

@@ -3,10 +3,10 @@
 Each job takes a DataFrame of file or process rows, spreads it over tasks
 with ``repartition`` and handles one partition at a time in
 ``mapInPandas``; the data that moves through Spark is paths and results,
-never file contents.  A *transport* moves bytes for one URI; the local
-file-system transport below is the one that ships.  Writes go to a
-temporary name first and are renamed into place, so a task that Spark runs
-twice leaves one complete file.
+never file contents.  A *transport* copies one file between two addresses;
+the one below streams between all stores that Arrow can open.  On a file system,
+writes go to a temporary name first and are renamed into place, so a task that
+Spark runs twice leaves one complete file.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ import io
 import os
 import sys
 import tarfile
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +53,43 @@ def local_transport(source: str, target: str) -> int:
     return copied
 
 
-def md5_of(path: str) -> str:
-    """MD5 of a file, read in chunks."""
-    digest = hashlib.md5()
-    with open(local_path(path), "rb") as f:
-        for block in iter(lambda: f.read(CHUNK), b""):
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds ``uri`` and the path in it; addresses without a scheme are paths of a shared file system."""
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
+
+
+def stream_transport(source: str, target: str, stores: Callable = open_store) -> int:
+    """Copy ``source`` to ``target`` block by block, without a local copy; return bytes copied.
+
+    ``stores`` finds the Arrow file system of an address.  In an object store, a
+    copy that broke off may leave a short object, which a checksum tells.
+    """
+    (src_store, src), (dst_store, dst) = stores(source), stores(target)
+    if isinstance(src_store, fs.LocalFileSystem) and isinstance(dst_store, fs.LocalFileSystem):
+        return local_transport(src, dst)
+    copied = 0
+    dst_store.create_dir(dst.rpartition("/")[0], recursive=True)
+    with src_store.open_input_stream(src, compression=None) as fin, dst_store.open_output_stream(dst, compression=None) as fout:
+        while block := fin.read(CHUNK):
+            fout.write(block)
+            copied += len(block)
+    return copied
+
+
+def stream_checksum(uri: str, stores: Callable = open_store) -> tuple[str, int]:
+    """MD5 and size of a file, taken while it is read."""
+    store, path = stores(uri)
+    digest, size = hashlib.md5(), 0
+    with store.open_input_stream(path, compression=None) as f:
+        while block := f.read(CHUNK):
             digest.update(block)
-    return digest.hexdigest()
+            size += len(block)
+    return digest.hexdigest(), size
+
+
+def md5_of(path: str) -> str:
+    """MD5 of a file."""
+    return stream_checksum(path)[0]
 
 
 def _spread(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
@@ -75,7 +105,7 @@ def _spread(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
 COPY_SCHEMA = "process_id string, position int, source string, target string, ok boolean, bytes bigint, attempts int, error string"
 
 
-def copy_files(manifest: DataFrame, transport: Callable = local_transport, tries: int = 2, partitions: int | None = None) -> DataFrame:
+def copy_files(manifest: DataFrame, transport: Callable = stream_transport, tries: int = 2, partitions: int | None = None) -> DataFrame:
     """Copy every (source, target) row, ``tries`` attempts each; one status row per file."""
     ship_to_workers(sys.modules[__name__])
 
@@ -111,7 +141,9 @@ def transfer_outcomes(status: DataFrame) -> DataFrame:
 
 # ---- checksums ----------------------------------------------------------------
 
-def checksum_files(files: DataFrame, path_col: str = "path", partitions: int | None = None) -> DataFrame:
+def checksum_files(
+    files: DataFrame, path_col: str = "path", partitions: int | None = None, checksum: Callable = stream_checksum
+) -> DataFrame:
     """Add ``md5`` and ``bytes`` of the file at ``path_col`` (NULL and an error if unreadable)."""
     ship_to_workers(sys.modules[__name__])
     schema = files.schema.simpleString()[len("struct<"):-1]
@@ -122,8 +154,9 @@ def checksum_files(files: DataFrame, path_col: str = "path", partitions: int | N
             md5s, sizes, errors = [], [], []
             for p in b[path_col]:
                 try:
-                    md5s.append(md5_of(p))
-                    sizes.append(os.path.getsize(local_path(p)))
+                    md5, size = checksum(p)
+                    md5s.append(md5)
+                    sizes.append(size)
                     errors.append(None)
                 except Exception as exc:
                     md5s.append(None)
@@ -134,6 +167,27 @@ def checksum_files(files: DataFrame, path_col: str = "path", partitions: int | N
     return _spread(files, partitions).mapInPandas(run, out_schema)
 
 
+COMPARISON_SCHEMA = "process_id string, rel_path string, source string, target string, good boolean, error string"
+
+
+def compare_copies(copies: DataFrame, checksum: Callable = stream_checksum, partitions: int | None = None) -> DataFrame:
+    """Whether each copy (process_id, rel_path, source, target) has the content of its source; unreadable ones haven't."""
+    ship_to_workers(sys.modules[__name__])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for r in b.itertuples(index=False):
+                try:
+                    good, error = checksum(r.source) == checksum(r.target), None
+                except Exception as exc:
+                    good, error = False, f"{type(exc).__name__}: {exc}"
+                out.append((*r, good, error))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in COMPARISON_SCHEMA.split(", ")])
+
+    return _spread(copies.select("process_id", "rel_path", "source", "target"), partitions).mapInPandas(run, COMPARISON_SCHEMA)
+
+
 # ---- bundles ------------------------------------------------------------------
 
 BUNDLE_SCHEMA = "process_id string, bundle string, members int, md5 string, error string"
@@ -184,12 +238,11 @@ def bundle_results(members: DataFrame, partitions: int | None = None) -> DataFra
 UPLOAD_SCHEMA = "process_id string, file_name string, attempts int, local_md5 string, remote_md5 string, verdict string, error string"
 
 
-def upload_artifacts(files: DataFrame, remote_root: str, transport: Callable = local_transport, max_tries: int = 3,
-                     partitions: int | None = None) -> DataFrame:
+def upload_artifacts(files: DataFrame, remote_root: str, transport: Callable = stream_transport, max_tries: int = 3,
+                     partitions: int | None = None, checksum: Callable = stream_checksum) -> DataFrame:
     """Upload each (process_id, file_name, source) file, read it back and retry on a mismatch.
 
-    The file is read back through ``transport`` as well, so any remote it
-    reaches will do.  At most ``max_tries`` attempts per file; the verdict is match, mismatch
+    ``checksum`` reads both files as streams, so nothing is copied back.  At most ``max_tries`` attempts per file; the verdict is match, mismatch
     (still different after the last try) or missing (never readable).
     """
     ship_to_workers(sys.modules[__name__])
@@ -202,16 +255,14 @@ def upload_artifacts(files: DataFrame, remote_root: str, transport: Callable = l
                 target = f"{root}/{r.process_id}/{r.file_name}"
                 local, remote, error, attempt = None, None, None, 0
                 try:
-                    local = md5_of(r.source)
+                    local = checksum(r.source)[0]
                 except Exception as exc:
                     out.append((r.process_id, r.file_name, 0, None, None, "missing", f"{type(exc).__name__}: {exc}"))
                     continue
                 for attempt in range(1, max_tries + 1):
                     try:
                         transport(r.source, target)
-                        with tempfile.TemporaryDirectory() as own:
-                            transport(target, f"{own}/back")
-                            remote = md5_of(f"{own}/back")
+                        remote = checksum(target)[0]
                         error = None
                     except Exception as exc:
                         remote, error = None, f"{type(exc).__name__}: {exc}"
@@ -335,7 +386,7 @@ def prepare_folders(folders: DataFrame, partitions: int | None = None) -> DataFr
 
 # ---- hub exports --------------------------------------------------------------
 
-def fetch_feeds(hubs: DataFrame, remote_root: str, target_dir: str, transport: Callable = local_transport,
+def fetch_feeds(hubs: DataFrame, remote_root: str, target_dir: str, transport: Callable = stream_transport,
                 partitions: int | None = None) -> DataFrame:
     """Pull one fresh export per hub, replacing the previous copy; path, size and error per hub.
 

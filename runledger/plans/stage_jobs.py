@@ -38,7 +38,7 @@ def _events(outcomes: DataFrame, stage: str, now) -> DataFrame:
 
 
 def fetch_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, base_uri: str, workdir: str,
-              out_dir: str, now, transport=transfer.local_transport) -> dict[str, DataFrame]:
+              out_dir: str, now, transport=transfer.stream_transport) -> dict[str, DataFrame]:
     """Copy every input file of each process ready for fetch; all must succeed.
 
     Returns the stage ``events``, the next ``stages`` and the ``transfers``.
@@ -145,7 +145,7 @@ def execution_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
 
 def submission_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame, context: DataFrame, files: DataFrame,
                    resolved: DataFrame, ledger_rows: DataFrame, workdir: str, remote_root: str, endpoint_root: str,
-                   out_dir: str, now, mode: str = "test", transport=transfer.local_transport,
+                   out_dir: str, now, mode: str = "test", transport=transfer.stream_transport,
                    post=transfer.folder_service) -> dict[str, DataFrame]:
     """Upload results, post documents, store accessions from the receipts.
 
@@ -188,7 +188,7 @@ def submission_job(spark: SparkSession, stage_rows: DataFrame, attrs: DataFrame,
 
 
 def archival_job(spark: SparkSession, stage_rows: DataFrame, files: DataFrame, ledger_rows: DataFrame, workdir: str,
-                 archive_root: str, out_dir: str, now, transport=transfer.local_transport) -> dict[str, DataFrame]:
+                 archive_root: str, out_dir: str, now, transport=transfer.stream_transport) -> dict[str, DataFrame]:
     """Copy each ready process's files (not unzipped reads) to the archive.
 
     A process whose copies all succeeded gets a finish event and is closed in
@@ -220,3 +220,22 @@ def archival_job(spark: SparkSession, stage_rows: DataFrame, files: DataFrame, l
     removable = status.join(archived, "process_id", "left_semi").select("process_id", "source")
     return {"events": events, "stages": stages.apply_stage_events(stage_rows, events), "ledger": closed_ledger,
             "removable": removable, "copies": status}
+
+
+def archive_verdicts(spark: SparkSession, stage_rows: DataFrame, files: DataFrame, workdir: str, archive_root: str, out_dir: str,
+                     checksum=transfer.stream_checksum) -> DataFrame:
+    """Which archived processes' working folders may go, by comparing every archived copy with its source.
+
+    One row per process ready for archival that has files: ``files``,
+    ``bad_copies`` and ``removable``, true if every copy is good.  The verdict on
+    each copy is saved under ``out_dir`` as ``copies``.  Nothing is removed:
+    that is left to whoever runs the file system.
+    """
+    ready = stages.ready_for_archival(stage_rows)
+    source = F.concat(F.lit(workdir.rstrip("/") + "/"), "process_id", F.lit("/"), "rel_path")
+    listed = artifacts.archive_processes(files, ready, archive_root).select("process_id", "rel_path", source.alias("source"), "target")
+    compared = _saved(spark, transfer.compare_copies(listed, checksum), f"{out_dir}/copies")
+    bad = compared.groupBy("process_id").agg(F.count_if(~F.col("good")).alias("bad_copies"))
+    counted = files.join(ready.select("process_id"), "process_id", "left_semi").groupBy("process_id").agg(F.count(F.lit(1)).alias("files"))
+    bad_copies = F.coalesce("bad_copies", F.lit(0))
+    return counted.join(bad, "process_id", "left").select("process_id", "files", bad_copies.alias("bad_copies"), (bad_copies == 0).alias("removable"))
