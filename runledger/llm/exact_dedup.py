@@ -5,19 +5,24 @@ that two or more rows hit.  The second pass tests every row against that
 filter: a row with a cell of its own cannot have a copy and is answered on the
 spot; only the rest are grouped by digest.  A false positive of the filter
 costs one narrow row in a shuffle and changes no result.
+
+The filter keeps its size for any number of rows: where one would not do, the
+hashes are divided into parts, and each part has a filter of its own in turn.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.session import saved
+from runledger.session import saved, shared_dir
 
 BITMAP_BITS = 32768  # bits of one bitmap of Spark's bitmap functions (4 KB)
 CELLS_PER_ROW = 16
 PROBES = 3
-MAX_BITMAPS = 65536  # 256 MB of filter; beyond it more rows take the shuffle
+MAX_BITMAPS = 65536  # 256 MB of filter; more rows are handled in several parts
 
 
 def _bitmap_number(h: Column, bitmaps: int) -> Column:
@@ -42,6 +47,17 @@ def _is_set(bits: Column, cell: Column) -> Column:
     return F.bit_get(byte, cell.bitwiseAND(F.lit(7)).cast("int")) == 1
 
 
+def _tested(hashed: DataFrame, bitmaps: int) -> DataFrame:
+    """``hashed`` with ``may_repeat``, by a filter of its own."""
+    rows = hashed.withColumn("bitmap", _bitmap_number(F.col("h"), bitmaps))
+    may_repeat = F.col("bits").isNotNull()
+    for cell in _probes(F.col("h")):
+        may_repeat = may_repeat & _is_set(F.col("bits"), cell)
+    filter_ = repeated_cells(hashed.select("h"), bitmaps)
+    joined = rows.join(F.broadcast(filter_), "bitmap", "left")
+    return saved(joined.select("id", "text_sha256", "n_chars", may_repeat.alias("may_repeat")), "exact-dedup")
+
+
 def duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bitmaps: int = MAX_BITMAPS
 ) -> DataFrame:
@@ -52,23 +68,24 @@ def duplicate_groups(
     all ``kept``, as nothing tells them apart; in a group without any id
     ``keep_id`` is NULL and no row is kept.  Other columns are not read.
 
-    The filter takes ``CELLS_PER_ROW`` bits a row, at most ``max_bitmaps``
-    bitmaps of 4 KB, and is the only thing broadcast.
+    The filter takes ``CELLS_PER_ROW`` bits a row in bitmaps of 4 KB, and is the
+    only thing broadcast.  With more than ``max_bitmaps`` of them, equal texts
+    still meet in the same part of the rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    bitmaps = min(max_bitmaps, docs.count() * CELLS_PER_ROW // BITMAP_BITS + 1)
-    filter_ = repeated_cells(docs.select(F.xxhash64(text).alias("h")), bitmaps)
-
-    rows = docs.select(
+    needed = docs.count() * CELLS_PER_ROW // BITMAP_BITS + 1
+    parts = -(-needed // max_bitmaps)
+    bitmaps = -(-needed // parts)
+    hashed = docs.select(
         F.col(id_col).alias("id"), F.sha2(text, 256).alias("text_sha256"), F.length(text).alias("n_chars"), F.xxhash64(text).alias("h")
-    ).withColumn("bitmap", _bitmap_number(F.col("h"), bitmaps))
-    may_repeat = F.col("bits").isNotNull()
-    for cell in _probes(F.col("h")):
-        may_repeat = may_repeat & _is_set(F.col("bits"), cell)
-    tested = saved(
-        rows.join(F.broadcast(filter_), "bitmap", "left").select("id", "text_sha256", "n_chars", may_repeat.alias("may_repeat")),
-        "exact-dedup",
-    )
+    ).withColumn("part", F.pmod(F.xxhash64("h"), F.lit(parts)).cast("int"))
+    if parts > 1:
+        path = shared_dir(docs.sparkSession, "text-hashes")
+        hashed.write.partitionBy("part").parquet(path)
+        hashed = docs.sparkSession.read.schema(hashed.schema).parquet(path)
+    else:
+        hashed = saved(hashed, "text-hashes")
+    tested = reduce(DataFrame.unionByName, [_tested(hashed.filter(F.col("part") == i), bitmaps) for i in range(parts)])
 
     alone = tested.filter(~F.col("may_repeat")).select(
         F.col("id"), F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"

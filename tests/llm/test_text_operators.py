@@ -47,9 +47,14 @@ def test_exact_duplicates(spark, rows):
     assert len(got) == len(rows) and {tuple(r) for r in got} == want
 
 
-def test_exact_duplicates_do_not_depend_on_the_filter_size(spark, rows):
-    docs = made_up_docs(spark, rows * 3)
-    assert exact_dedup.duplicate_groups(docs, max_bitmaps=1).filter("kept").count() == 3 * len({t or "" for _, t, _ in rows})
+def test_exact_duplicates_do_not_depend_on_the_filter_size(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "CELLS_PER_ROW", 64)  # so that few rows fill several filters
+    texts = [str(i) for i in range(3000)] + [str(i) for i in range(0, 3000, 10)]
+    docs = made_up_docs(spark, [(i, t, None) for i, t in enumerate(texts)])
+    several, one = ({tuple(r) for r in exact_dedup.duplicate_groups(docs, max_bitmaps=n).collect()} for n in (2, 1000))
+    assert several == one and sum(r[2] == 2 for r in several) == 600
+    few = exact_dedup._tested(docs.select(F.col("doc_id").alias("id"), F.lit("").alias("text_sha256"), F.lit(1).alias("n_chars"), F.xxhash64("text").alias("h")), 7)
+    assert 600 <= few.filter("may_repeat").count() < 650  # texts without a copy stay out of the shuffle
 
 
 def test_null_ids(spark):
