@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.llm import (
-    decontamination, exact_dedup, html_extraction, language_id, license_scan, mixing, phrase_mining, sharding, simhash_dedup,
+    chat_format, decontamination, exact_dedup, html_extraction, language_id, license_scan, mixing, phrase_mining, sharding, simhash_dedup,
     token_counts, vector_clusters, web_archives,
 )
 
@@ -43,6 +43,29 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(conversations: DataFrame) -> DataFrame:
+    """Per conversation, what its formatted examples say when read back: turns and trained text."""
+    learnt = F.when(
+        F.col("loss_start").isNotNull(),
+        F.struct("example", chat_format.unescape(F.expr("substring(formatted, loss_start + 1, loss_chars)")).alias("text")),
+    )
+    turns = F.transform(chat_format.read_turns(F.max_by("formatted", "example")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = F.array_join(F.sort_array(F.collect_list(learnt))["text"], "")
+    return (
+        chat_format.format_conversations(conversations)
+        .groupBy("conv_id")
+        .agg(turns.alias("turns"), loss.alias("loss"), F.sum(F.length("formatted")).alias("formatted_chars"))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
+    )
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from runledger.llm import (
-    chat_format, decontamination, exact_dedup, language_id, mixing, sharding, simhash_dedup, token_counts,
+    chat_format, decontamination, exact_dedup, language_id, mixing, queries, sharding, simhash_dedup, token_counts,
 )
 
 WORDS = "the of and River stone Über blue 42 cloud-like naïve sky river tree".split()
@@ -147,6 +147,18 @@ def test_chat_round_trip(spark):
                 assert e.formatted[e.loss_start + e.loss_chars :] == "</s>"
 
 
+def test_chat_digests(spark):
+    # Made-up turns; the second conversation has none to learn from.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s>yes"), (1, 2, "user", None), (1, 3, "assistant", "no"), (2, 0, "user", "x")]
+    got = queries.chat_examples(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
+    for r in got:
+        said = "".join(f"{role}\n{text or ''}\n" for c, _, role, text in turns if c == r.conv_id)
+        learnt = "".join(text for c, _, role, text in turns if c == r.conv_id and role == "assistant")
+        assert r.turns_sha256 == hashlib.sha256(said.encode()).hexdigest() and r.formatted_chars > len(learnt)
+        assert (r.loss_chars, r.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
+    assert {r.conv_id: r.n_turns for r in got} == {1: 4, 2: 1}
+
+
 def test_phrases_of_test_items(spark, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [(i, t) for i, t, _ in rows[:60:4]] + [(900, "blue sky"), (901, None), (902, "!?"), (None, "tree the"), (900, "of river")]
