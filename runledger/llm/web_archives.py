@@ -1,9 +1,9 @@
 """Web archives packed in ZIP files: writing them, and reading records in place.
 
-Each file holds a stored member ``archive/data.warc.gz``, in which every record
-is a gzip member of its own, and ``indexes/index.txt`` with a line for each
-record: where it starts and how long it is.  A reader needs the ZIP directory,
-the index and the ranges of the records it wants, nothing else.
+Each file holds stored WARC files, in which every record is a gzip member of its
+own, and indexes in one of the usual CDX forms, with a line for each record: its
+file, where it starts there and how long it is.  A reader needs the ZIP
+directory, the indexes and the ranges of the records it wants, nothing else.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import json
+import re
 import sys
 import uuid
 import zipfile
@@ -26,7 +28,9 @@ from runledger.llm import zip_directory
 from runledger.llm.components import join_hot
 from runledger.session import saved, shared_dir
 
-DATA, INDEX = "archive/data.warc.gz", "indexes/index.txt"
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"  # as written here; other names are read as well
+INDEX_NAME = re.compile(r"\.(cdx|cdxj|cdxj?\.gz)$")
+GZIP = b"\x1f\x8b"
 ARCHIVE_BYTES = 1 << 30  # an archive is closed when its records reach this size
 RANGE_BYTES = 1 << 25  # of records that one group of reads covers
 CAPTURED = "2000-01-01T00:00:00Z"
@@ -60,22 +64,63 @@ def record_bytes(page_id: str | None, url: str | None, payload: bytes, refers_to
     return f"WARC/1.1\r\n{lines}\r\n".encode() + http + b"\r\n\r\n"
 
 
+def index_line(url: str | None, captured: str, start: int, size: int) -> str:
+    """A line of a CDXJ index: the address with its host turned round, the time, and where the record lies."""
+    address = quote(url or "", safe="!#$%&'()*+,/:;=?@[]~")
+    host, _, rest = address.partition("://")[2].partition("/")
+    key = ",".join(reversed(host.split("."))) + ")/" + rest
+    place = {"url": address, "filename": DATA.rpartition("/")[2], "offset": str(start), "length": str(size)}
+    return f"{key} {''.join(filter(str.isdigit, captured))} {json.dumps(place)}\n"
+
+
+def read_index(text: str) -> list[tuple[str | None, int, int]]:
+    """(file, start, size) of each record in a CDX or CDXJ index.
+
+    A classic CDX names its columns in the first line: S is a record's size, V
+    its start and g its file.
+    """
+    found, columns = [], None
+    for line in text.split("\n"):
+        if line.lstrip().startswith("CDX "):
+            columns = line.split()[1:]
+        elif columns and line.strip():
+            place = dict(zip(columns, line.split()))
+            found.append((place.get("g"), int(place["V"]), int(place["S"])))
+        elif "{" in line and not line.startswith("!"):
+            place = json.loads(line[line.index("{") :])
+            found.append((place.get("filename"), int(place["offset"]), int(place["length"])))
+    return found
+
+
 def _headers(text: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in text.decode().split("\r\n")[1:] if line)
+    """Header lines by name in lower case; the first line is none."""
+    pairs = (line.split(":", 1) for line in text.decode(errors="replace").split("\r\n")[1:] if ":" in line)
+    return {name.strip().lower(): value.strip() for name, value in pairs}
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of a record; ``payload_bytes`` and ``payload_digest`` describe the full payload of revisits as well."""
+    """The fields of a record; ``payload_bytes`` and ``payload_digest`` describe the full payload of revisits as well.
+
+    Ids of records that weren't written here are returned as they stand.  What a
+    revisit doesn't say of its payload is NULL.
+    """
     head, block = record.split(b"\r\n\r\n", 1)
     warc = _headers(head)
-    http, payload = block[: int(warc["Content-Length"])].split(b"\r\n\r\n", 1)
-    revisit = warc["WARC-Type"] == "revisit"
-    page = lambda key: unquote(warc[key][len("<urn:page:") : -1]) or None if key in warc else None
+    http, payload = b"", block[: int(warc["content-length"])]
+    if warc.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = warc["warc-type"] == "revisit"
+
+    def page(key):
+        name = warc.get(key, "").strip("<>")
+        return unquote(name.removeprefix("urn:page:")) or None
+
+    said = _headers(http).get("content-length")
     return {
-        "page_id": page("WARC-Record-ID"), "url": warc["WARC-Target-URI"], "record_type": warc["WARC-Type"],
-        "refers_to": page("WARC-Refers-To"),
-        "payload_bytes": int(_headers(http)["Content-Length"]) if revisit else len(payload),
-        "payload_digest": warc["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else digest_of(payload),
+        "page_id": page("warc-record-id"), "url": warc.get("warc-target-uri"), "record_type": warc["warc-type"],
+        "refers_to": page("warc-refers-to"),
+        "payload_bytes": (said and int(said)) if revisit else len(payload),
+        "payload_digest": (warc.get("warc-payload-digest") or "").removeprefix("sha1:") or None if revisit else digest_of(payload),
         "payload": None if revisit else payload,
     }
 
@@ -93,7 +138,7 @@ def _write(batches, folder: str, captured: str):
                 while row is not None and at < ARCHIVE_BYTES:
                     record = gzip.compress(record_bytes(row["id"], row["url"], row["html"] or b"", row["refers_to"], captured), 3, mtime=0)
                     data.write(record)
-                    index.append(f"{at} {len(record)}\n")
+                    index.append(index_line(row["url"], captured, at, len(record)))
                     at += len(record)
                     row = next(rows, None)
             packed.writestr(INDEX, "".join(index))
@@ -126,20 +171,36 @@ def write_archives(pages: DataFrame, folder: str, captured: str = CAPTURED) -> D
     return saved(records.mapInArrow(lambda batches: _write(batches, folder, captured), "path string, n_records bigint"), "archives")
 
 
+def archive_records(file) -> list[tuple[int, int]]:
+    """Start and size of every indexed record in a packed archive, within the ZIP file."""
+    members = zip_directory.read_directory(file)
+    data = {m.name.rpartition("/")[2]: m for m in members if m.stored and re.search(r"\.warc(\.gz)?$", m.name)}
+    indexes = [m for m in members if INDEX_NAME.search(m.name)]
+    if not indexes:
+        raise ValueError("the archive has no CDX index")
+    starts = {name: zip_directory.data_start(file, m) for name, m in data.items()}
+    found = set()  # a record may be in several indexes
+    for index in indexes:
+        if index.stored:
+            file.seek(zip_directory.data_start(file, index))
+            text = file.read(index.size)
+        else:
+            text = zipfile.ZipFile(file).read(index.name)
+        text = gzip.decompress(text) if text.startswith(GZIP) else text
+        for name, start, size in read_index(text.decode()):
+            name = name.rpartition("/")[2] if name else next(iter(data))
+            found.add((starts[name] + start, size))
+    return sorted(found)
+
+
 def _list_records(batches):
     for batch in batches:
         for path in batch.column(0).to_pylist():
             files, local = pyarrow.fs.FileSystem.from_uri(path)
             with files.open_input_file(local) as file:
-                members = {m.name: m for m in zip_directory.read_directory(file) if m.stored}
-                first = zip_directory.data_start(file, members[DATA])
-                file.seek(zip_directory.data_start(file, members[INDEX]))
-                lines = file.read(members[INDEX].size).decode().split("\n")[:-1]
-            starts, sizes = zip(*(map(int, line.split()) for line in lines)) if lines else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([path] * len(lines), pa.string()), pa.array([first + x for x in starts], pa.int64()), pa.array(sizes, pa.int64())],
-                ["path", "start", "size"],
-            )
+                found = archive_records(file)
+            columns = [path] * len(found), [start for start, _ in found], [size for _, size in found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["path", "start", "size"])
 
 
 def _read_records(batches, schema: pa.Schema):
@@ -154,7 +215,8 @@ def _read_records(batches, schema: pa.Schema):
                 files, local = pyarrow.fs.FileSystem.from_uri(path)
                 file = files.open_input_file(local)
             file.seek(row["start"])
-            record = parse_record(gzip.decompress(file.read(row["size"])))
+            stored = file.read(row["size"])
+            record = parse_record(gzip.decompress(stored) if stored.startswith(GZIP) else stored)
             found.append({name: record[name] for name in schema.names})
         yield pa.RecordBatch.from_pylist(found, schema)
 
@@ -162,6 +224,7 @@ def _read_records(batches, schema: pa.Schema):
 def read_archives(archives: DataFrame, with_payload: bool = True, partitions: int | None = None) -> DataFrame:
     """The records of ``archives`` (path): page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload.
 
+    Any archive will do that stores WARC files and has a CDX or CDXJ index.
     Ids come back as strings.  Revisits have no payload of their own.  Records
     are dealt in ranges of ``RANGE_BYTES`` over ``partitions`` tasks, by default
     four for each core of the cluster, so one large archive is read by many.

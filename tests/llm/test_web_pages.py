@@ -1,5 +1,6 @@
 """Page text and web archives on pages made up for the tests."""
 
+import gzip
 import io
 import zipfile
 
@@ -95,3 +96,36 @@ def test_archives_round_trip(spark, monkeypatch):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), web_archives.digest_of(payload))
         assert r.payload == (payload if first else None)
     assert web_archives.read_archives(web_archives.write_archives(pages.limit(0), web_archives.archive_folder(spark))).count() == 0
+
+
+@pytest.mark.parametrize("form", ["cdx", "cdxj.gz"])
+def test_archives_of_others_are_read(spark, tmp_path, form):
+    # Made-up records, in two files with names of their own.
+    http = "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    kinds = {"response": http + "<p>ä</p>", "revisit": http, "resource": "plain"}
+    stored, lines = {"crawl-1.warc.gz": b"", "crawl-2.warc": b""}, []
+    for i, (kind, block) in enumerate(kinds.items()):
+        body = block.encode()
+        content = "text/plain" if kind == "resource" else "application/http; msgtype=response"
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nWARC-Target-URI: http://a.example/{i}\r\nContent-Type: {content}\r\nContent-Length: {len(body)}\r\n\r\n"
+        name = list(stored)[i % 2]
+        record = head.encode() + body + b"\r\n\r\n"
+        record = gzip.compress(record) if name.endswith("gz") else record
+        place = len(stored[name]), len(record)
+        stored[name] += record
+        lines.append(f"example,a)/{i} 2020 {place[1]} {place[0]} {name}" if form == "cdx" else
+                     f'example,a)/{i} 2020 {{"offset": {place[0]}, "length": "{place[1]}", "filename": "archive/{name}"}}')
+    index = "\n".join([" CDX N b S V g"] * (form == "cdx") + lines).encode()
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as packed:
+        packed.writestr("datapackage.json", "{}")
+        for name, data in stored.items():
+            packed.writestr(f"archive/{name}", data)
+        if form == "cdx":
+            packed.writestr("indexes/all.cdx", index, zipfile.ZIP_DEFLATED)
+        else:
+            packed.writestr("indexes/all.cdxj.gz", gzip.compress(index))
+    got = web_archives.read_archives(spark.createDataFrame([(f"file://{tmp_path}/other.wacz",)], "path string"), partitions=2).collect()
+    assert sorted((r.page_id, r.url, r.record_type, r.payload, r.payload_bytes) for r in got) == [
+        ("urn:uuid:0", "http://a.example/0", "response", "<p>ä</p>".encode(), 9), ("urn:uuid:1", "http://a.example/1", "revisit", None, None),
+        ("urn:uuid:2", "http://a.example/2", "resource", b"plain", 5),
+    ]
