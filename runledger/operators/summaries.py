@@ -10,7 +10,6 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from runledger.functions.shipping import ship_to_workers
 from runledger.operators import transfer

@@ -162,7 +162,7 @@ def run_selection_pass(
     headers = feeds.export_headers(feed_lines)
     new_process_rows(feed_lines, rules, ledger, accounts, now, headers).write.mode("errorifexists").parquet(out["processes"])
     processes = spark.read.parquet(out["processes"])
-    feeds.rejected_feed_rows(feed_lines).write.mode("errorifexists").parquet(out["rejected_feed_rows"])
+    feeds.rejected_feed_rows(feed_lines, headers).write.mode("errorifexists").parquet(out["rejected_feed_rows"])
     failures = feed_failures(feed_lines, rules, accounts, headers)
     updates = rule_updates(rules, accounts, failures, processes, now)
     next_rules = rules.drop(
