@@ -189,6 +189,25 @@ def test_near_matches_in_any_order(spark):
     assert got == {1: ([], ["7"]), 2: ([], ["7"]), 3: ([], [])}
 
 
+def test_one_index_answers_any_test_items_in_slices(spark, rows, tmp_path):
+    path = str(tmp_path / "index")
+    decontamination.index_documents(made_up_docs(spark, rows)).write.parquet(path)
+    index = spark.read.parquet(path)
+    shifted = [" ".join((t or "").split()[5:25]) for _, t, _ in rows[:40]]  # their passages overlap those of the items before
+    items = spark.createDataFrame(list(enumerate([t for _, t, _ in rows[:40]] + shifted)), "item_id int, text string").coalesce(1)
+    one, several = (
+        {r.doc_id: (r.n_words, r.n_hit, r.spans, r["items"], r.near_items) for r in decontamination.search_index(index, items, slice_bytes=n).collect()}
+        for n in (1 << 24, 1500)
+    )
+    assert one == several and len(one) == len(rows) and any(hit for _, hit, *_ in one.values())
+    other = spark.createDataFrame([("x", "long word long word")], "item_id string, text string")
+    assert {r.doc_id for r in decontamination.search_index(index, other).filter("n_hit > 0").collect()} == {
+        i for i, t, _ in rows if "long word long word" in (t or "")
+    }
+    with pytest.raises(ValueError, match="near"):
+        decontamination.search_index(index, other, near=decontamination.GAP + 1)
+
+
 def simhash(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     shingles = [" ".join(w[i : i + 3]) for i in range(len(w) - 2)] or [" ".join(w)] * bool(w)
