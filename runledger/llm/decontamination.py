@@ -24,7 +24,7 @@ from runledger.functions.shipping import ship_to_workers
 from runledger.llm.sharing import shared_object
 from runledger.session import saved, shared_dir
 
-SEGMENT_WORDS = 2_000_000  # a segment is closed when its documents reach this length
+SEGMENT_WORDS = 1_000_000  # a segment is closed when its documents reach this length
 SLICE_BYTES = 1 << 22  # of a long text split into words at once
 CANDIDATES = 4_000_000  # intersected at once
 GAP = 64  # positions left free between documents, so that no match spans two of them
@@ -167,7 +167,8 @@ def search_segments(batches, shared, near: int):
     """The hits of each segment's documents, one row for each document that has any."""
     items: TestItems = pickle.loads(shared.value)
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
             first, size = np.array(row["firsts"]), np.array(row["sizes"])
             counts, postings = item_postings(items.terms, row)
             edges = np.zeros(first[-1] + size[-1] + 2, np.int32)
@@ -197,7 +198,7 @@ def search_segments(batches, shared, near: int):
 def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The positional index of ``docs``, to be saved and searched for any test items with ``search_index``.
 
-    One row per segment of about two million words, or one longer document.
+    One row per segment of about a million words, or one longer document.
     """
     ship_to_workers(sys.modules[__name__])
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
