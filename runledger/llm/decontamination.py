@@ -26,7 +26,7 @@ from runledger.session import saved, shared_dir
 
 SEGMENT_WORDS = 1_000_000  # a segment is closed when its documents reach this length
 SLICE_BYTES = 1 << 22  # of a long text split into words at once
-CANDIDATES = 4_000_000  # intersected at once
+CANDIDATES = 500_000  # intersected at once
 GAP = 64  # positions left free between documents, so that no match spans two of them
 POSITION = (1 << 32) - 1  # a posting holds the term in its upper half and the position in this one
 
@@ -86,7 +86,8 @@ def index_segments(batches, id_type: pa.DataType):
     """One row per segment: its documents and words, and the positions of each word in ascending order."""
 
     def segment(terms, ids, firsts, sizes, postings):
-        found = np.sort(np.concatenate([np.zeros(0, np.int64), *postings]))
+        found = np.concatenate([np.zeros(0, np.int64), *postings])
+        found.sort()
         counts = np.bincount(found >> 32, minlength=len(terms)).astype(np.int32)
         row = [ids], [firsts], [sizes], [b" ".join(terms)], [counts.tobytes()], [found.astype(np.int32).tobytes()]
         kinds = pa.list_(id_type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.large_binary(), pa.large_binary(), pa.large_binary()
