@@ -51,6 +51,18 @@ def export_headers(feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def export_slices(feed_lines: DataFrame, size: int) -> DataFrame:
+    """Feed lines with a ``slice`` column that parts every export after each ``size`` data lines.
+
+    Each slice gets a copy of its export's header, so it can be stored and
+    parsed without the others, and no file has to hold a whole large export.
+    """
+    is_header = F.col("line_no").eqNullSafe(0)
+    data = feed_lines.filter(~is_header).withColumn("slice", F.floor((F.col("line_no") - 1) / size))
+    slices = data.select("path", "slice").distinct()
+    return feed_lines.filter(is_header).join(slices, "path", "left").unionByName(data)
+
+
 def _data_lines(feed_lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines joined to their file's header; fields are split after the join
     so only raw lines move if the join shuffles."""

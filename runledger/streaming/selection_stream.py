@@ -1,10 +1,11 @@
 """Continuous selection: new (rule, run, sample) triples as hub exports arrive.
 
-Exports arrive as files of feed lines (``path, fetched_at, line_no, line``),
-each file holding whole exports.  Two chained streams do the work:
+Exports arrive as files of feed lines (``path, fetched_at, line_no, line``).
+A large export may come in several files, each with a copy of its header
+(``feeds.export_slices``).  Two chained streams do the work:
 
 1. *candidates*: every micro-batch of export files is parsed with the batch
-   parser (a file's header always arrives with its lines), matched against
+   parser (an export's header always arrives with its lines), matched against
    the continuous private rules, reduced to distinct triples and stripped of
    runs the rules already processed.  Each batch writes its own
    ``batch=<id>`` folder once.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runledger.operators import selection as sel
 from runledger.operators import stages
 from runledger.schemas import FEED_COLUMNS, TABLE_SCHEMAS
+from runledger.sources import feeds
 from runledger.streaming import readiness_stream, selection_stream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -109,6 +110,32 @@ def test_selection_stream_emits_each_triple_once(spark):
     assert sel is not None
 
 
+def test_a_large_export_may_come_in_several_files(spark, tmp_path):
+    # Runs made up for the test: one export of ten data lines, one with nothing but its header.
+    rows = [("/e1/oak_run_metadata.tsv", T0, 0, "\t".join(FEED_COLUMNS)), ("/e2/elm_run_metadata.tsv", T0, 0, "x")]
+    for n in range(1, 11):
+        values = {"run_accession": f"R{n}", "sample_accession": "A", "study_accession": "S"}
+        rows.append((rows[0][0], T0, n, "\t".join(values.get(c, "x") for c in FEED_COLUMNS)))
+    lines = spark.createDataFrame(rows, TABLE_SCHEMAS["feed_lines"])
+    sliced = feeds.export_slices(lines, 4)
+    counts = sliced.groupBy("path", "slice").agg(F.count("*"), F.count_if(F.col("line_no") == 0)).collect()
+    assert {tuple(r) for r in counts} == {
+        (rows[0][0], 0, 5, 1), (rows[0][0], 1, 5, 1), (rows[0][0], 2, 3, 1), (rows[1][0], None, 1, 1)
+    }
+    assert sorted(sliced.drop("slice").distinct().collect()) == sorted(lines.collect())
+    for i in (2, 0, 1):
+        _arrive(sliced.filter(F.col("slice") == i), f"{tmp_path}/exports", f"part{i}")
+    rules = spark.createDataFrame(
+        [(1, "dcc_oak", None, None, None, "P", None, "NO", None, None, None, None, T0, None, "W", "datahub", "yes")],
+        TABLE_SCHEMAS["selections"],
+    )
+    ledger = spark.createDataFrame([], TABLE_SCHEMAS["ledger"])
+    for q in selection_stream.start_continuous_selection(spark, f"{tmp_path}/exports", rules, ledger, f"{tmp_path}/work"):
+        q.awaitTermination()
+    got = [tuple(r) for r in selection_stream.emitted_triples(spark, f"{tmp_path}/work").collect()]
+    assert sorted(got) == sorted((1, f"R{n}", "A", "dcc_oak") for n in range(1, 11))
+
+
 def test_an_unfinished_attempt_is_not_read(spark, tmp_path):
     from runledger.streaming.batches import write_once
 
